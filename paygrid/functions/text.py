@@ -32,9 +32,9 @@ def like_contains(text, fragment: str) -> Column:
 
 def money_text(amount, symbol: str = "¢") -> Column:
     """Money as display text: currency sign, two decimals, no grouping."""
-    return F.concat(F.lit(symbol), F.format_string("%.2f", _col(amount).cast("decimal(38,2)")))
+    return F.concat(F.lit(symbol), F.round(_col(amount), 2).cast("decimal(38,2)").cast("string"))
 
 
 def rate_text(rate) -> Column:
     """A stored rate fraction with four decimals and a percent sign."""
-    return F.concat(F.format_string("%.4f", _col(rate).cast("decimal(38,4)")), F.lit("%"))
+    return F.concat(F.round(_col(rate), 4).cast("decimal(38,4)").cast("string"), F.lit("%"))

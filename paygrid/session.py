@@ -62,3 +62,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
     import uuid
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise the pandas functions of ``module_name`` by value, so Python
+    workers can run them even where the package is not installed on the
+    executors (the functions only import numpy, pandas and the stdlib)."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
