@@ -1,0 +1,134 @@
+"""Pandas state functions for ``applyInPandasWithState``.
+
+They only import numpy, pandas and the standard library and are shipped
+to the Python workers by value.
+"""
+
+from __future__ import annotations
+
+from paygrid.session import ship_by_value
+
+ship_by_value(__name__)
+
+# Login rule: locked while this many wrong passwords fall in the trailing
+# window (bounds included).
+LOCKOUT_FAILURES = 5
+WINDOW_MICROS = 20 * 60 * 1_000_000
+OK, WRONG_PASSWORD, LOCKED = 0, 50002, 50003
+
+
+def _micros(series):
+    import numpy as np
+    import pandas as pd
+    return pd.to_datetime(series).to_numpy().astype("datetime64[us]").astype(np.int64)
+
+
+def login_replay_state(key, batches, state):
+    """Replay one account's logins across micro-batches.
+
+    State: the finalised wrong-password times still inside the window, and
+    the rows not yet final (event time at or after the watermark, so an
+    earlier row may still arrive).  Every batch emits codes for all pending
+    rows, computed from the finalised state in (ts, event_id) order; rows
+    below the watermark become final and leave the state.  A sink keeping
+    the latest emitted row per event_id therefore ends with the exact replay
+    whatever the arrival order."""
+    import numpy as np
+    import pandas as pd
+
+    if state.exists:
+        fails_s, p_ids, p_ts, p_ok = state.get
+        fails = list(fails_s)
+        pend = pd.DataFrame({"event_id": list(p_ids), "us": list(p_ts), "failed": list(p_ok)})
+    else:
+        fails = []
+        pend = pd.DataFrame({"event_id": [], "us": [], "failed": []})
+    frames = [pend]
+    for pdf in batches:
+        frames.append(pd.DataFrame({
+            "event_id": pdf["event_id"].to_numpy(),
+            "us": _micros(pdf["ts"]),
+            "failed": pdf["password_ok"].astype("boolean").fillna(True).eq(False).to_numpy()}))
+    allrows = pd.concat(frames, ignore_index=True)
+    allrows = allrows.drop_duplicates("event_id").sort_values(["us", "event_id"], kind="stable")
+    wm = state.getCurrentWatermarkMs() * 1000
+    ids = allrows["event_id"].to_numpy(dtype=np.int64)
+    us = allrows["us"].to_numpy(dtype=np.int64)
+    failed = allrows["failed"].to_numpy(dtype=bool)
+    codes = np.empty(len(ids), dtype=np.int32)
+    counts = np.empty(len(ids), dtype=np.int32)
+    window = list(fails)
+    final_window = None
+    for i in range(len(ids)):
+        if final_window is None and us[i] >= wm:
+            final_window = list(window)
+        lo = us[i] - WINDOW_MICROS
+        window = [t for t in window if t >= lo]
+        c = len(window)
+        counts[i] = c
+        if c >= LOCKOUT_FAILURES:
+            codes[i] = LOCKED
+        elif failed[i]:
+            codes[i] = WRONG_PASSWORD
+            window.append(int(us[i]))
+        else:
+            codes[i] = OK
+    if final_window is None:
+        final_window = window
+    keep = us >= wm
+    state.update((final_window, ids[keep].tolist(), us[keep].tolist(), failed[keep].tolist()))
+    yield pd.DataFrame({"account_key": [key[0]] * len(ids), "event_id": ids,
+                        "ts_us": us, "code": codes, "failures_in_window": counts})
+
+
+def first_mark_state(key, batches, state):
+    """Keep the first clock mark per (document, entry date) in stream order;
+    later rows for a seen key are dropped however late they come."""
+    import pandas as pd
+
+    rows = pd.concat(list(batches), ignore_index=True)
+    if state.exists or rows.empty:
+        return
+    state.update((True,))
+    first = rows.sort_values(["op_date", "feed_file", "seq"], kind="stable").head(1)
+    yield first
+
+
+def failure_alert_state(key, batches, state):
+    """Alert once per login attempt whose trailing-window wrong-password
+    count reaches the threshold.  Counts only grow as late rows arrive, so
+    an alert is final when raised; rows leave the state once they are older
+    than the watermark minus the window."""
+    import numpy as np
+    import pandas as pd
+
+    if state.exists:
+        ids, ts, failed, alerted = (list(x) for x in state.get)
+        buf = pd.DataFrame({"event_id": ids, "us": ts, "failed": failed, "alerted": alerted})
+    else:
+        buf = pd.DataFrame({"event_id": [], "us": [], "failed": [], "alerted": []})
+    frames = [buf]
+    for pdf in batches:
+        frames.append(pd.DataFrame({
+            "event_id": pdf["event_id"].to_numpy(), "us": _micros(pdf["ts"]),
+            "failed": pdf["password_ok"].astype("boolean").fillna(True).eq(False).to_numpy(),
+            "alerted": False}))
+    b = pd.concat(frames, ignore_index=True).drop_duplicates("event_id").sort_values(["us", "event_id"])
+    us = b["us"].to_numpy(dtype=np.int64)
+    fail_us = np.sort(us[b["failed"].to_numpy(dtype=bool)])
+    # failures with ts in [t - window, t]
+    hi = np.searchsorted(fail_us, us, side="right")
+    lo = np.searchsorted(fail_us, us - WINDOW_MICROS, side="left")
+    cnt = hi - lo
+    alerted = b["alerted"].to_numpy(dtype=bool)
+    new = (cnt >= LOCKOUT_FAILURES) & ~alerted
+    out = pd.DataFrame({"username_key": [key[0]] * int(new.sum()),
+                        "event_id": b["event_id"].to_numpy(dtype=np.int64)[new],
+                        "ts_us": us[new], "failures_20m": cnt[new].astype(np.int64)})
+    alerted = alerted | new
+    wm = state.getCurrentWatermarkMs() * 1000
+    keep = us >= wm - WINDOW_MICROS
+    state.update((b["event_id"].to_numpy(dtype=np.int64)[keep].tolist(), us[keep].tolist(),
+                  b["failed"].to_numpy(dtype=bool)[keep].tolist(), alerted[keep].tolist()))
+    if len(out):
+        yield out
