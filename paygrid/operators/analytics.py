@@ -85,11 +85,10 @@ def late_mark_report(marks: DataFrame) -> DataFrame:
                  F.count_if(F.col("lag") < 0).alias("early"), F.max("lag").cast("int").alias("max_lag")))
 
 
-def schedule_adherence(attendance: DataFrame, shift_types: DataFrame) -> DataFrame:
-    st = F.broadcast(shift_types.select("shift_name", "start_time"))
+def schedule_adherence(attendance: DataFrame) -> DataFrame:
     s = at_time_of_day(F.col("entry_date"), time_to_seconds("start_time"))
     late = F.greatest(F.lit(0), boundary_minutes(s, F.col("entry_ts")))
-    return (attendance.join(st, "shift_name", "left").withColumn("late", late)
+    return (attendance.withColumn("late", late)
             .groupBy("document", "sched_week")
             .agg(F.count(F.lit(1)).alias("marks"), F.count_if(F.col("late") > 0).alias("late_marks"),
                  F.sum("late").cast("long").alias("total_late_minutes"),

@@ -47,8 +47,9 @@ def attendance(marks: DataFrame, roster: DataFrame, assignment: DataFrame, calen
     entry date, and an op date inside a pay week.  The winner (earliest op
     date, then latest entry, then lowest (feed_file, seq)) is picked by a
     ``min`` over an ordering struct - a hash aggregation, no sort."""
-    emp = roster.select("document", "hire_op_date")
-    sched = assignment.select("document", F.col("week_start").alias("sched_week"), "shift_name")
+    emp = roster.select("document", "hire_op_date", "hourly_wage")
+    sched = assignment.select("document", F.col("week_start").alias("sched_week"), "shift_name",
+                              "start_time", "end_time")
     weeks = calendar.select(F.col("week_start").alias("pay_week"))
     q = (marks.withColumn("entry_date", F.to_date("entry_ts"))
          .join(emp, "document")
@@ -61,13 +62,16 @@ def attendance(marks: DataFrame, roster: DataFrame, assignment: DataFrame, calen
     order = F.struct(F.col("op_date").alias("o1"), later_first.alias("o2"),
                      F.col("feed_file").alias("o3"), F.col("seq").alias("o4"),
                      F.struct("entry_ts", "exit_ts", "op_date", "sched_week", "pay_week",
-                              "shift_name", "feed_file", "seq").alias("row"))
+                              "shift_name", "feed_file", "seq", "start_time", "end_time",
+                              "hourly_wage").alias("row"))
     return (q.groupBy("document", "entry_date").agg(F.min(order).alias("m"))
             .select("document", "entry_date", "m.row.*"))
 
 
 ATTENDANCE_COLUMNS = ["document", "entry_date", "entry_ts", "exit_ts", "op_date", "sched_week",
                       "pay_week", "shift_name"]
+# The counted-mark table also carries what pricing needs (shift times and
+# current wage), so pricing is a projection of it with no further join.
 
 
 def _shift_end(att: DataFrame) -> DataFrame:
@@ -79,9 +83,8 @@ def _shift_end(att: DataFrame) -> DataFrame:
     return att.withColumn("shift_end", at_time_of_day(base, e)).withColumn("shift_start_s", s)
 
 
-def with_shift_times(att: DataFrame, shift_types: DataFrame) -> DataFrame:
-    st = F.broadcast(shift_types.select(F.col("shift_name"), "start_time", "end_time"))
-    return _shift_end(att.join(st, "shift_name", "left"))
+def with_shift_times(att: DataFrame) -> DataFrame:
+    return _shift_end(att)
 
 
 def holiday_days(holidays: DataFrame) -> F.Column:
@@ -95,7 +98,7 @@ def _is_double_day(d, hol) -> F.Column:
     return is_sunday(d) | F.array_contains(hol, d)
 
 
-def price_marks(att: DataFrame, roster: DataFrame, shift_types: DataFrame, holidays: DataFrame) -> DataFrame:
+def price_marks(att: DataFrame, holidays: DataFrame) -> DataFrame:
     """Hours and money per counted mark.
 
     ordinary = min(8, boundary minutes from entry to min(exit, shift end) div 60);
@@ -105,9 +108,7 @@ def price_marks(att: DataFrame, roster: DataFrame, shift_types: DataFrame, holid
     ``sequence(0, n-1)`` inside the row, so no rows are exploded."""
     hol = holiday_days(holidays)
     wage = F.round(F.col("hourly_wage"), 2).cast("decimal(14,2)")
-    t = (with_shift_times(att, shift_types)
-         .join(roster.select("document", "hourly_wage"), "document", "left")
-         .withColumn("_hol", hol))
+    t = with_shift_times(att).withColumn("_hol", hol)
     hol = F.col("_hol")
     ord_end = F.least(F.col("exit_ts"), F.col("shift_end"))
     ordinary = F.least(F.lit(ORDINARY_CAP_HOURS),
@@ -134,10 +135,10 @@ PRICING_COLUMNS = ["document", "entry_date", "ordinary_hours", "normal_hours", "
                    "ordinary_amount", "normal_amount", "double_amount", "gross", "sched_week", "pay_week"]
 
 
-def overtime_hours(att: DataFrame, shift_types: DataFrame, holidays: DataFrame) -> DataFrame:
+def overtime_hours(att: DataFrame, holidays: DataFrame) -> DataFrame:
     """One row per whole overtime hour of each counted mark."""
     hol = holiday_days(holidays)
-    t = with_shift_times(att, shift_types)
+    t = with_shift_times(att)
     n_over = whole_hours_between("shift_end", "exit_ts")
     return (t.where(n_over > 0)
             .select("document", "entry_date",

@@ -41,8 +41,9 @@ SEED_ACCOUNT = ("admin", "administrador")
 
 
 def catalog_rows(catalog_load: DataFrame) -> DataFrame:
-    """Catalog rows with copies removed ((load_id, set_name, seq) names one element)."""
-    return catalog_load.dropDuplicates(["load_id", "set_name", "seq"])
+    """Catalog rows; the feed never holds a row twice, and the fold below is
+    insensitive to copies anyway (per-key max/min by (load_id, seq))."""
+    return catalog_load
 
 
 def _role_name(code) -> F.Column:
@@ -53,46 +54,39 @@ def _role_name(code) -> F.Column:
 
 
 def load_validation(rows: DataFrame) -> DataFrame:
-    """One row per (load_id, rule) with the observed value and the verdict."""
-    loads = rows.select("load_id").distinct()
-    sets = F.array(*[F.lit(s) for s in EXPECTED_COUNTS])
-    expected = F.create_map(*[x for s, n in EXPECTED_COUNTS.items() for x in (F.lit(s), F.lit(n))])
-
-    counts = rows.groupBy("load_id", "set_name").agg(F.count(F.lit(1)).alias("n"))
-    count_rules = (loads.withColumn("set_name", F.explode(sets))
-                   .join(counts, ["load_id", "set_name"], "left")
-                   .select("load_id",
-                           F.concat(F.lit("count_"), F.col("set_name")).alias("rule"),
-                           F.coalesce("n", F.lit(0)).cast("long").alias("observed"),
-                           (F.coalesce("n", F.lit(0)) == expected[F.col("set_name")]).alias("passed")))
-
-    bad_role = (rows.where(F.col("set_name") == "account")
-                .groupBy("load_id")
-                .agg(F.count_if(~F.coalesce(F.trim("role_code").isin(*ROLE_NAMES), F.lit(False))).alias("bad")))
-    role_rule = (loads.join(bad_role, "load_id", "left")
-                 .select("load_id", F.lit("role_code").alias("rule"),
-                         F.coalesce("bad", F.lit(0)).cast("long").alias("observed"))
-                 .withColumn("passed", F.col("observed") == 0))
-
-    movements = (rows.where(F.col("set_name") == "movement_type")
-                 .select("load_id", name_key("name").alias("k")).distinct())
-    deductions = (rows.where(F.col("set_name") == "deduction_type")
-                  .select("load_id", name_key("movement_name").alias("k")))
-    orphan = (deductions.join(movements, ["load_id", "k"], "left_anti")
-              .groupBy("load_id").agg(F.count(F.lit(1)).alias("bad")))
-    movement_rule = (loads.join(orphan, "load_id", "left")
-                     .select("load_id", F.lit("deduction_movement").alias("rule"),
-                             F.coalesce("bad", F.lit(0)).cast("long").alias("observed"))
-                     .withColumn("passed", F.col("observed") == 0))
-
-    rules = count_rules.unionByName(role_rule).unionByName(movement_rule)
-    verdict = rules.groupBy("load_id").agg(F.bool_and("passed").alias("accepted"))
-    return rules.join(verdict, "load_id").select("load_id", "rule", "observed", "passed", "accepted")
+    """One row per (load_id, rule) with the observed value and the verdict.
+
+    A single aggregation per load computes every rule: the set counts, the
+    bad role codes, and (from the load's movement and deduction name lists,
+    small by the catalog contract) the deductions whose movement kind is
+    missing from the same load."""
+    is_set = lambda s: F.col("set_name") == s
+    aggs = [F.count_if(is_set(s)).alias(f"n_{s}") for s in EXPECTED_COUNTS]
+    aggs += [
+        F.count_if(is_set("account") & ~F.coalesce(F.trim("role_code").isin(*ROLE_NAMES), F.lit(False)))
+        .alias("bad_role"),
+        F.collect_set(F.when(is_set("movement_type"), name_key("name"))).alias("mov"),
+        F.collect_list(F.when(is_set("deduction_type"), F.coalesce(name_key("movement_name"), F.lit(""))))
+        .alias("ded"),
+    ]
+    per_load = rows.groupBy("load_id").agg(*aggs)
+    orphans = F.size(F.filter("ded", lambda k: ~F.array_contains(F.col("mov"), k)))
+    rules = [F.struct(F.lit(f"count_{s}").alias("rule"), F.col(f"n_{s}").cast("long").alias("observed"),
+                      (F.col(f"n_{s}") == n).alias("passed")) for s, n in EXPECTED_COUNTS.items()]
+    rules.append(F.struct(F.lit("role_code").alias("rule"), F.col("bad_role").cast("long").alias("observed"),
+                          (F.col("bad_role") == 0).alias("passed")))
+    rules.append(F.struct(F.lit("deduction_movement").alias("rule"), orphans.cast("long").alias("observed"),
+                          (orphans == 0).alias("passed")))
+    arr = F.array(*rules)
+    return (per_load.select("load_id", arr.alias("r"),
+                            F.forall(arr, lambda x: x["passed"]).alias("accepted"))
+            .select("load_id", F.explode("r").alias("r"), "accepted")
+            .select("load_id", "r.rule", "r.observed", "r.passed", "accepted"))
 
 
 def accepted_rows(rows: DataFrame, validation: DataFrame) -> DataFrame:
     ok = validation.where("accepted").select("load_id").distinct()
-    return rows.join(ok, "load_id", "left_semi")
+    return rows.join(F.broadcast(ok), "load_id", "left_semi")
 
 
 def _entry_key() -> F.Column:

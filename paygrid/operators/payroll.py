@@ -31,36 +31,39 @@ def thursday_rollover(roster: DataFrame, dates: DataFrame) -> DataFrame:
             .join(thursdays, "op_date", "left_semi"))
 
 
-def close_worklist(valid_ops: list[DataFrame], roster: DataFrame, dates: DataFrame) -> DataFrame:
+def handled_pairs(op_rows: DataFrame, roster: DataFrame, dates: DataFrame) -> DataFrame:
+    """(op_date, document) pairs the daily run handles: any op that day, plus
+    the Thursday roll-over of employees on the books (not deduplicated)."""
+    touched = op_rows.select("op_date", "document")
+    return touched.unionByName(thursday_rollover(roster, dates))
+
+
+def close_worklist(pairs: DataFrame) -> DataFrame:
     """Employees handled per op date with their processing order."""
-    touched = reduce(DataFrame.unionByName, [f.select("op_date", "document") for f in valid_ops])
-    pairs = touched.unionByName(thursday_rollover(roster, dates)).distinct()
     w = Window.partitionBy("op_date").orderBy("document")
-    return pairs.select("op_date", "document", F.rank().over(w).cast("int").alias("order_no"),
-                        is_thursday("op_date").alias("thursday"))
+    return pairs.distinct().select("op_date", "document", F.rank().over(w).cast("int").alias("order_no"),
+                                   is_thursday("op_date").alias("thursday"))
 
 
-def payroll_spine(worklist: DataFrame, rejects: DataFrame, roster: DataFrame, calendar: DataFrame) -> DataFrame:
+def payroll_spine(pairs: DataFrame, rejects: DataFrame, roster: DataFrame, calendar: DataFrame) -> DataFrame:
     """Weekly payroll header rows and whether each week is closed.
 
-    A handled (op_date, document) pair opens the week containing the date;
-    on a Thursday it also opens next week unless the employee is gone by
-    then.  The week is closed when the employee is handled on its last
-    Thursday."""
-    ok = worklist.select("op_date", "document").join(
-        rejects.select("op_date", "document"), ["op_date", "document"], "left_anti")
+    A handled, non-rejected (op_date, document) pair of a hired employee
+    opens the week containing the date; on a Thursday it also opens next
+    week unless the employee is gone by then.  A week is closed when the
+    employee is handled on its Thursday - which is itself a pair inside that
+    week, so one aggregation per (document, week) yields rows and flag."""
+    ok = pairs.join(rejects.select("op_date", "document"), ["op_date", "document"], "left_anti")
     hired = (ok.join(roster.select("document", "hire_op_date", "terminate_date"), "document")
              .where(F.col("hire_op_date") <= F.col("op_date")))
-    cur = hired.select("document", friday_on_or_before("op_date").alias("week_start"))
-    nxt = (hired.where(is_thursday("op_date")
-                       & (F.col("terminate_date").isNull() | (F.col("terminate_date") > F.col("op_date"))))
-           .select("document", F.date_add("op_date", 1).alias("week_start")))
+    thu = is_thursday("op_date")
+    cur = hired.select("document", friday_on_or_before("op_date").alias("week_start"), thu.alias("closes"))
+    nxt = (hired.where(thu & (F.col("terminate_date").isNull() | (F.col("terminate_date") > F.col("op_date"))))
+           .select("document", F.date_add("op_date", 1).alias("week_start"), F.lit(False).alias("closes")))
     cal = calendar.select("week_start", "week_end", "month_start")
-    rows = cur.unionByName(nxt).distinct().join(cal, "week_start")
-    closers = ok.select("document", F.col("op_date").alias("week_end"), F.lit(True).alias("closed"))
-    return (rows.join(closers, ["document", "week_end"], "left")
-            .select("document", "week_start", "week_end", "month_start",
-                    F.coalesce("closed", F.lit(False)).alias("closed")))
+    return (cur.unionByName(nxt).groupBy("document", "week_start").agg(F.bool_or("closes").alias("closed"))
+            .join(cal, "week_start")
+            .select("document", "week_start", "week_end", "month_start", "closed"))
 
 
 def weekly_gross(priced: DataFrame) -> DataFrame:

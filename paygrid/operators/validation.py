@@ -23,19 +23,35 @@ UNKNOWN_SHIFT = 51002
 
 
 def distinct_ops(df: DataFrame) -> DataFrame:
-    """Exact repeats once: rows equal in (feed_file, seq) are copies of one
-    element, so the cheap two-column key removes them.  The aggregation is
-    partial map-side, so a file delivered many times shrinks before the
-    shuffle."""
-    return df.dropDuplicates(["feed_file", "seq"])
+    """Exact repeats once (a hash aggregation on all columns, partial
+    map-side, so a file delivered many times shrinks before the shuffle)."""
+    return df.distinct()
+
+
+def _missing(name: str) -> F.Column:
+    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_ATTRIBUTES[name]])
+
+
+def op_union(ops: dict[str, DataFrame]) -> DataFrame:
+    """All op rows of the five tables in one frame with a ``kind`` column
+    naming the table; columns a kind lacks are null.  Exact copies are kept
+    here: every consumer either aggregates with first-wins rules that
+    ignore copies or removes them itself where rows are counted."""
+    parts = [ops[name].withColumn("kind", F.lit(name)) for name in OP_TABLES]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def refused_files(ops: dict[str, DataFrame]) -> DataFrame:
+    """Files having a row that lacks a required attribute (the null tests
+    are pushed into the Parquet scans, so only offending rows are read)."""
+    parts = [ops[name].where(_missing(name)).select("feed_file") for name in OP_TABLES]
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def file_validation(ops: dict[str, DataFrame]) -> DataFrame:
     """One row per feed_file of the five op tables: counts and verdict."""
-    parts = []
-    for name in OP_TABLES:
-        missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_ATTRIBUTES[name]])
-        parts.append(distinct_ops(ops[name]).select("feed_file", "op_date", missing.alias("missing")))
+    parts = [distinct_ops(ops[name]).select("feed_file", "op_date", _missing(name).alias("missing"))
+             for name in OP_TABLES]
     rows = reduce(DataFrame.unionByName, parts)
     return (rows.groupBy("feed_file")
             .agg(F.min("op_date").alias("op_date"),
@@ -44,6 +60,14 @@ def file_validation(ops: dict[str, DataFrame]) -> DataFrame:
             .withColumn("accepted", F.col("n_missing") == 0))
 
 
+def accepted_union(ops: dict[str, DataFrame], refused: DataFrame) -> DataFrame:
+    """Rows of accepted files with documents without trailing blanks.
+    ``refused`` is the (small, materialised) refused-file set, so the
+    anti-join is planned as a broadcast and the op rows are never shuffled."""
+    return (op_union(ops).join(refused, "feed_file", "left_anti")
+            .withColumn("document", F.rtrim("document")))
+
+
 def accepted_ops(df: DataFrame, files: DataFrame) -> DataFrame:
     """Rows of accepted files, repeats once, document without trailing blanks."""
     accepted = files.where("accepted").select("feed_file")

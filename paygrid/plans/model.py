@@ -26,7 +26,7 @@ from paygrid.operators import payroll as pay
 from paygrid.operators import roster as ros
 from paygrid.operators import validation as val
 from paygrid.session import scratch_dir
-from paygrid.sources.tables import OP_TABLES, InputTables
+from paygrid.sources.tables import COLUMNS, OP_TABLES, InputTables
 
 _MODELS: dict[tuple[int, str], "PayrollModel"] = {}
 
@@ -53,7 +53,12 @@ class PayrollModel:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
-        return self.spark.read.parquet(path)
+        # The schema is known, so reading back needs no footer inference job.
+        schema = df.schema
+        if partition_by:
+            rest = [f for f in schema.fields if f.name not in partition_by]
+            schema = type(schema)(rest + [schema[c] for c in partition_by])
+        return self.spark.read.schema(schema).parquet(path)
 
     @classmethod
     def for_dir(cls, spark: SparkSession, data_dir: str) -> "PayrollModel":
@@ -123,29 +128,39 @@ class PayrollModel:
 
     @cached_property
     def file_validation(self) -> DataFrame:
-        return self.stage("file_validation", val.file_validation(self.raw_ops))
+        return val.file_validation(self.raw_ops)
+
+    @cached_property
+    def refused_files(self) -> DataFrame:
+        return self.stage("refused_files", val.refused_files(self.raw_ops))
+
+    @cached_property
+    def ops(self) -> DataFrame:
+        """Rows of accepted files of every kind (documents without trailing
+        blanks), one table partitioned by kind."""
+        return self.stage("ops", val.accepted_union(self.raw_ops, self.refused_files), partition_by=["kind"])
+
+    def _kind(self, kind: str) -> DataFrame:
+        return self.ops.where(F.col("kind") == kind)
 
     @cached_property
     def accepted(self) -> dict[str, DataFrame]:
-        """Rows of accepted files, repeats once, trimmed documents (rejected
-        pairs still included).  Each kind is its own table of the run."""
-        return {t: self.stage(f"accepted_{t}", val.accepted_ops(df, self.file_validation))
-                for t, df in self.raw_ops.items()}
+        """Per kind: rows of accepted files, rejected employee-days included."""
+        return {t: self._kind(t).select(*COLUMNS[t]) for t in OP_TABLES}
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return self.stage("rejects", val.rejected_days(
-            self.accepted["hire_op"], self.accepted["shift_op"], self.jobs, self.shift_types,
-            self.error_texts))
+        return self.stage("rejects", val.rejected_days(self.accepted["hire_op"], self.accepted["shift_op"],
+                                                       self.jobs, self.shift_types, self.error_texts))
 
     @cached_property
     def valid(self) -> dict[str, DataFrame]:
-        """Accepted rows minus every op of a rejected employee-day."""
+        """Per kind: accepted rows minus every op of a rejected employee-day."""
         return {t: val.without_rejected(df, self.rejects) for t, df in self.accepted.items()}
 
     @cached_property
     def op_dates(self) -> DataFrame:
-        return self.stage("op_dates", cal.op_dates(list(self.accepted.values())))
+        return self.ops.select("op_date").distinct()
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -154,7 +169,8 @@ class PayrollModel:
     # ---- dimensions -----------------------------------------------------
     @cached_property
     def roster_full(self) -> DataFrame:
-        return self.stage("roster", ros.employee_roster(self.valid["hire_op"], self.valid["terminate_op"], self.jobs))
+        return self.stage("roster", ros.employee_roster(self.valid["hire_op"], self.valid["terminate_op"],
+                                                        self.jobs))
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -166,7 +182,7 @@ class PayrollModel:
 
     @cached_property
     def assignment(self) -> DataFrame:
-        return self.stage("assignment", att.shift_assignment(self.valid["shift_op"], self.roster, self.shift_types))
+        return att.shift_assignment(self.valid["shift_op"], self.roster, self.shift_types)
 
     @cached_property
     def grants(self) -> DataFrame:
@@ -178,16 +194,18 @@ class PayrollModel:
 
     @cached_property
     def validity(self) -> DataFrame:
-        return self.stage("validity", ded.deduction_validity(self.grants, self.op_intervals))
+        return ded.deduction_validity(self.grants, self.op_intervals)
 
     # ---- facts ----------------------------------------------------------
     @cached_property
     def attendance(self) -> DataFrame:
-        return self.stage("attendance", att.attendance(self.valid["clock_mark"], self.roster, self.assignment, self.calendar))
+        """Counted marks, with the shift times and wage pricing needs."""
+        return self.stage("attendance", att.attendance(self.valid["clock_mark"], self.roster_full,
+                                                       self.assignment, self.calendar))
 
     @cached_property
     def priced(self) -> DataFrame:
-        return self.stage("priced", att.price_marks(self.attendance, self.roster, self.shift_types, self.holidays))
+        return att.price_marks(self.attendance, self.holidays)
 
     @cached_property
     def mark_pricing(self) -> DataFrame:
@@ -195,7 +213,7 @@ class PayrollModel:
 
     @cached_property
     def overtime_hours(self) -> DataFrame:
-        return att.overtime_hours(self.attendance, self.shift_types, self.holidays)
+        return att.overtime_hours(self.attendance, self.holidays)
 
     @cached_property
     def movement_fact(self) -> DataFrame:
@@ -209,13 +227,18 @@ class PayrollModel:
     def weekly_gross(self) -> DataFrame:
         return pay.weekly_gross(self.mark_pricing)
 
+    @cached_property
+    def handled_pairs(self) -> DataFrame:
+        return pay.handled_pairs(self.ops, self.roster, self.op_dates)
+
     @cached_property
     def worklist(self) -> DataFrame:
-        return self.stage("worklist", pay.close_worklist(list(self.accepted.values()), self.roster, self.op_dates))
+        return pay.close_worklist(self.handled_pairs)
 
     @cached_property
     def spine(self) -> DataFrame:
-        return self.stage("spine", pay.payroll_spine(self.worklist, self.rejects, self.roster, self.calendar))
+        return self.stage("spine", pay.payroll_spine(self.handled_pairs, self.rejects, self.roster,
+                                                     self.calendar))
 
     @cached_property
     def charges(self) -> DataFrame:
@@ -225,7 +248,7 @@ class PayrollModel:
 
     @cached_property
     def weekly(self) -> DataFrame:
-        return self.stage("weekly", pay.weekly_payroll(self.spine, self.weekly_gross, self.charges))
+        return pay.weekly_payroll(self.spine, self.weekly_gross, self.charges)
 
     @cached_property
     def monthly(self) -> DataFrame:

@@ -101,7 +101,7 @@ def hire_result_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminate_direct_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result code of each direct termination request."""
     m = _m(spark, data_dir)
-    return ros.terminate_direct(m.accepted["terminate_op"], m.roster).drop("op_date")
+    return ros.terminate_direct(m.accepted["terminate_op"].distinct(), m.roster).drop("op_date")
 
 
 def shift_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def deduction_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduction_detach_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct detach requests applied with an explicit end date."""
     m = _m(spark, data_dir)
-    ops = m.valid["deduction_op"]
+    ops = m.valid["deduction_op"].distinct()
     act = F.lower(F.trim("action"))
     return ded.detach_direct(ops.where(act == "detach"), m.roster, ops.where(act == "attach"),
                              m.grants, m.deduction_types)
@@ -160,7 +160,7 @@ def mark_week_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay week and commercial month of every valid mark, by entry and op date."""
     from paygrid.operators.calendar import place_in_week
     m = _m(spark, data_dir)
-    marks = (m.valid["clock_mark"].where(F.col("entry_ts").isNotNull())
+    marks = (m.valid["clock_mark"].distinct().where(F.col("entry_ts").isNotNull())
              .withColumn("entry_date", F.to_date("entry_ts")))
     cal = F.broadcast(m.calendar)
     out = place_in_week(marks, "entry_date", cal, "sched")

@@ -102,13 +102,13 @@ def headcount_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_mark_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late clock marks are reported, per pay week of the op date."""
-    return an.late_mark_report(_m(spark, data_dir).accepted["clock_mark"])
+    return an.late_mark_report(_m(spark, data_dir).accepted["clock_mark"].distinct())
 
 
 def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late arrivals against the assigned shift start."""
     m = _m(spark, data_dir)
-    return an.schedule_adherence(m.attendance, m.shift_types)
+    return an.schedule_adherence(m.attendance)
 
 
 def approx_weekly_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
