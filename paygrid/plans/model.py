@@ -32,11 +32,17 @@ _MODELS: dict[tuple[int, str], "PayrollModel"] = {}
 
 
 class PayrollModel:
-    def __init__(self, tables: InputTables, work_dir: str | None = None, materialize: bool = True):
+    def __init__(self, tables: InputTables, work_dir: str | None = None, materialize: bool = True,
+                 accepted_ops: DataFrame | None = None):
+        """``accepted_ops`` replaces the op-table stage with an existing table
+        of accepted op rows (the layout ``ops`` writes), as kept by the
+        incremental job."""
         self.tables = tables
         self.spark: SparkSession = tables.spark
         self._work_dir = work_dir
         self.materialize = materialize
+        if accepted_ops is not None:
+            self.__dict__["ops"] = accepted_ops
 
     @property
     def work_dir(self) -> str:
