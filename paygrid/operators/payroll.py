@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paygrid.functions.dates import friday_on_or_before, is_thursday
 from paygrid.operators.deductions import valid_on
+from paygrid.operators.ranking import position_in_group
 
 
 def _days(n: int) -> F.Column:
@@ -39,10 +40,12 @@ def handled_pairs(op_rows: DataFrame, roster: DataFrame, dates: DataFrame) -> Da
 
 
 def close_worklist(pairs: DataFrame) -> DataFrame:
-    """Employees handled per op date with their processing order."""
-    w = Window.partitionBy("op_date").orderBy("document")
-    return pairs.distinct().select("op_date", "document", F.rank().over(w).cast("int").alias("order_no"),
-                                   is_thursday("op_date").alias("thursday"))
+    """Employees handled per op date with their processing order (rank of
+    the document among that date's documents).  A Thursday holds every
+    employee on the books, so the numbering is distributed rather than one
+    window per date."""
+    ranked = position_in_group(pairs.distinct(), "op_date", "document", "order_no")
+    return ranked.select("op_date", "document", "order_no", is_thursday("op_date").alias("thursday"))
 
 
 def payroll_spine(pairs: DataFrame, rejects: DataFrame, roster: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -41,3 +41,20 @@ def test_ingest_is_exactly_once(spark, small_dir):
     assert diff(again, once) is None
     assert len(first) <= len(again)
     assert not again.duplicated(["doc_id", "position"]).any()
+
+
+def test_position_in_group_matches_rank(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from paygrid.operators.ranking import position_in_group
+    rnd = random.Random(5)
+    # One huge group next to small ones, keys unique within a group.
+    rows = [("g0", f"{i:06d}") for i in range(3000)] + [(f"g{rnd.randrange(1, 9)}", f"{i:06d}x")
+                                                       for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, k string").distinct()
+    got = position_in_group(df, "g", "k", "pos", partitions=7)
+    want = df.withColumn("pos", F.rank().over(Window.partitionBy("g").orderBy("k")).cast("int"))
+    assert diff(got.toPandas(), want.toPandas()) is None
