@@ -34,6 +34,7 @@ REPLAY_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("ts", T.TimestampNTZType()),
     T.StructField("account_key", T.StringType()),
+    T.StructField("segment", T.LongType()),
     T.StructField("code", T.IntegerType()),
     T.StructField("failures_in_window", T.IntegerType()),
 ])
@@ -74,7 +75,7 @@ def lockout_state_machine(rows, threshold: int = LOCKOUT_FAILURES, window_minute
     fails: collections.deque = collections.deque()
     for pdf in rows:
         n = len(pdf)
-        keys = pdf["account_key"].to_numpy()
+        keys = list(zip(pdf["account_key"].to_numpy(), pdf["segment"].to_numpy()))
         ts = pd.to_datetime(pdf["ts"]).to_numpy().astype("datetime64[us]").astype(np.int64)
         failed = pdf["password_ok"].astype("boolean").fillna(True).eq(False).to_numpy()
         codes = np.empty(n, dtype=np.int32)
@@ -97,18 +98,44 @@ def lockout_state_machine(rows, threshold: int = LOCKOUT_FAILURES, window_minute
             else:
                 codes[i] = OK
         yield pd.DataFrame({"event_id": pdf["event_id"], "ts": pdf["ts"], "account_key": pdf["account_key"],
-                            "code": codes, "failures_in_window": counts})
+                            "segment": pdf["segment"], "code": codes, "failures_in_window": counts})
+
+
+def quiet_gap_segments(rows: DataFrame, key: str, window_minutes: int = LOCKOUT_WINDOW_MINUTES) -> DataFrame:
+    """Adds ``segment``: rows of one ``key`` whose predecessor (in (ts,
+    event_id) order) is more than the window earlier start a new segment,
+    and the replay state is empty there, so segments replay independently.
+
+    Found without ordering a key's rows: time is cut into buckets as long as
+    the window, so a row's possible predecessors lie in its own or the
+    previous bucket; per-(key, bucket) first row and last time (partial
+    aggregates) decide whether the bucket's first row starts a segment, and
+    a running max over the per-key bucket table (one row per active bucket,
+    bounded by time, not by rows) labels every bucket with its segment."""
+    width = window_minutes * 60 * 1_000_000
+    r = rows.withColumn("_us", epoch_micros("ts")).withColumn("_b", F.floor(F.col("_us") / width))
+    buckets = (r.groupBy(key, "_b")
+               .agg(F.min(F.struct("_us", "event_id")).alias("_first"), F.max("_us").alias("_last")))
+    prev = buckets.select(key, (F.col("_b") + 1).alias("_b"), F.col("_last").alias("_prev_last"))
+    starts = (buckets.join(prev, [key, "_b"], "left")
+              .withColumn("_starts", F.col("_prev_last").isNull()
+                          | (F.col("_prev_last") < F.col("_first._us") - width)))
+    w = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    labels = starts.select(key, "_b", F.max(F.when(F.col("_starts"), F.col("_b"))).over(w).alias("segment"))
+    return r.join(labels, [key, "_b"]).drop("_us", "_b")
 
 
 def login_replay(access_log: DataFrame, links: DataFrame, partitions: int | None = None) -> DataFrame:
     """Outcome code of every login attempt in event-time order.
 
-    Attempts naming no active account get 50001 by a plain projection; the
-    rest are hash-partitioned by account, sorted by (ts, event_id) inside
-    each partition and replayed by a streaming pandas function.  The lockout
-    is inherently sequential per account (a locked attempt does not count,
-    so the rule is not a window aggregate), which is why it is the one
-    pandas step of the access jobs."""
+    Attempts naming no active account get 50001 by a plain projection.  The
+    rest are cut into independent segments at quiet gaps (see
+    ``quiet_gap_segments``), hash-partitioned by (account, segment), sorted
+    by (ts, event_id) inside each partition and replayed by a streaming
+    pandas function.  Within a segment the lockout is inherently sequential
+    (a locked attempt does not count, so the rule is not a window
+    aggregate), which is why it is the one pandas step of the access jobs;
+    an account attacked without any pause is still one ordered pass."""
     spark = access_log.sparkSession
     logins = with_account(access_log.where(_is("login")).select("event_id", "ts", "username", "password_ok"),
                           links)
@@ -116,9 +143,10 @@ def login_replay(access_log: DataFrame, links: DataFrame, partitions: int | None
         "event_id", "ts", F.lit(None).cast("string").alias("account"),
         F.lit(UNKNOWN_ACCOUNT).alias("code"), F.lit(None).cast("int").alias("failures_in_window"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    known = (logins.where("known").select("event_id", "ts", "account_key", "password_ok")
-             .repartition(n, "account_key")
-             .sortWithinPartitions("account_key", "ts", "event_id")
+    known = (quiet_gap_segments(logins.where("known").select("event_id", "ts", "account_key", "password_ok"),
+                                "account_key")
+             .repartition(n, "account_key", "segment")
+             .sortWithinPartitions("account_key", "segment", "ts", "event_id")
              .mapInPandas(lockout_state_machine, REPLAY_SCHEMA))
     names = links.select("account_key", F.col("username").alias("account"))
     replayed = known.join(names, "account_key").select("event_id", "ts", "account", "code", "failures_in_window")

@@ -103,3 +103,40 @@ def test_hll_distinct_ips(spark, data_root):
     assert (small.distinct_ips == small.n).all()
     big = j[j.n > 10]
     assert ((big.distinct_ips - big.n).abs() <= 0.15 * big.n).all()
+
+
+def replay_reference(rows, known):
+    """The lockout rule written as a plain sequential loop."""
+    out, fails = {}, {}
+    order = sorted(range(len(rows)), key=lambda i: (rows[i][0], i + 1))
+    for i in order:
+        ts, user, _, ok = rows[i]
+        key = user.rstrip().lower()
+        if key not in known:
+            out[i + 1] = (50001, None)
+            continue
+        window = [t for t in fails.get(key, []) if t >= ts - dt.timedelta(minutes=20)]
+        fails[key] = window
+        n = len(window)
+        if n >= 5:
+            out[i + 1] = (50003, n)
+        elif ok is False:
+            out[i + 1] = (50002, n)
+            window.append(ts)
+        else:
+            out[i + 1] = (0, n)
+    return out
+
+
+def test_replay_brute_force_with_gaps(spark):
+    import random
+    rnd = random.Random(21)
+    rows = []
+    t = T(2026, 4, 6)
+    for _ in range(600):
+        # Bursts with pauses longer and shorter than the window.
+        t += dt.timedelta(seconds=rnd.choice([5, 30, 90, 400, 1199, 1200, 1201, 3000]))
+        rows.append((t, rnd.choice(["root", "Root ", "clerk", "nobody"]), "login", rnd.random() < 0.3))
+    got = {r.event_id: (r.code, r.failures_in_window)
+           for r in acc.login_replay(_log(spark, rows), _links(spark), partitions=5).collect()}
+    assert got == replay_reference(rows, {"root", "clerk", "desk"})
