@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paygrid.functions.dates import (at_time_of_day, boundary_minutes, friday_on_or_before,
+from paygrid.functions.dates import (at_time_of_day, boundary_minutes, epoch_micros, friday_on_or_before,
                                      is_sunday, is_thursday, plus_hours, time_to_seconds,
                                      whole_hours_between)
 from paygrid.functions.text import name_key
@@ -18,7 +16,6 @@ ORDINARY_CAP_HOURS = 8
 OVERTIME_FACTOR = "1.5"
 DOUBLE_FACTOR = "2"
 
-_EPOCH = _dt.datetime(1970, 1, 1)
 
 
 def shift_assignment(shift_ops: DataFrame, roster: DataFrame, shift_types: DataFrame) -> DataFrame:
@@ -45,8 +42,8 @@ def attendance(marks: DataFrame, roster: DataFrame, assignment: DataFrame, calen
 
     Qualifying: hired on an earlier op date, a shift for the week of the
     entry date, and an op date inside a pay week.  The winner (earliest op
-    date, then latest entry, then lowest (feed_file, seq)) is picked by a
-    ``min`` over an ordering struct - a hash aggregation, no sort."""
+    date, then latest entry, then lowest (feed_file, seq)) is the first row
+    of its (document, entry date) window; those groups are a few rows."""
     emp = roster.select("document", "hire_op_date", "hourly_wage")
     sched = assignment.select("document", F.col("week_start").alias("sched_week"), "shift_name",
                               "start_time", "end_time")
@@ -58,14 +55,11 @@ def attendance(marks: DataFrame, roster: DataFrame, assignment: DataFrame, calen
          .join(sched, ["document", "sched_week"])
          .withColumn("pay_week", friday_on_or_before("op_date"))
          .join(F.broadcast(weeks), "pay_week", "left_semi"))
-    later_first = F.timestamp_diff("MICROSECOND", F.col("entry_ts"), F.lit(_EPOCH).cast("timestamp_ntz"))
-    order = F.struct(F.col("op_date").alias("o1"), later_first.alias("o2"),
-                     F.col("feed_file").alias("o3"), F.col("seq").alias("o4"),
-                     F.struct("entry_ts", "exit_ts", "op_date", "sched_week", "pay_week",
-                              "shift_name", "feed_file", "seq", "start_time", "end_time",
-                              "hourly_wage").alias("row"))
-    return (q.groupBy("document", "entry_date").agg(F.min(order).alias("m"))
-            .select("document", "entry_date", "m.row.*"))
+    w = Window.partitionBy("document", "entry_date").orderBy(
+        "op_date", F.col("entry_ts").desc(), "feed_file", "seq")
+    return (q.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+            .select("document", "entry_date", "entry_ts", "exit_ts", "op_date", "sched_week", "pay_week",
+                    "shift_name", "feed_file", "seq", "start_time", "end_time", "hourly_wage"))
 
 
 ATTENDANCE_COLUMNS = ["document", "entry_date", "entry_ts", "exit_ts", "op_date", "sched_week",
@@ -98,6 +92,31 @@ def _is_double_day(d, hol) -> F.Column:
     return is_sunday(d) | F.array_contains(hol, d)
 
 
+_DAY_US = 86_400_000_000
+_HOUR_US = 3_600_000_000
+
+
+def double_hour_count(shift_end: F.Column, n: F.Column, hol: F.Column) -> F.Column:
+    """How many of the ``n`` overtime hours starting at shift_end + i hours
+    start on a Sunday or holiday.
+
+    When the hour starts span at most two dates (every realistic mark) the
+    count is closed-form: ``c0`` hours start on the first date, the rest on
+    the next.  Longer spans fall back to testing each hour in a
+    higher-order ``filter``; CASE evaluates only the branch it takes."""
+    first = F.to_date(shift_end)
+    last = F.to_date(plus_hours(shift_end, n - 1))
+    offset = epoch_micros(shift_end) - epoch_micros(first.cast("timestamp_ntz"))
+    c0 = F.least(n, F.ceil((F.lit(_DAY_US) - offset) / F.lit(_HOUR_US))).cast("int")
+    d0 = F.when(_is_double_day(first, hol), 1).otherwise(0)
+    d1 = F.when(_is_double_day(F.date_add(first, 1), hol), 1).otherwise(0)
+    each = F.size(F.filter(F.sequence(F.lit(0), n - 1),
+                           lambda i: _is_double_day(F.to_date(plus_hours(shift_end, i)), hol)))
+    return (F.when(n <= 0, F.lit(0))
+            .when(F.datediff(last, first) <= 1, c0 * d0 + (n - c0) * d1)
+            .otherwise(each))
+
+
 def price_marks(att: DataFrame, holidays: DataFrame) -> DataFrame:
     """Hours and money per counted mark.
 
@@ -114,10 +133,9 @@ def price_marks(att: DataFrame, holidays: DataFrame) -> DataFrame:
     ordinary = F.least(F.lit(ORDINARY_CAP_HOURS),
                        F.floor(F.greatest(F.lit(0), boundary_minutes("entry_ts", ord_end)) / 60)).cast("int")
     n_over = whole_hours_between("shift_end", "exit_ts")
-    hours = F.when(n_over > 0, F.sequence(F.lit(0), n_over - 1)).otherwise(F.array().cast("array<int>"))
-    n_double = F.size(F.filter(hours, lambda i: _is_double_day(F.to_date(plus_hours(F.col("shift_end"), i)), hol)))
+    t = t.withColumn("n_over", n_over)
+    n_double = double_hour_count(F.col("shift_end"), F.col("n_over"), hol)
     t = (t.withColumn("ordinary_hours", ordinary)
-         .withColumn("n_over", n_over)
          .withColumn("double_hours", n_double.cast("int"))
          .withColumn("normal_hours", (F.col("n_over") - F.col("double_hours")).cast("int"))
          .withColumn("wage", wage))
@@ -128,7 +146,7 @@ def price_marks(att: DataFrame, holidays: DataFrame) -> DataFrame:
          .withColumn("double_amount", amt(F.col("double_hours") * F.col("wage")
                                           * F.lit(DOUBLE_FACTOR).cast("decimal(1,0)"))))
     return t.withColumn("gross", (F.col("ordinary_amount") + F.col("normal_amount")
-                                  + F.col("double_amount")).cast("decimal(14,2)")).drop("_hol")
+                                  + F.col("double_amount")).cast("decimal(14,2)")).drop("_hol", "wage")
 
 
 PRICING_COLUMNS = ["document", "entry_date", "ordinary_hours", "normal_hours", "double_hours",

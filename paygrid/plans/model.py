@@ -54,6 +54,7 @@ class PayrollModel:
         """Write ``df`` as table ``name`` of this run and return its scan."""
         if not self.materialize:
             return df
+        self._prepare_before(name)
         path = f"{self.work_dir}/{name}"
         w = df.write.mode("overwrite")
         if partition_by:
@@ -75,6 +76,40 @@ class PayrollModel:
             _MODELS[key] = cls(InputTables(spark, data_dir))
         return _MODELS[key]
 
+    # Staged tables in dependency waves: every table of a wave depends only on
+    # tables of earlier waves, so a wave's tables can be written concurrently.
+    # (property, table name) per wave.
+    STAGE_WAVES = [[("refused_files", "refused_files"), ("catalog", "catalog")], [("ops", "ops")],
+                   [("rejects", "rejects"), ("calendar", "calendar")], [("roster_full", "roster")],
+                   [("priced", "attendance"), ("spine", "spine")], [("charges", "charges")]]
+
+    def _run_wave(self, wave: list[tuple[str, str]]) -> None:
+        from concurrent.futures import ThreadPoolExecutor
+        todo = [p for p, _ in wave if p not in self.__dict__
+                and not (p == "refused_files" and "ops" in self.__dict__)]
+        if len(todo) == 1:
+            getattr(self, todo[0])
+        elif todo:
+            with ThreadPoolExecutor(len(todo)) as pool:
+                list(pool.map(lambda p: getattr(self, p), todo))
+
+    def _prepare_before(self, table: str) -> None:
+        for wave in self.STAGE_WAVES:
+            if table in [t for _, t in wave]:
+                return
+            self._run_wave(wave)
+
+    def prepare(self, upto: str = "charges") -> "PayrollModel":
+        """Materialise the staged tables up to the wave holding table
+        ``upto``, running the independent tables of each wave as concurrent
+        Spark jobs (the cluster schedules their tasks side by side)."""
+        if self.materialize:
+            for wave in self.STAGE_WAVES:
+                self._run_wave(wave)
+                if upto in [t for _, t in wave]:
+                    break
+        return self
+
     @staticmethod
     def forget(spark: SparkSession | None = None) -> None:
         """Drop memoised models so the next query recomputes its stages."""
@@ -204,14 +239,15 @@ class PayrollModel:
 
     # ---- facts ----------------------------------------------------------
     @cached_property
-    def attendance(self) -> DataFrame:
-        """Counted marks, with the shift times and wage pricing needs."""
-        return self.stage("attendance", att.attendance(self.valid["clock_mark"], self.roster_full,
-                                                       self.assignment, self.calendar))
+    def priced(self) -> DataFrame:
+        """Counted marks with shift times, wage, hours and money: priced once
+        when the stage is written."""
+        counted = att.attendance(self.valid["clock_mark"], self.roster_full, self.assignment, self.calendar)
+        return self.stage("attendance", att.price_marks(counted, self.holidays))
 
     @cached_property
-    def priced(self) -> DataFrame:
-        return att.price_marks(self.attendance, self.holidays)
+    def attendance(self) -> DataFrame:
+        return self.priced
 
     @cached_property
     def mark_pricing(self) -> DataFrame:

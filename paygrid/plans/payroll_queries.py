@@ -14,8 +14,9 @@ from paygrid.operators import validation as val
 from paygrid.plans.model import PayrollModel
 
 
-def _m(spark: SparkSession, data_dir: str) -> PayrollModel:
-    return PayrollModel.for_dir(spark, data_dir)
+def _m(spark: SparkSession, data_dir: str, upto: str | None = None) -> PayrollModel:
+    m = PayrollModel.for_dir(spark, data_dir)
+    return m.prepare(upto) if upto else m
 
 
 # ---- catalog -------------------------------------------------------------
@@ -130,7 +131,7 @@ def deduction_detach_direct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduction_valid_at_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduction intervals in force on the Friday of each payroll week."""
-    m = _m(spark, data_dir)
+    m = _m(spark, data_dir, "spine")
     return ded.in_force_at_week(m.spine, m.validity)
 
 
@@ -191,26 +192,26 @@ def weekly_gross(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduction_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deductions charged at each closed week."""
-    return _m(spark, data_dir).charges
+    return _m(spark, data_dir, "charges").charges
 
 
 def weekly_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly payroll with zero rows and unclosed weeks."""
-    return _m(spark, data_dir).weekly.drop("month_start")
+    return _m(spark, data_dir, "charges").weekly.drop("month_start")
 
 
 def monthly_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed weeks rolled up into commercial months."""
-    return _m(spark, data_dir).monthly
+    return _m(spark, data_dir, "charges").monthly
 
 
 def deduction_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deductions per employee, commercial month and kind."""
-    return _m(spark, data_dir).deduction_by_month
+    return _m(spark, data_dir, "charges").deduction_by_month
 
 
 def running_gross_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly ledger of earnings and charges with a running balance."""
     from paygrid.operators.payroll import running_balance
-    m = _m(spark, data_dir)
+    m = _m(spark, data_dir, "charges")
     return running_balance(m.movement_fact, m.charges)

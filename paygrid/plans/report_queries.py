@@ -10,13 +10,16 @@ from paygrid.operators import reports as rep
 from paygrid.plans.model import PayrollModel
 
 
-def _m(spark: SparkSession, data_dir: str) -> PayrollModel:
-    return PayrollModel.for_dir(spark, data_dir)
+def _m(spark: SparkSession, data_dir: str, upto: str | None = "charges") -> PayrollModel:
+    """The folder's model with its payroll tables staged up to ``upto``
+    (independent tables written concurrently)."""
+    m = PayrollModel.for_dir(spark, data_dir)
+    return m.prepare(upto) if upto else m
 
 
 def report_employee_list(spark: SparkSession, data_dir: str, name_filter: str | None = None) -> DataFrame:
     """Employees with document, name and job, optionally name-filtered."""
-    return rep.employee_list(_m(spark, data_dir).roster, name_filter)
+    return rep.employee_list(_m(spark, data_dir, None).roster, name_filter)
 
 
 def report_weekly_payrolls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +40,7 @@ def report_monthly_top12(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_week_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week detail: earning movements of each mark by entry-date week."""
-    m = _m(spark, data_dir)
+    m = _m(spark, data_dir, 'attendance')
     return rep.week_movements(m.movement_fact, m.attendance, m.deduction_types)
 
 
@@ -73,19 +76,19 @@ def error_text_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labor_cost_by_job_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours and gross by job and pay week."""
-    m = _m(spark, data_dir)
+    m = _m(spark, data_dir, 'attendance')
     return an.labor_cost_by_job_week(m.weekly_gross, m.roster)
 
 
 def overtime_by_shift_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overtime hours and cost by shift type and commercial month."""
-    m = _m(spark, data_dir)
+    m = _m(spark, data_dir, 'attendance')
     return an.overtime_by_shift_month(m.mark_pricing, m.attendance, m.calendar)
 
 
 def holiday_premium_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Double-paid overtime hours and cost per calendar day."""
-    m = _m(spark, data_dir)
+    m = _m(spark, data_dir, 'attendance')
     return an.holiday_premium_by_day(m.overtime_hours, m.roster, m.holidays)
 
 
@@ -96,35 +99,35 @@ def deduction_register_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headcount_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active headcount, hires and terminations per week and job."""
-    m = _m(spark, data_dir)
+    m = _m(spark, data_dir, 'roster')
     return an.headcount_by_week(m.roster, m.calendar)
 
 
 def late_mark_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late clock marks are reported, per pay week of the op date."""
-    return an.late_mark_report(_m(spark, data_dir).accepted["clock_mark"].distinct())
+    return an.late_mark_report(_m(spark, data_dir, None).accepted["clock_mark"].distinct())
 
 
 def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late arrivals against the assigned shift start."""
-    m = _m(spark, data_dir)
+    m = _m(spark, data_dir, 'attendance')
     return an.schedule_adherence(m.attendance)
 
 
 def approx_weekly_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and 90th percentile of weekly hours."""
-    return an.weekly_hours_quantiles(_m(spark, data_dir).weekly_gross)
+    return an.weekly_hours_quantiles(_m(spark, data_dir, 'attendance').weekly_gross)
 
 
 def payroll_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible ~1 % stratified sample of counted marks."""
-    m = _m(spark, data_dir)
+    m = _m(spark, data_dir, 'attendance')
     return an.audit_sample(m.mark_pricing, m.roster)
 
 
 def payroll_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee-weeks where paid gross differs from shown movements."""
-    m = _m(spark, data_dir)
+    m = _m(spark, data_dir, 'attendance')
     return an.reconciliation(m.weekly_gross, m.movement_fact)
 
 
@@ -137,6 +140,6 @@ def payroll_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpriced_marks_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reason each clock mark is not paid."""
-    m = _m(spark, data_dir)
+    m = _m(spark, data_dir, 'attendance')
     return an.unpriced_marks(m.tables["clock_mark"], m.file_validation, m.rejects, m.roster,
                              m.assignment, m.calendar, m.attendance)

@@ -172,7 +172,7 @@ def login_replay_stream(spark: SparkSession, data_dir: str, links: DataFrame, ou
     run_available(w, f"{out_dir}/checkpoint")
     names = links.select("account_key", F.col("username").alias("account"))
     return (latest_per_key(spark, f"{out_dir}/log", ["event_id"])
-            .join(F.broadcast(names), "account_key", "left")
+            .join(names, "account_key", "left")
             .select("event_id", "ts", "account", "code", "failures_in_window"))
 
 
