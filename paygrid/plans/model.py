@@ -94,6 +94,8 @@ class PayrollModel:
                 list(pool.map(lambda p: getattr(self, p), todo))
 
     def _prepare_before(self, table: str) -> None:
+        if not any(table == t for wave in self.STAGE_WAVES for _, t in wave):
+            return
         for wave in self.STAGE_WAVES:
             if table in [t for _, t in wave]:
                 return
