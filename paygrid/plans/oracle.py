@@ -383,7 +383,185 @@ SELECT a.event_id, lower(rtrim(a.username)) AS username_key, a.ts,
 FROM access_log a WHERE lower(trim(a.action)) = 'login'""",
 }
 
+
+_Q.update({
+    "dim_upsert_by_id": """
+SELECT set_name, CAST(entry_key AS INTEGER) AS entry_id, name, start_time, end_time, day, sign, is_mandatory, is_pct,
+       rate, movement_name
+FROM catalog WHERE set_name IN ('shift_type', 'holiday', 'event_type', 'movement_type', 'deduction_type')""",
+    "dim_upsert_by_name": """
+SELECT set_name, entry_key, name, CASE WHEN set_name = 'job' THEN hourly_wage END AS hourly_wage,
+       CASE WHEN set_name = 'account' THEN password_hash END AS password_hash,
+       CASE WHEN set_name = 'account' THEN role END AS role,
+       CASE WHEN set_name = 'error_code' THEN message END AS message
+FROM catalog WHERE set_name IN ('job', 'account', 'error_code')""",
+    "seed_insert_only": """
+WITH cur AS (SELECT set_name, entry_key, name, role, password_hash FROM catalog WHERE set_name IN ('event_type', 'account')),
+seeds(set_name, entry_key, name, role, password_hash) AS (VALUES
+    ('event_type', '1', 'Login exitoso', NULL, NULL), ('event_type', '2', 'Login fallido', NULL, NULL),
+    ('event_type', '3', 'Login deshabilitado', NULL, NULL), ('event_type', '4', 'Logout', NULL, NULL),
+    ('account', 'admin', 'admin', 'administrador', NULL))
+SELECT * FROM cur UNION ALL
+SELECT * FROM seeds s WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.set_name = s.set_name AND c.entry_key = s.entry_key)""",
+    "op_name_resolution": """
+SELECT src AS source, feed_file, seq, raw_name, c.name AS resolved_name, CASE WHEN c.name IS NOT NULL THEN c.k END AS resolved_key
+FROM (SELECT DISTINCT 'hire_op' AS src, feed_file, seq, job_name AS raw_name, 'job' AS cat FROM hire_op
+      UNION ALL SELECT DISTINCT 'shift_op', feed_file, seq, shift_name, 'shift_type' FROM shift_op
+      UNION ALL SELECT DISTINCT 'deduction_op', feed_file, seq, deduction_name, 'deduction_type' FROM deduction_op) o
+LEFT JOIN (SELECT set_name, lower(rtrim(name)) AS k, name FROM catalog) c
+  ON c.set_name = o.cat AND c.k = lower(rtrim(o.raw_name))""",
+    "account_provision": """
+WITH emp AS (
+    SELECT r.*, lower(rtrim(r.username)) AS k FROM roster r),
+creators AS (
+    SELECT k, document, username, row_number() OVER (PARTITION BY k ORDER BY hire_op_date, hire_feed_file, hire_seq) AS rn
+    FROM emp),
+per_key AS (SELECT k, count(*) AS n, bool_or(terminate_date IS NOT NULL) AS any_term FROM emp GROUP BY k),
+cat_acc AS (SELECT entry_key AS k, name, role FROM catalog WHERE set_name = 'account')
+SELECT coalesce(c.name, cr.username) AS username, coalesce(c.role, 'empleado') AS role,
+       CAST(coalesce(p.n, 0) AS INTEGER) AS n_employees, NOT coalesce(p.any_term, false) AS active,
+       CASE WHEN c.k IS NULL THEN cr.document END AS created_by
+FROM (SELECT k FROM cat_acc UNION SELECT k FROM per_key) keys
+LEFT JOIN cat_acc c USING (k) LEFT JOIN per_key p USING (k)
+LEFT JOIN (SELECT * FROM creators WHERE rn = 1) cr USING (k)""",
+    "terminate_direct_codes": """
+SELECT t.feed_file, t.seq, t.document,
+       CASE WHEN r.document IS NOT NULL AND r.hire_op_date <= t.op_date THEN 0 ELSE 50001 END AS code,
+       CASE WHEN r.document IS NOT NULL AND r.hire_op_date <= t.op_date
+            THEN coalesce(r.terminate_date < t.op_date, false) END AS already_inactive
+FROM (SELECT DISTINCT * FROM a_term) t LEFT JOIN roster r USING (document)""",
+    "mark_week_lookup": f"""
+SELECT m.feed_file, m.seq, m.document, CAST(m.entry_ts AS DATE) AS entry_date,
+       cs.week_start AS sched_week, cs.month_start AS sched_month, m.op_date,
+       cp.week_start AS pay_week, cp.month_start AS pay_month
+FROM (SELECT DISTINCT * FROM v_mark WHERE entry_ts IS NOT NULL) m
+LEFT JOIN cal cs ON cs.week_start = {_fri('CAST(m.entry_ts AS DATE)')}
+LEFT JOIN cal cp ON cp.week_start = {_fri('m.op_date')}""",
+    "deduction_valid_at_week": """
+SELECT s.document, s.week_start, v.deduction_name, v.start_date, v.end_date, v.fixed_amount
+FROM spine s JOIN validity v ON v.document = s.document AND v.start_date <= s.week_start
+ AND (v.end_date IS NULL OR v.end_date > s.week_start)""",
+    "deduction_by_month": """
+WITH closed AS (SELECT * FROM spine WHERE closed),
+created AS (
+    SELECT c.document, c.month_start, v.deduction_name FROM closed c JOIN validity v ON v.document = c.document
+      AND v.start_date <= c.week_end + 1 AND (v.end_date IS NULL OR v.end_date > c.week_end + 1)
+    UNION
+    SELECT n.document, n.month_start, v.deduction_name FROM closed c
+    JOIN spine n ON n.document = c.document AND n.week_start = c.week_end + 1
+    JOIN validity v ON v.document = c.document
+      AND v.start_date <= c.week_end + 1 AND (v.end_date IS NULL OR v.end_date > c.week_end + 1))
+SELECT k.document, k.month_start, k.deduction_name, CAST(coalesce(sum(ch.amount), 0) AS DECIMAL(16, 2)) AS amount
+FROM created k LEFT JOIN charges ch
+  ON ch.document = k.document AND ch.month_start = k.month_start AND ch.deduction_name = k.deduction_name
+GROUP BY k.document, k.month_start, k.deduction_name""",
+    "running_gross_balance": """
+WITH lines AS (
+    SELECT document, pay_week AS week_start, 0 AS sec, entry_date, movement_type_id, NULL AS dname,
+           movement_name AS kind, CAST(amount AS DECIMAL(14, 2)) AS amount FROM mov
+    UNION ALL
+    SELECT document, week_start, 1, NULL, NULL, deduction_name, deduction_name, CAST(-amount AS DECIMAL(14, 2))
+    FROM charges)
+SELECT document, week_start,
+       CAST(row_number() OVER w AS INTEGER) AS line_no, kind, amount,
+       CAST(sum(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(16, 2)) AS balance
+FROM lines
+WINDOW w AS (PARTITION BY document, week_start ORDER BY sec, entry_date, movement_type_id, dname)""",
+    "report_employee_list": "SELECT document, name, job_name, active FROM roster",
+    "report_weekly_payrolls": """
+SELECT w.document, r.name, w.week_start, strftime(w.week_start, '%Y-%m-%d') AS week_start_text,
+       strftime(w.week_end, '%Y-%m-%d') AS week_end_text, w.gross, w.ordinary_hours, w.normal_hours, w.double_hours
+FROM weekly w JOIN roster r USING (document)""",
+    "report_week_movements": """
+SELECT m.document, m.sched_week AS week_start, m.entry_date, a.entry_ts, a.exit_ts, m.movement_name, m.hours, m.amount
+FROM mov m JOIN att a USING (document, entry_date)
+WHERE lower(rtrim(m.movement_name)) NOT IN (SELECT lower(rtrim(movement_name)) FROM dkinds WHERE movement_name IS NOT NULL)""",
+    "report_month_deductions": """
+WITH months AS (SELECT DISTINCT month_start, month_end FROM cal)
+SELECT ch.document, mo.month_start, ch.deduction_name, any_value(ch.is_pct) AS is_pct,
+       CASE WHEN any_value(ch.is_pct) THEN any_value(ch.rate) END AS rate,
+       CAST(sum(ch.amount) AS DECIMAL(16, 2)) AS amount
+FROM charges ch JOIN months mo ON ch.mark_entry_date BETWEEN mo.month_start AND mo.month_end
+GROUP BY ch.document, mo.month_start, ch.deduction_name""",
+    "payroll_export_text": """
+SELECT document, strftime(week_start, '%Y-%m-%d') AS week_text, deduction_name,
+       CASE WHEN is_pct THEN CAST(CAST(rate AS DECIMAL(18, 4)) AS VARCHAR) || '%' END AS rate_text,
+       '¢' || CAST(CAST(amount AS DECIMAL(18, 2)) AS VARCHAR) AS amount_text
+FROM (SELECT document, week_start, deduction_name, any_value(is_pct) AS is_pct, any_value(rate) AS rate, sum(amount) AS amount
+      FROM charges GROUP BY ALL)""",
+    "overtime_by_shift_month": """
+SELECT p.shift_name, c.month_start, count(*) AS marks,
+       count(*) FILTER (WHERE p.normal_hours + p.double_hours > 0) AS marks_with_overtime,
+       CAST(sum(p.normal_hours) AS BIGINT) AS normal_hours, CAST(sum(p.double_hours) AS BIGINT) AS double_hours,
+       CAST(sum(p.normal_amount) AS DECIMAL(18, 2)) AS normal_amount,
+       CAST(sum(p.double_amount) AS DECIMAL(18, 2)) AS double_amount
+FROM priced p JOIN cal c ON c.week_start = p.sched_week GROUP BY p.shift_name, c.month_start""",
+    "holiday_premium_by_day": """
+SELECT CAST(o.hour_start AS DATE) AS day, CAST(o.hour_start AS DATE) IN (SELECT day FROM hols) AS is_holiday,
+       count(*) AS hours, count(DISTINCT o.document) AS employees,
+       CAST(sum(CAST(round(r.hourly_wage, 2) AS DECIMAL(14, 2)) * 2) AS DECIMAL(18, 2)) AS amount
+FROM ot_split o JOIN roster r USING (document) WHERE o.is_double GROUP BY 1, 2""",
+    "headcount_by_week": """
+SELECT * FROM (
+    SELECT c.week_start, r.job_name,
+           count(*) FILTER (WHERE r.hire_op_date <= c.week_end AND (r.terminate_date IS NULL OR r.terminate_date >= c.week_start)) AS active,
+           count(*) FILTER (WHERE r.hire_op_date BETWEEN c.week_start AND c.week_end) AS hires,
+           count(*) FILTER (WHERE r.terminate_date BETWEEN c.week_start AND c.week_end) AS terminations
+    FROM cal c CROSS JOIN roster r GROUP BY c.week_start, r.job_name)
+WHERE active > 0 OR hires > 0 OR terminations > 0""",
+    "schedule_adherence": """
+SELECT document, sched_week, count(*) AS marks, count(*) FILTER (WHERE late > 0) AS late_marks,
+       CAST(sum(late) AS BIGINT) AS total_late_minutes, CAST(max(late) AS BIGINT) AS max_late_minutes
+FROM (SELECT document, sched_week,
+             greatest(0, date_diff('minute', entry_date + CAST(start_time AS TIME), entry_ts)) AS late FROM att)
+GROUP BY document, sched_week""",
+    "unpriced_marks_report": f"""
+WITH m AS (SELECT DISTINCT feed_file, seq, op_date, document, entry_ts, exit_ts FROM clock_mark)
+SELECT m.feed_file, m.seq, m.document, m.op_date,
+       CASE WHEN m.feed_file NOT IN (SELECT feed_file FROM ok_files) THEN 'refused_file'
+            WHEN EXISTS (SELECT 1 FROM rejects r WHERE r.op_date = m.op_date AND r.document = rtrim(m.document)) THEN 'rejected_day'
+            WHEN NOT EXISTS (SELECT 1 FROM roster r WHERE r.document = rtrim(m.document)) THEN 'unknown_employee'
+            WHEN (SELECT hire_op_date FROM roster r WHERE r.document = rtrim(m.document)) >= m.op_date THEN 'not_yet_hired'
+            WHEN NOT EXISTS (SELECT 1 FROM asg s WHERE s.document = rtrim(m.document)
+                             AND s.week_start = {_fri('CAST(m.entry_ts AS DATE)')}) THEN 'no_shift'
+            WHEN {_fri('m.op_date')} NOT IN (SELECT week_start FROM cal) THEN 'no_pay_week'
+            ELSE 'duplicate' END AS reason
+FROM m WHERE NOT EXISTS (SELECT 1 FROM att a WHERE a.feed_file = m.feed_file AND a.seq = m.seq)""",
+    "duplicate_op_report": """
+SELECT 'hire_op' AS table_name, 'exact_repeat' AS "check", (SELECT count(*) FROM hire_op) - (SELECT count(*) FROM (SELECT DISTINCT feed_file, seq, op_date, rtrim(document), name, job_name, bank_account, hire_date, username, password FROM hire_op)) AS count
+UNION ALL SELECT 'terminate_op', 'exact_repeat', (SELECT count(*) FROM terminate_op) - (SELECT count(*) FROM (SELECT DISTINCT feed_file, seq, op_date, rtrim(document) FROM terminate_op))
+UNION ALL SELECT 'deduction_op', 'exact_repeat', (SELECT count(*) FROM deduction_op) - (SELECT count(*) FROM (SELECT DISTINCT feed_file, seq, op_date, rtrim(document), action, deduction_name, fixed_amount FROM deduction_op))
+UNION ALL SELECT 'shift_op', 'exact_repeat', (SELECT count(*) FROM shift_op) - (SELECT count(*) FROM (SELECT DISTINCT feed_file, seq, op_date, rtrim(document), shift_name, week_start FROM shift_op))
+UNION ALL SELECT 'clock_mark', 'exact_repeat', (SELECT count(*) FROM clock_mark) - (SELECT count(*) FROM (SELECT DISTINCT feed_file, seq, op_date, rtrim(document), entry_ts, exit_ts FROM clock_mark))
+UNION ALL SELECT 'hire_op', 'key_conflict', (SELECT count(*) FROM (SELECT rtrim(document) d FROM (SELECT DISTINCT feed_file, seq, op_date, rtrim(document) AS document, name, job_name, bank_account, hire_date, username, password FROM hire_op) GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'terminate_op', 'key_conflict', (SELECT count(*) FROM (SELECT document FROM (SELECT DISTINCT feed_file, seq, op_date, rtrim(document) AS document FROM terminate_op) GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'shift_op', 'key_conflict', (SELECT count(*) FROM (SELECT document, op_date + 1 FROM (SELECT DISTINCT feed_file, seq, op_date, rtrim(document) AS document, shift_name, week_start FROM shift_op) GROUP BY 1, 2 HAVING count(*) > 1))
+UNION ALL SELECT 'clock_mark', 'key_conflict', (SELECT count(*) FROM (SELECT document, CAST(entry_ts AS DATE) FROM (SELECT DISTINCT feed_file, seq, op_date, rtrim(document) AS document, entry_ts, exit_ts FROM clock_mark) GROUP BY 1, 2 HAVING count(*) > 1))
+UNION ALL SELECT 'deduction_op', 'key_conflict', (SELECT count(*) FROM (SELECT document, op_date, lower(rtrim(deduction_name)), action FROM (SELECT DISTINCT feed_file, seq, op_date, rtrim(document) AS document, action, deduction_name, fixed_amount FROM deduction_op) GROUP BY 1, 2, 3, 4 HAVING count(*) > 1))""",
+    "payroll_quality_checks": """
+SELECT 'net_is_gross_minus_deductions' AS rule, (SELECT count(*) FROM weekly WHERE net <> gross - deductions) AS violations
+UNION ALL SELECT 'movements_sum_to_gross', (SELECT count(*) FROM priced p WHERE p.gross <> coalesce((SELECT sum(amount) FROM mov m WHERE m.document = p.document AND m.entry_date = p.entry_date), 0))
+UNION ALL SELECT 'validity_no_overlap', (SELECT count(*) FROM validity a JOIN validity b ON a.document = b.document AND a.deduction_name = b.deduction_name
+    AND (a.start_date, coalesce(a.end_date, DATE '9999-12-31')) < (b.start_date, coalesce(b.end_date, DATE '9999-12-31'))
+    AND b.start_date < coalesce(a.end_date, DATE '9999-12-31') AND a.start_date < coalesce(b.end_date, DATE '9999-12-31')
+    WHERE (a.end_date IS NULL OR a.end_date > a.start_date) AND (b.end_date IS NULL OR b.end_date > b.start_date))
+UNION ALL SELECT 'month_has_thursday', (SELECT count(*) FROM cal WHERE month_thursdays < 1)
+UNION ALL SELECT 'one_deduction_per_movement_kind', (SELECT count(*) FROM (SELECT lower(rtrim(movement_name)) FROM dkinds GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'one_shift_per_week', (SELECT count(*) FROM (SELECT document, week_start FROM asg GROUP BY 1, 2 HAVING count(*) > 1))""",
+})
+
 # Queries whose statement reads only the access log need no payroll chain.
 _STANDALONE = {"suspicious_ip_report", "failed_login_window"}
 
-ORACLE_SQL = {name: (sql if name in _STANDALONE else PAYROLL_CTES + sql) for name, sql in _Q.items()}
+
+
+def _compose(sql: str) -> str:
+    """Append a final statement to the shared CTE chain (its own WITH
+    clause, if any, continues the chain)."""
+    body = sql.lstrip()
+    if body.upper().startswith("WITH "):
+        return PAYROLL_CTES + ",\n" + body[5:]
+    return PAYROLL_CTES + sql
+
+
+ORACLE_SQL = {name: (sql if name in _STANDALONE else _compose(sql)) for name, sql in _Q.items()}
