@@ -61,8 +61,7 @@ def time_to_seconds(hhmmss) -> Column:
 
 def at_time_of_day(d, seconds) -> Column:
     """timestamp_ntz at ``seconds`` after midnight of date ``d``."""
-    return _col(d).cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), _col(seconds).cast("decimal(18,6)"))
+    return F.timestamp_add("SECOND", _col(seconds), _col(d).cast("timestamp_ntz"))
 
 
 def boundary_minutes(start, end) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paygrid.functions.dates import boundary_minutes, friday_on_or_before, time_to_seconds, at_time_of_day
+from paygrid.functions.dates import at_time_of_day, boundary_minutes, friday_on_or_before
 from paygrid.operators.deductions import valid_on
 
 
@@ -86,7 +86,7 @@ def late_mark_report(marks: DataFrame) -> DataFrame:
 
 
 def schedule_adherence(attendance: DataFrame) -> DataFrame:
-    s = at_time_of_day(F.col("entry_date"), time_to_seconds("start_time"))
+    s = at_time_of_day(F.col("entry_date"), F.col("start_s"))
     late = F.greatest(F.lit(0), boundary_minutes(s, F.col("entry_ts")))
     return (attendance.withColumn("late", late)
             .groupBy("document", "sched_week")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paygrid.functions.dates import (at_time_of_day, boundary_minutes, epoch_micros, friday_on_or_before,
-                                     is_sunday, is_thursday, plus_hours, time_to_seconds,
+                                     is_sunday, is_thursday, plus_hours,
                                      whole_hours_between)
 from paygrid.functions.text import name_key
 
@@ -21,7 +21,10 @@ DOUBLE_FACTOR = "2"
 def shift_assignment(shift_ops: DataFrame, roster: DataFrame, shift_types: DataFrame) -> DataFrame:
     """One shift per (document, pay week) from Thursday ops for the next week.
 
-    Lowest (feed_file, seq) wins, chosen by a struct ``min`` aggregation."""
+    Lowest (feed_file, seq) wins: a ``min`` over an ordering struct, which
+    aggregates partially before the shuffle, so even a flood of ops for one
+    employee-week collapses map-side.  The shift's start and end are carried
+    also as seconds after midnight."""
     emp = roster.select("document", "hire_op_date", "terminate_date")
     ops = (shift_ops.where(is_thursday("op_date")
                            & (F.coalesce("week_start", F.date_add("op_date", 1)) == F.date_add("op_date", 1)))
@@ -30,11 +33,13 @@ def shift_assignment(shift_ops: DataFrame, roster: DataFrame, shift_types: DataF
                   & (F.col("terminate_date").isNull() | (F.col("terminate_date") > F.col("op_date"))))
            .withColumn("shift_key", name_key("shift_name"))
            .join(F.broadcast(shift_types.select("shift_key", F.col("shift_name").alias("cat_name"),
-                                                "start_time", "end_time")), "shift_key"))
-    return (ops.groupBy("document", F.date_add("op_date", 1).alias("week_start"))
-            .agg(F.min(F.struct("feed_file", "seq", "cat_name", "start_time", "end_time")).alias("w"))
+                                                "start_time", "end_time", "start_s", "end_s")), "shift_key")
+           .withColumn("week_start", F.date_add("op_date", 1)))
+    return (ops.groupBy("document", "week_start")
+            .agg(F.min(F.struct("feed_file", "seq", "cat_name", "start_time", "end_time", "start_s", "end_s"))
+                 .alias("w"))
             .select("document", "week_start", F.date_add("week_start", 6).alias("week_end"),
-                    F.col("w.cat_name").alias("shift_name"), "w.start_time", "w.end_time"))
+                    F.col("w.cat_name").alias("shift_name"), "w.start_time", "w.end_time", "w.start_s", "w.end_s"))
 
 
 def attendance(marks: DataFrame, roster: DataFrame, assignment: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -42,11 +47,12 @@ def attendance(marks: DataFrame, roster: DataFrame, assignment: DataFrame, calen
 
     Qualifying: hired on an earlier op date, a shift for the week of the
     entry date, and an op date inside a pay week.  The winner (earliest op
-    date, then latest entry, then lowest (feed_file, seq)) is the first row
-    of its (document, entry date) window; those groups are a few rows."""
+    date, then latest entry, then lowest (feed_file, seq)) is a ``min`` over
+    an ordering struct: partial aggregation collapses any flood of marks for
+    one employee-day before the shuffle."""
     emp = roster.select("document", "hire_op_date", "hourly_wage")
     sched = assignment.select("document", F.col("week_start").alias("sched_week"), "shift_name",
-                              "start_time", "end_time")
+                              "start_time", "end_time", "start_s", "end_s")
     weeks = calendar.select(F.col("week_start").alias("pay_week"))
     q = (marks.withColumn("entry_date", F.to_date("entry_ts"))
          .join(emp, "document")
@@ -55,11 +61,14 @@ def attendance(marks: DataFrame, roster: DataFrame, assignment: DataFrame, calen
          .join(sched, ["document", "sched_week"])
          .withColumn("pay_week", friday_on_or_before("op_date"))
          .join(F.broadcast(weeks), "pay_week", "left_semi"))
-    w = Window.partitionBy("document", "entry_date").orderBy(
-        "op_date", F.col("entry_ts").desc(), "feed_file", "seq")
-    return (q.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select("document", "entry_date", "entry_ts", "exit_ts", "op_date", "sched_week", "pay_week",
-                    "shift_name", "feed_file", "seq", "start_time", "end_time", "hourly_wage"))
+    later_first = -epoch_micros("entry_ts")
+    order = F.struct(F.col("op_date").alias("o1"), later_first.alias("o2"),
+                     F.col("feed_file").alias("o3"), F.col("seq").alias("o4"),
+                     F.struct("entry_ts", "exit_ts", "op_date", "sched_week", "pay_week", "shift_name",
+                              "feed_file", "seq", "start_time", "end_time", "start_s", "end_s",
+                              "hourly_wage").alias("row"))
+    return (q.groupBy("document", "entry_date").agg(F.min(order).alias("m"))
+            .select("document", "entry_date", "m.row.*"))
 
 
 ATTENDANCE_COLUMNS = ["document", "entry_date", "entry_ts", "exit_ts", "op_date", "sched_week",
@@ -71,8 +80,8 @@ ATTENDANCE_COLUMNS = ["document", "entry_date", "entry_ts", "exit_ts", "op_date"
 def _shift_end(att: DataFrame) -> DataFrame:
     """Adds shift end E: entry date + end time, plus a day when the shift
     crosses midnight (end not after start)."""
-    s = time_to_seconds("start_time")
-    e = time_to_seconds("end_time")
+    s = F.col("start_s")
+    e = F.col("end_s")
     base = F.when(e <= s, F.date_add("entry_date", 1)).otherwise(F.col("entry_date"))
     return att.withColumn("shift_end", at_time_of_day(base, e)).withColumn("shift_start_s", s)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paygrid.functions.dates import time_to_seconds
 from paygrid.functions.text import name_key
 
 # Rows each catalog set must have in a load (the catalog contract).
@@ -176,9 +177,12 @@ def jobs(current: DataFrame) -> DataFrame:
 
 
 def shift_types(current: DataFrame) -> DataFrame:
+    """Shift types with start and end also as seconds after midnight
+    (parsed once here, on the catalog, instead of once per clock mark)."""
     return current.where(F.col("set_name") == "shift_type").select(
         name_key("name").alias("shift_key"), F.col("name").alias("shift_name"),
-        "start_time", "end_time", F.col("entry_key").alias("shift_id"))
+        "start_time", "end_time", F.col("entry_key").alias("shift_id"),
+        time_to_seconds("start_time").alias("start_s"), time_to_seconds("end_time").alias("end_s"))
 
 
 def holidays(current: DataFrame) -> DataFrame:
