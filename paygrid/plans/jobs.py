@@ -157,3 +157,70 @@ def incremental_payroll(spark: SparkSession, tables: InputTables, state_dir: str
     cols = ["document", "week_start", "week_end", "ordinary_hours", "normal_hours", "double_hours", "gross",
             "deductions", "net", "closed"]
     return spark.read.parquet(f"{out_dir}/weekly_payroll").select(*cols)
+
+
+# ---- catalog publication -------------------------------------------------------------
+
+def publish_catalog(model: PayrollModel, out_dir: str) -> DataFrame:
+    """Validate every load, record each refused load once with the rules it
+    breaks, and write each current catalog set as its own table
+    (``catalog/set_name=<set>``).  Returns the published catalog read back."""
+    spark = model.spark
+    v = model.catalog_validation
+    refused = (v.where(~F.col("accepted"))
+               .groupBy("load_id").agg(F.array_sort(F.collect_list(F.when(~F.col("passed"), F.col("rule"))))
+                                       .alias("failed_rules")))
+    _write(refused, f"{out_dir}/catalog_load_rejects")
+    _write(model.catalog, f"{out_dir}/catalog", ["set_name"])
+    cols = ["set_name", "entry_key", "name", "hourly_wage", "start_time", "end_time", "day", "sign",
+            "is_mandatory", "is_pct", "rate", "movement_name", "password_hash", "role", "message"]
+    return spark.read.parquet(f"{out_dir}/catalog").select(*cols)
+
+
+# ---- rejected employee-days ------------------------------------------------------------
+
+def write_rejects(model: PayrollModel, out_dir: str) -> DataFrame:
+    """Write the rejected employee-days with code and message; return them."""
+    _write(model.rejects, f"{out_dir}/rejects")
+    return model.spark.read.parquet(f"{out_dir}/rejects")
+
+
+# ---- audit log ------------------------------------------------------------------------------
+
+def write_audit_log(model: PayrollModel, out_dir: str) -> DataFrame:
+    """Write the combined audit log into its table partitioned by event
+    date (each run replaces the dates it covers, so re-runs add nothing);
+    returns the table read back."""
+    m = model
+    replay = acc.login_replay(m.tables["access_log"], m.account_links)
+    login_events = acc.login_audit_events(replay, m.tables["access_log"], m.account_links)
+    events = ded.valid_op_events(m.valid["deduction_op"].distinct(), m.roster, m.deduction_types)
+    ops_events = acc.op_audit_events(events, m.attendance, m.assignment, m.roster)
+    _write(acc.audit_log(login_events, ops_events), f"{out_dir}/audit_log", ["event_date"])
+    return m.spark.read.parquet(f"{out_dir}/audit_log").select("source", "subject", "event_date", "kind", "ip")
+
+
+# ---- direct terminations -------------------------------------------------------------------
+
+def apply_terminations(model: PayrollModel, codes: DataFrame, out_dir: str) -> DataFrame:
+    """Apply direct termination requests: every request with code 0 makes
+    the employee and its linked account inactive (employee and account
+    tables rewritten) and appends one audit event; returns the codes."""
+    m = model
+    applied = codes.where(F.col("code") == 0)
+    first = applied.groupBy("document").agg(F.min("op_date").alias("req_date"))
+    employees = (m.roster.join(first, "document", "left")
+                 .withColumn("active", F.col("active") & F.col("req_date").isNull()).drop("req_date"))
+    _write(employees, f"{out_dir}/employee")
+    from paygrid.functions.text import name_key
+    gone = (employees.where(~F.col("active")).select(name_key("username").alias("account_key"))
+            .distinct().withColumn("gone", F.lit(True)))
+    accounts = (m.account_links.join(gone, "account_key", "left")
+                .withColumn("active", F.col("active") & F.col("gone").isNull())
+                .select("username", "role", "n_employees", "active", "created_by"))
+    _write(accounts, f"{out_dir}/account")
+    events = applied.select(F.col("op_date").alias("event_date"), F.lit("ops").alias("source"),
+                            F.col("document").alias("subject"), F.lit("terminate").alias("kind"),
+                            F.lit(acc.OPS_IP).alias("ip"), "feed_file", "seq")
+    (events.write.mode("append").partitionBy("event_date").parquet(f"{out_dir}/audit_terminations"))
+    return codes.drop("op_date")

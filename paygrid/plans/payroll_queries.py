@@ -27,8 +27,11 @@ def catalog_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current catalog after applying every accepted load in order."""
-    return _m(spark, data_dir).catalog
+    """Validate and apply the catalog loads in order, publish each set as
+    its own table (refused loads logged), and return the current catalog."""
+    from paygrid.plans.jobs import publish_catalog
+    from paygrid.session import scratch_dir
+    return publish_catalog(_m(spark, data_dir), scratch_dir(spark, "catalog"))
 
 
 def dim_upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +57,11 @@ def op_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def op_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employee-days rolled back whole, with code and catalog message."""
-    return _m(spark, data_dir).rejects
+    """Employee-days rolled back whole, with code and catalog message,
+    written to the reject table and read back."""
+    from paygrid.plans.jobs import write_rejects
+    from paygrid.session import scratch_dir
+    return write_rejects(_m(spark, data_dir), scratch_dir(spark, "rejects"))
 
 
 def op_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +106,13 @@ def hire_result_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def terminate_direct_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Result code of each direct termination request."""
+    """Apply each direct termination request (employee and account made
+    inactive, one audit event per applied request) and return its code."""
+    from paygrid.plans.jobs import apply_terminations
+    from paygrid.session import scratch_dir
     m = _m(spark, data_dir)
-    return ros.terminate_direct(m.accepted["terminate_op"].distinct(), m.roster).drop("op_date")
+    codes = ros.terminate_direct(m.accepted["terminate_op"].distinct(), m.roster)
+    return apply_terminations(m, codes, scratch_dir(spark, "terminations"))
 
 
 def shift_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
