@@ -41,3 +41,21 @@ def test_hire_codes_brute_force(spark):
     got = {(r.feed_file, r.seq): r.code for r in ros.hire_result_codes(m.tables["hire_op"], m.jobs).collect()}
     known = {f"job {i}" for i in range(1, 11)}
     assert got == brute_force(f.rows["hire_op"], known)
+
+
+def test_name_filter(spark):
+    from paygrid.operators import reports as rep
+    f = Feed()
+    # Made-up names for the test.
+    for i, name in enumerate(["José Pérez", "JOSE PEREZ", "Ana_Luz", "Ana Luz", "Maria 100%"]):
+        f.hire(D(2026, 4, 2), f"D{i}", name)
+    roster = f.model(spark).roster
+
+    def names(flt):
+        return sorted(r.name for r in rep.employee_list(roster, flt).collect())
+
+    assert len(names(None)) == len(names("  ")) == 5
+    assert names("josé") == ["José Pérez"]
+    assert names("jos_ p") == ["JOSE PEREZ", "José Pérez"]
+    assert names("ana%luz") == ["Ana Luz", "Ana_Luz"]
+    assert names("100%") == ["Maria 100%"]
