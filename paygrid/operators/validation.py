@@ -68,14 +68,8 @@ def accepted_union(ops: dict[str, DataFrame], refused: DataFrame) -> DataFrame:
             .withColumn("document", F.rtrim("document")))
 
 
-def accepted_ops(df: DataFrame, files: DataFrame) -> DataFrame:
-    """Rows of accepted files, repeats once, document without trailing blanks."""
-    accepted = files.where("accepted").select("feed_file")
-    return (distinct_ops(df).join(accepted, "feed_file", "left_semi")
-            .withColumn("document", F.rtrim("document")))
-
-
-def week_start_of_shift_op(df: DataFrame) -> F.Column:
+def week_start_of_shift_op() -> F.Column:
+    """Week a shift op assigns: its week_start attribute, else the next day."""
     return F.coalesce(F.col("week_start"), F.date_add("op_date", 1))
 
 
@@ -86,7 +80,7 @@ def rejected_days(hires: DataFrame, shifts: DataFrame, jobs: DataFrame,
                 .join(jobs.select("job_key"), "job_key", "left_anti")
                 .select("op_date", "document", F.lit(UNKNOWN_JOB).alias("code")))
     bad_shift = (shifts.where(is_thursday("op_date")
-                              & (week_start_of_shift_op(shifts) == F.date_add("op_date", 1)))
+                              & (week_start_of_shift_op() == F.date_add("op_date", 1)))
                  .withColumn("shift_key", name_key("shift_name"))
                  .join(shift_types.select("shift_key"), "shift_key", "left_anti")
                  .select("op_date", "document", F.lit(UNKNOWN_SHIFT).alias("code")))
