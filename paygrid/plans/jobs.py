@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paygrid.functions.dates import friday_on_or_before
 from paygrid.operators import access as acc
@@ -18,16 +19,28 @@ from paygrid.plans.model import PayrollModel
 from paygrid.sources.tables import COLUMNS, OP_TABLES, InputTables
 
 
+_SCHEMAS: dict[str, T.StructType] = {}
+
+
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite only the partitions ``df`` touches (whole table when unpartitioned)."""
+    """Overwrite only the partitions ``df`` touches (whole table when
+    unpartitioned); the table's schema is remembered for reading it back,
+    so an empty table reads back as empty rather than failing."""
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     w.parquet(path)
+    rest = [f for f in df.schema.fields if f.name not in (partition_by or [])]
+    _SCHEMAS[path] = T.StructType(rest + [df.schema[c] for c in partition_by or []])
+
+
+def read_back(spark: SparkSession, path: str) -> DataFrame:
+    schema = _SCHEMAS.get(path)
+    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
 
 
 def _summary(spark: SparkSession, out_dir: str, tables: list[str]) -> DataFrame:
-    parts = [spark.read.parquet(f"{out_dir}/{t}").agg(F.count(F.lit(1)).alias("rows"))
+    parts = [read_back(spark, f"{out_dir}/{t}").agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(t).alias("table_name"), "rows") for t in tables]
     return reduce(DataFrame.unionByName, parts)
 
@@ -115,7 +128,7 @@ def append_op_files(spark: SparkSession, ops: dict[str, DataFrame], files: DataF
     manifest_path = f"{state_dir}/manifest"
     todo = files
     if _exists(spark, manifest_path):
-        todo = files.join(spark.read.parquet(manifest_path).select("feed_file"), "feed_file", "left_anti")
+        todo = files.join(read_back(spark, manifest_path).select("feed_file"), "feed_file", "left_anti")
     chunk = {t: df.join(todo, "feed_file", "left_semi") for t, df in ops.items()}
     refused = val.refused_files(chunk)
     rows = val.accepted_union(chunk, refused).withColumn("batch_id", F.lit(batch_id))
@@ -124,8 +137,8 @@ def append_op_files(spark: SparkSession, ops: dict[str, DataFrame], files: DataF
 
 
 def committed_state_ops(spark: SparkSession, state_dir: str) -> DataFrame:
-    committed = spark.read.parquet(f"{state_dir}/manifest").select("batch_id").distinct()
-    return (spark.read.parquet(f"{state_dir}/ops").join(F.broadcast(committed), "batch_id", "left_semi")
+    committed = read_back(spark, f"{state_dir}/manifest").select("batch_id").distinct()
+    return (read_back(spark, f"{state_dir}/ops").join(F.broadcast(committed), "batch_id", "left_semi")
             .drop("batch_id"))
 
 
@@ -156,7 +169,7 @@ def incremental_payroll(spark: SparkSession, tables: InputTables, state_dir: str
         done += 1
     cols = ["document", "week_start", "week_end", "ordinary_hours", "normal_hours", "double_hours", "gross",
             "deductions", "net", "closed"]
-    return spark.read.parquet(f"{out_dir}/weekly_payroll").select(*cols)
+    return read_back(spark, f"{out_dir}/weekly_payroll").select(*cols)
 
 
 # ---- catalog publication -------------------------------------------------------------
@@ -174,7 +187,7 @@ def publish_catalog(model: PayrollModel, out_dir: str) -> DataFrame:
     _write(model.catalog, f"{out_dir}/catalog", ["set_name"])
     cols = ["set_name", "entry_key", "name", "hourly_wage", "start_time", "end_time", "day", "sign",
             "is_mandatory", "is_pct", "rate", "movement_name", "password_hash", "role", "message"]
-    return spark.read.parquet(f"{out_dir}/catalog").select(*cols)
+    return read_back(spark, f"{out_dir}/catalog").select(*cols)
 
 
 # ---- rejected employee-days ------------------------------------------------------------
@@ -182,7 +195,7 @@ def publish_catalog(model: PayrollModel, out_dir: str) -> DataFrame:
 def write_rejects(model: PayrollModel, out_dir: str) -> DataFrame:
     """Write the rejected employee-days with code and message; return them."""
     _write(model.rejects, f"{out_dir}/rejects")
-    return model.spark.read.parquet(f"{out_dir}/rejects")
+    return read_back(model.spark, f"{out_dir}/rejects")
 
 
 # ---- audit log ------------------------------------------------------------------------------
@@ -197,7 +210,7 @@ def write_audit_log(model: PayrollModel, out_dir: str) -> DataFrame:
     events = ded.valid_op_events(m.valid["deduction_op"].distinct(), m.roster, m.deduction_types)
     ops_events = acc.op_audit_events(events, m.attendance, m.assignment, m.roster)
     _write(acc.audit_log(login_events, ops_events), f"{out_dir}/audit_log", ["event_date"])
-    return m.spark.read.parquet(f"{out_dir}/audit_log").select("source", "subject", "event_date", "kind", "ip")
+    return read_back(m.spark, f"{out_dir}/audit_log").select("source", "subject", "event_date", "kind", "ip")
 
 
 # ---- direct terminations -------------------------------------------------------------------

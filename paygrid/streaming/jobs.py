@@ -51,7 +51,22 @@ def run_available(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _batch_writer(path: str, partition_cols: list[str] | None = None):
+_SINK_SCHEMAS: dict[str, T.StructType] = {}
+
+
+def _read_sink(spark: SparkSession, path: str) -> DataFrame:
+    """Read a batch-partitioned sink with its known schema (an input with no
+    rows leaves no data files to infer a schema from)."""
+    schema = _SINK_SCHEMAS.get(path)
+    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
+
+
+def _batch_writer(path: str, partition_cols: list[str] | None = None, schema: T.StructType | None = None):
+    if schema is not None:
+        rest = [f for f in schema.fields if f.name not in (partition_cols or [])]
+        _SINK_SCHEMAS[path] = T.StructType(rest + [T.StructField("batch_id", T.LongType())]
+                                           + [schema[c] for c in partition_cols or []])
+
     def write(df: DataFrame, batch_id: int) -> None:
         out = df.withColumn("batch_id", F.lit(batch_id))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -73,7 +88,7 @@ def _from_us(c) -> F.Column:
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Read an upsert log: the row of the latest batch per key."""
-    log = spark.read.parquet(path)
+    log = _read_sink(spark, path)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
 
@@ -111,7 +126,7 @@ def weekly_hours(spark: SparkSession, data_dir: str, out_dir: str, lateness: str
            .agg(F.count(F.lit(1)).alias("marks"), F.sum(minutes).cast("long").alias("worked_minutes"))
            .select("document", _from_us(F.unix_micros("w.start")).alias("window_start"), "marks",
                    "worked_minutes"))
-    w = agg.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out_dir}/log"))
+    w = agg.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out_dir}/log", schema=agg.schema))
     run_available(w, f"{out_dir}/checkpoint")
     return latest_per_key(spark, f"{out_dir}/log", ["document", "window_start"])
 
@@ -134,9 +149,9 @@ def mark_dedupe(spark: SparkSession, data_dir: str, out_dir: str, **opts) -> Dat
              .withColumn("doc_key", F.rtrim("document")).withColumn("entry_date", F.to_date("entry_ts")))
     first = keyed.groupBy("doc_key", "entry_date").applyInPandasWithState(
         sf.first_mark_state, MARK_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    w = first.writeStream.outputMode("append").foreachBatch(_batch_writer(f"{out_dir}/log"))
+    w = first.writeStream.outputMode("append").foreachBatch(_batch_writer(f"{out_dir}/log", schema=first.schema))
     run_available(w, f"{out_dir}/checkpoint")
-    return (spark.read.parquet(f"{out_dir}/log")
+    return (_read_sink(spark, f"{out_dir}/log")
             .select(F.col("doc_key").alias("document"), "entry_date", "feed_file", "seq", "op_date",
                     "entry_ts", "exit_ts"))
 
@@ -168,7 +183,9 @@ def login_replay_stream(spark: SparkSession, data_dir: str, links: DataFrame, ou
     unknown = logins.where(~F.col("known")).select(
         "event_id", "ts", F.lit(None).cast("string").alias("account_key"), F.lit(50001).alias("code"),
         F.lit(None).cast("int").alias("failures_in_window"))
-    w = known.unionByName(unknown).writeStream.outputMode("append").foreachBatch(_batch_writer(f"{out_dir}/log"))
+    replayed = known.unionByName(unknown)
+    w = replayed.writeStream.outputMode("append").foreachBatch(
+        _batch_writer(f"{out_dir}/log", schema=replayed.schema))
     run_available(w, f"{out_dir}/checkpoint")
     names = links.select("account_key", F.col("username").alias("account"))
     return (latest_per_key(spark, f"{out_dir}/log", ["event_id"])
@@ -196,9 +213,9 @@ def failed_login_alerts(spark: SparkSession, data_dir: str, out_dir: str, latene
               .applyInPandasWithState(sf.failure_alert_state, ALERT_OUT, ALERT_STATE, "append",
                                       GroupStateTimeout.NoTimeout)
               .select("event_id", "username_key", _from_us("ts_us").alias("ts"), "failures_20m"))
-    w = alerts.writeStream.outputMode("append").foreachBatch(_batch_writer(f"{out_dir}/log"))
+    w = alerts.writeStream.outputMode("append").foreachBatch(_batch_writer(f"{out_dir}/log", schema=alerts.schema))
     run_available(w, f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/log").drop("batch_id")
+    return _read_sink(spark, f"{out_dir}/log").drop("batch_id")
 
 
 # ---- uploaded operations files -------------------------------------------------
