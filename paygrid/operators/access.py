@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from paygrid.functions.dates import epoch_micros, iso_date
 from paygrid.functions.text import name_key
+from paygrid.operators.ranking import next_in_key
 from paygrid.session import ship_by_value
 
 # Login rule: an account locks while it has this many wrong passwords
@@ -255,18 +256,18 @@ def approx_distinct_ips(access_log: DataFrame, lg_config_k: int = 12) -> DataFra
 
 def session_lengths(replay: DataFrame, login_events: DataFrame) -> DataFrame:
     """Pair each successful login with the account's next logout (when no
-    other successful login comes first)."""
+    other successful login comes first).
+
+    The next event of an account is found hour bucket by hour bucket (see
+    ``next_in_key``), so a very busy account is never one window."""
     ok = replay.where(F.col("code") == OK).select("account", "event_id", "ts", F.lit(0).alias("is_out"))
     out = (login_events.where(F.col("event_type_id") == EVENT_LOGOUT)
            .select("account", "event_id", "ts", F.lit(1).alias("is_out")))
-    w = Window.partitionBy("account").orderBy("ts", "event_id")
-    seq = (ok.unionByName(out)
-           .withColumn("next_out", F.lead("is_out").over(w))
-           .withColumn("next_id", F.lead("event_id").over(w))
-           .withColumn("next_ts", F.lead("ts").over(w)))
-    closed = F.col("next_out") == 1
+    hour = F.floor(epoch_micros("ts") / F.lit(3_600_000_000))
+    seq = next_in_key(ok.unionByName(out), "account", ["ts", "event_id"], hour, ["ts", "event_id", "is_out"])
+    closed = F.col("next_is_out") == 1
     return (seq.where(F.col("is_out") == 0)
             .select("account", F.col("event_id").alias("login_event_id"), F.col("ts").alias("login_ts"),
-                    F.when(closed, F.col("next_id")).alias("logout_event_id"),
+                    F.when(closed, F.col("next_event_id")).alias("logout_event_id"),
                     F.when(closed, F.timestamp_diff("MINUTE", F.col("ts"), F.col("next_ts")))
                     .cast("long").alias("minutes")))

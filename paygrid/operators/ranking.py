@@ -28,3 +28,24 @@ def position_in_group(df: DataFrame, group: str, order: str, out: str, partition
     return (local.join(F.broadcast(offsets.select(group, "_slice", "_offset")), [group, "_slice"])
             .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_slice", "_local", "_offset"))
+
+
+def next_in_key(df: DataFrame, key: str, order: list[str], bucket: F.Column, fields: list[str]) -> DataFrame:
+    """For every row, ``fields`` of the next row of the same ``key`` in
+    ``order`` (null for the last), as columns ``next_<field>``.
+
+    ``bucket`` must be non-decreasing along ``order`` within a key (e.g. the
+    hour of a timestamp).  The lead is taken inside (key, bucket) windows; a
+    bucket's last row takes the first row of the key's next non-empty bucket
+    from a per-(key, bucket) summary - one row per active bucket - so no
+    window ever spans a whole key."""
+    b = df.withColumn("_bk", bucket)
+    inner = Window.partitionBy(key, "_bk").orderBy(*order)
+    packed = F.struct(*[F.col(c) for c in order], F.struct(*[F.col(c) for c in fields]).alias("_f"))
+    out = b.withColumn("_next", F.lead(packed).over(inner))
+    firsts = (b.groupBy(key, "_bk").agg(F.min(packed).alias("_first"))
+              .withColumn("_next_first", F.lead("_first").over(Window.partitionBy(key).orderBy("_bk")))
+              .select(key, "_bk", "_next_first"))
+    out = (out.join(firsts, [key, "_bk"])
+           .withColumn("_next", F.coalesce("_next", "_next_first")))
+    return out.select(*df.columns, *[F.col(f"_next._f.{f}").alias(f"next_{f}") for f in fields])

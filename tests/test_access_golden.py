@@ -140,3 +140,31 @@ def test_replay_brute_force_with_gaps(spark):
     got = {r.event_id: (r.code, r.failures_in_window)
            for r in acc.login_replay(_log(spark, rows), _links(spark), partitions=5).collect()}
     assert got == replay_reference(rows, {"root", "clerk", "desk"})
+
+
+def test_session_pairing_brute_force(spark):
+    import random
+    rnd = random.Random(8)
+    rows, t = [], T(2026, 4, 6)
+    for _ in range(400):
+        t += dt.timedelta(minutes=rnd.choice([1, 7, 50, 61, 130, 600]))
+        user = rnd.choice(["root", "clerk"])
+        rows.append((t, user, rnd.choice(["login", "login", "logout"]), rnd.random() < 0.8))
+    log = _log(spark, rows)
+    links = _links(spark)
+    replay = acc.login_replay(log, links)
+    events = acc.login_audit_events(replay, log, links)
+    got = {r.login_event_id: (r.logout_event_id, r.minutes) for r in acc.session_lengths(replay, events).collect()}
+    codes = {r.event_id: r.code for r in replay.collect()}
+    seq = sorted([(ts, i + 1, u.rstrip().lower(), a) for i, (ts, u, a, _) in enumerate(rows)
+                  if (a == "login" and codes.get(i + 1) == 0) or a == "logout"])
+    want = {}
+    for j, (ts, eid, acct, a) in enumerate(seq):
+        if a != "login":
+            continue
+        nxt = next((x for x in seq[j + 1:] if x[2] == acct), None)
+        if nxt is not None and nxt[3] == "logout":
+            want[eid] = (nxt[1], int((nxt[0] - ts).total_seconds() // 60))
+        else:
+            want[eid] = (None, None)
+    assert got == want
