@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paygrid.functions.dates import first_friday_after
 from paygrid.functions.text import name_key
+from paygrid.operators.ranking import next_in_key
 
 NOT_ACTIVE = 50001
 
@@ -59,20 +60,21 @@ def op_intervals(ops: DataFrame, roster: DataFrame, deduction_types: DataFrame)
     whatever the previous state, so an op changes the state exactly when its
     action differs from the previous op's action.  Those state changes
     alternate attach/detach; each effective attach opens [F, next F) where F
-    is the first Friday after the op date."""
-    r = _resolved_ops(ops, roster, deduction_types)
-    w = Window.partitionBy("document", "kind").orderBy(
-        "op_date", F.when(F.col("act") == "attach", 0).otherwise(1), "feed_file", "seq")
-    changes = (r.withColumn("prev", F.lag("act", 1, "detach").over(w))
-               .where(F.col("act") != F.col("prev"))
+    is the first Friday after the op date.  Previous and next ops are found
+    month by month (``next_in_key``), so no window spans all ops of one
+    (employee, kind)."""
+    r = (_resolved_ops(ops, roster, deduction_types)
+         .withColumn("act_rank", F.when(F.col("act") == "attach", 0).otherwise(1)))
+    order = ["op_date", "act_rank", "feed_file", "seq"]
+    month = F.trunc("op_date", "MM")
+    changes = (next_in_key(r, ["document", "kind"], order, month, ["act"], previous=True)
+               .where(F.col("act") != F.coalesce("prev_act", F.lit("detach")))
                .withColumn("eff", first_friday_after("op_date")))
-    w2 = Window.partitionBy("document", "kind").orderBy(
-        "op_date", F.when(F.col("act") == "attach", 0).otherwise(1), "feed_file", "seq")
-    return (changes.withColumn("end_date", F.lead("eff").over(w2))
+    return (next_in_key(changes, ["document", "kind"], order, month, ["eff"])
             .where(F.col("act") == "attach")
             .select("document", F.col("kind").alias("deduction_name"), F.col("eff").alias("start_date"),
-                    "end_date", F.coalesce(F.col("fixed_amount"), _zero_amount()).cast("decimal(12,2)")
-                    .alias("fixed_amount")))
+                    F.col("next_eff").alias("end_date"),
+                    F.coalesce(F.col("fixed_amount"), _zero_amount()).cast("decimal(12,2)").alias("fixed_amount")))
 
 
 def deduction_validity(grants: DataFrame, intervals: DataFrame) -> DataFrame:

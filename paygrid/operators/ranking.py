@@ -30,22 +30,29 @@ def position_in_group(df: DataFrame, group: str, order: str, out: str, partition
             .drop("_slice", "_local", "_offset"))
 
 
-def next_in_key(df: DataFrame, key: str, order: list[str], bucket: F.Column, fields: list[str]) -> DataFrame:
+def next_in_key(df: DataFrame, key, order: list, bucket: F.Column, fields: list[str],
+                previous: bool = False) -> DataFrame:
     """For every row, ``fields`` of the next row of the same ``key`` in
-    ``order`` (null for the last), as columns ``next_<field>``.
+    ``order`` (null for the last), as columns ``next_<field>``; with
+    ``previous`` the row before instead, as ``prev_<field>``.  ``key`` is a
+    column name or a list of them; ``order`` holds column names whose
+    ascending order is the row order.
 
     ``bucket`` must be non-decreasing along ``order`` within a key (e.g. the
     hour of a timestamp).  The lead is taken inside (key, bucket) windows; a
     bucket's last row takes the first row of the key's next non-empty bucket
     from a per-(key, bucket) summary - one row per active bucket - so no
     window ever spans a whole key."""
+    keys = [key] if isinstance(key, str) else list(key)
     b = df.withColumn("_bk", bucket)
-    inner = Window.partitionBy(key, "_bk").orderBy(*order)
+    inner = Window.partitionBy(*keys, "_bk").orderBy(*order)
     packed = F.struct(*[F.col(c) for c in order], F.struct(*[F.col(c) for c in fields]).alias("_f"))
-    out = b.withColumn("_next", F.lead(packed).over(inner))
-    firsts = (b.groupBy(key, "_bk").agg(F.min(packed).alias("_first"))
-              .withColumn("_next_first", F.lead("_first").over(Window.partitionBy(key).orderBy("_bk")))
-              .select(key, "_bk", "_next_first"))
-    out = (out.join(firsts, [key, "_bk"])
-           .withColumn("_next", F.coalesce("_next", "_next_first")))
-    return out.select(*df.columns, *[F.col(f"_next._f.{f}").alias(f"next_{f}") for f in fields])
+    step = F.lag if previous else F.lead
+    edge = F.max if previous else F.min
+    out = b.withColumn("_nb", step(packed).over(inner))
+    edges = (b.groupBy(*keys, "_bk").agg(edge(packed).alias("_edge"))
+             .withColumn("_other", step("_edge").over(Window.partitionBy(*keys).orderBy("_bk")))
+             .select(*keys, "_bk", "_other"))
+    out = out.join(edges, [*keys, "_bk"]).withColumn("_nb", F.coalesce("_nb", "_other"))
+    prefix = "prev" if previous else "next"
+    return out.select(*df.columns, *[F.col(f"_nb._f.{f}").alias(f"{prefix}_{f}") for f in fields])
