@@ -3,7 +3,7 @@ direct detach requests and the temporal (valid-at) join."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paygrid.functions.dates import first_friday_after
@@ -121,10 +121,11 @@ def detach_direct(requests: DataFrame, roster: DataFrame, attach_ops: DataFrame,
               & (F.col("terminate_date").isNull() | (F.col("terminate_date") > F.col("op_date"))))
     code = (F.when(~active, F.lit(NOT_ACTIVE)).when(F.col("kind").isNull(), F.lit(UNKNOWN_DEDUCTION))
             .otherwise(F.lit(0)))
-    r = r.withColumn("code", code.cast("int"))
-    w = Window.partitionBy("document", "kind", F.col("code") == 0).orderBy("op_date", "feed_file", "seq")
-    r = r.withColumn("nth_ok", F.when(F.col("code") == 0, F.row_number().over(w)))
-    return (r.join(opened, ["document", "kind"], "left")
+    r = r.withColumn("code", code.cast("int")).withColumn("ord", F.struct("op_date", "feed_file", "seq"))
+    first_ok = (r.where(F.col("code") == 0).groupBy("document", "kind")
+                .agg(F.min("ord").alias("first_ord")))
+    return (r.join(first_ok, ["document", "kind"], "left").join(opened, ["document", "kind"], "left")
             .select("feed_file", "seq", "document", "deduction_name", "code",
-                    F.when((F.col("nth_ok") == 1), F.coalesce("n_open", F.lit(0)))
+                    F.when((F.col("code") == 0) & (F.col("ord") == F.col("first_ord")),
+                           F.coalesce("n_open", F.lit(0)))
                     .otherwise(F.lit(0)).cast("int").alias("n_closed")))

@@ -550,6 +550,31 @@ UNION ALL SELECT 'one_deduction_per_movement_kind', (SELECT count(*) FROM (SELEC
 UNION ALL SELECT 'one_shift_per_week', (SELECT count(*) FROM (SELECT document, week_start FROM asg GROUP BY 1, 2 HAVING count(*) > 1))""",
 })
 
+_Q["deduction_detach_direct"] = """
+WITH open_iv AS (
+    SELECT document, kind, count(*) AS n FROM (
+        SELECT document, deduction_name AS kind FROM grants
+        UNION ALL
+        SELECT DISTINCT d.document, k.name FROM v_ded d
+        JOIN dkinds k ON k.k = lower(rtrim(d.deduction_name)) AND NOT k.is_mandatory
+        JOIN roster r ON r.document = d.document AND r.hire_op_date <= d.op_date
+        WHERE lower(trim(d.action)) = 'attach')
+    GROUP BY document, kind),
+req AS (SELECT DISTINCT * FROM v_ded WHERE lower(trim(action)) = 'detach'),
+coded AS (
+    SELECT q.*, k.name AS kind,
+           CASE WHEN r.document IS NULL OR r.hire_op_date > q.op_date
+                     OR (r.terminate_date IS NOT NULL AND r.terminate_date <= q.op_date) THEN 50001
+                WHEN k.name IS NULL THEN 50008 ELSE 0 END AS code
+    FROM req q LEFT JOIN dkinds k ON k.k = lower(rtrim(q.deduction_name))
+    LEFT JOIN roster r ON r.document = q.document),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY document, kind, code = 0 ORDER BY op_date, feed_file, seq) AS rn
+    FROM coded)
+SELECT feed_file, seq, document, deduction_name, CAST(code AS INTEGER) AS code,
+       CAST(CASE WHEN code = 0 AND rn = 1 THEN coalesce(o.n, 0) ELSE 0 END AS INTEGER) AS n_closed
+FROM ranked LEFT JOIN open_iv o USING (document, kind)"""
+
 # Queries whose statement reads only the access log need no payroll chain.
 _STANDALONE = {"suspicious_ip_report", "failed_login_window"}
 
