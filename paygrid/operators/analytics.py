@@ -197,3 +197,20 @@ def unpriced_marks(raw_marks: DataFrame, files: DataFrame, rejects: DataFrame, r
               .when(F.col("has_week").isNull(), "no_pay_week")
               .otherwise("duplicate"))
     return j.select("feed_file", "seq", "document", "op_date", reason.alias("reason"))
+
+
+def overtime_outliers(gross: DataFrame, roster: DataFrame, quantile: float = 0.9,
+                      accuracy: int = 10000) -> DataFrame:
+    """Employee-weeks whose overtime hours (normal + double) exceed the
+    ``quantile`` of overtime among all employees of the same job in that
+    pay week - a supervision list.  The per-(job, week) threshold comes from
+    ``percentile_approx`` (a mergeable sketch; no group is gathered in one
+    place) and is joined back on (job, week)."""
+    g = (gross.join(roster.select("document", "job_name"), "document")
+         .withColumn("overtime_hours", (F.col("normal_hours") + F.col("double_hours")).cast("long")))
+    limits = (g.groupBy("job_name", "week_start")
+              .agg(F.percentile_approx("overtime_hours", quantile, accuracy).cast("long").alias("threshold"),
+                   F.count(F.lit(1)).alias("employees")))
+    return (g.join(limits, ["job_name", "week_start"])
+            .where(F.col("overtime_hours") > F.col("threshold"))
+            .select("document", "job_name", "week_start", "overtime_hours", "threshold", "employees", "gross"))

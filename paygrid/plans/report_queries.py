@@ -143,3 +143,10 @@ def unpriced_marks_report(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _m(spark, data_dir, 'attendance')
     return an.unpriced_marks(m.tables["clock_mark"], m.file_validation, m.rejects, m.roster,
                              m.assignment, m.calendar, m.attendance)
+
+
+def overtime_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee-weeks with overtime above the 90th percentile of their job
+    that week."""
+    m = _m(spark, data_dir, "attendance")
+    return an.overtime_outliers(m.weekly_gross, m.roster)

@@ -58,3 +58,23 @@ def test_position_in_group_matches_rank(spark):
     got = position_in_group(df, "g", "k", "pos", partitions=7)
     want = df.withColumn("pos", F.rank().over(Window.partitionBy("g").orderBy("k")).cast("int"))
     assert diff(got.toPandas(), want.toPandas()) is None
+
+
+def test_overtime_outliers_against_exact_threshold(spark, data_root):
+    import numpy as np
+
+    from paygrid.plans import payroll_queries as pq
+    from paygrid.plans import report_queries as rq
+    path = os.path.join(data_root, "sf0.01")
+    out = rq.overtime_outliers(spark, path).toPandas()
+    g = pq.weekly_gross(spark, path).toPandas().merge(
+        pq.employee_roster(spark, path).toPandas()[["document", "job_name"]], on="document")
+    g["ot"] = g.normal_hours + g.double_hours
+    for (job, week), grp in g.groupby(["job_name", "week_start"]):
+        vals = np.sort(grp.ot.to_numpy())
+        flagged = out[(out.job_name == job) & (out.week_start == week)]
+        if len(flagged):
+            t = flagged.threshold.iloc[0]
+            assert t in vals                      # the threshold is one of the week's values
+            assert set(flagged.document) == set(grp[grp.ot > t].document)
+        assert len(flagged) <= max(1, int(np.ceil(0.1 * len(vals))) + 1)
