@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paygrid.functions.dates import time_to_seconds
 from paygrid.functions.text import name_key
 
-# Rows each catalog set must have in a load (the catalog contract).
+# Rows each catalog set must have in a load (the catalog feed rules).
 EXPECTED_COUNTS = {
     "job": 10,
     "shift_type": 3,
@@ -59,7 +59,7 @@ def load_validation(rows: DataFrame) -> DataFrame:
 
     A single aggregation per load computes every rule: the set counts, the
     bad role codes, and (from the load's movement and deduction name lists,
-    small by the catalog contract) the deductions whose movement kind is
+    small by the catalog feed rules) the deductions whose movement kind is
     missing from the same load."""
     is_set = lambda s: F.col("set_name") == s
     aggs = [F.count_if(is_set(s)).alias(f"n_{s}") for s in EXPECTED_COUNTS]
@@ -169,7 +169,7 @@ def seed_insert_only(current: DataFrame) -> DataFrame:
 
 
 # Typed views of the current catalog used by the payroll operators.  All are
-# bounded by the catalog contract (a handful of rows per set).
+# bounded by the catalog feed rules (a handful of rows per set).
 
 def jobs(current: DataFrame) -> DataFrame:
     return current.where(F.col("set_name") == "job").select(
