@@ -1,4 +1,5 @@
-"""Direct-hire result codes against a sequential brute force."""
+"""Direct-hire result codes against a sequential brute force (documents,
+names and jobs are made up for the tests)."""
 
 import random
 
