@@ -575,6 +575,74 @@ SELECT feed_file, seq, document, deduction_name, CAST(code AS INTEGER) AS code,
        CAST(CASE WHEN code = 0 AND rn = 1 THEN coalesce(o.n, 0) ELSE 0 END AS INTEGER) AS n_closed
 FROM ranked LEFT JOIN open_iv o USING (document, kind)"""
 
+# The lockout replay as a recursive walk over each account's logins in
+# (ts, event_id) order, carrying the wrong-password times of the last 20
+# minutes as a list.
+LOGIN_CTES = """,
+emp_acc AS (
+    SELECT lower(rtrim(r.username)) AS k, r.username, r.hire_op_date, r.terminate_date,
+           row_number() OVER (PARTITION BY lower(rtrim(r.username))
+                              ORDER BY r.hire_op_date, r.hire_feed_file, r.hire_seq) AS rn
+    FROM roster r),
+accts AS (
+    SELECT entry_key AS k, name AS account, CAST(NULL AS DATE) AS known_from, CAST(NULL AS DATE) AS inactive_from
+    FROM catalog WHERE set_name = 'account'
+    UNION ALL
+    SELECT e.k, e.username, e.hire_op_date, (SELECT min(x.terminate_date) FROM emp_acc x WHERE x.k = e.k)
+    FROM emp_acc e WHERE e.rn = 1 AND e.k NOT IN (SELECT entry_key FROM catalog WHERE set_name = 'account')),
+acc_rows AS (
+    SELECT l.event_id, l.ts, l.ip, lower(trim(l.action)) AS act, l.password_ok, a.k, a.account,
+           coalesce(a.k IS NOT NULL AND (a.known_from IS NULL OR l.ts >= CAST(a.known_from AS TIMESTAMP))
+                    AND (a.inactive_from IS NULL OR l.ts < CAST(a.inactive_from AS TIMESTAMP)), false) AS known
+    FROM access_log l LEFT JOIN accts a ON a.k = lower(rtrim(l.username))),
+login_seq AS (
+    SELECT *, row_number() OVER (PARTITION BY k ORDER BY ts, event_id) AS rn
+    FROM acc_rows WHERE act = 'login' AND known),
+walk AS (
+    SELECT k, rn, event_id, ts, account, 0 AS n,
+           CASE WHEN password_ok = false THEN 50002 ELSE 0 END AS code,
+           CASE WHEN password_ok = false THEN [ts] ELSE CAST([] AS TIMESTAMP[]) END AS fails
+    FROM login_seq WHERE rn = 1
+    UNION ALL
+    SELECT s.k, s.rn, s.event_id, s.ts, s.account,
+           len(list_filter(w.fails, lambda x: x >= s.ts - INTERVAL 20 MINUTE)),
+           CASE WHEN len(list_filter(w.fails, lambda x: x >= s.ts - INTERVAL 20 MINUTE)) >= 5 THEN 50003
+                WHEN s.password_ok = false THEN 50002 ELSE 0 END,
+           CASE WHEN len(list_filter(w.fails, lambda x: x >= s.ts - INTERVAL 20 MINUTE)) < 5 AND s.password_ok = false
+                THEN list_append(list_filter(w.fails, lambda x: x >= s.ts - INTERVAL 20 MINUTE), s.ts)
+                ELSE list_filter(w.fails, lambda x: x >= s.ts - INTERVAL 20 MINUTE) END
+    FROM walk w JOIN login_seq s ON s.k = w.k AND s.rn = w.rn + 1),
+replay AS (
+    SELECT event_id, ts, account, CAST(code AS INTEGER) AS code, CAST(n AS INTEGER) AS failures_in_window FROM walk
+    UNION ALL
+    SELECT event_id, ts, NULL, 50001, NULL FROM acc_rows WHERE act = 'login' AND NOT known)
+"""
+
+_LOGIN_Q = {
+    "login_replay": "SELECT * FROM replay",
+    "lockout_summary_by_user_day": """
+SELECT account, CAST(ts AS DATE) AS day, count(*) AS attempts, count(*) FILTER (WHERE code = 0) AS ok,
+       count(*) FILTER (WHERE code = 50002) AS failed, count(*) FILTER (WHERE code = 50003) AS locked,
+       min(ts) FILTER (WHERE code = 50003) AS first_locked_ts
+FROM replay WHERE account IS NOT NULL GROUP BY account, CAST(ts AS DATE)""",
+    "login_audit_events": """
+SELECT r.event_id, CAST(CASE r.code WHEN 0 THEN 1 WHEN 50002 THEN 2 ELSE 3 END AS INTEGER) AS event_type_id,
+       r.account, r.ts, a.ip
+FROM replay r JOIN acc_rows a USING (event_id) WHERE r.code <> 50001
+UNION ALL
+SELECT event_id, 4, account, ts, ip FROM acc_rows WHERE act = 'logout' AND known""",
+    "session_lengths": """
+SELECT account, event_id AS login_event_id, ts AS login_ts,
+       CASE WHEN next_out = 1 THEN next_id END AS logout_event_id,
+       CASE WHEN next_out = 1 THEN (epoch_us(next_ts) - epoch_us(ts)) // 60000000 END AS minutes
+FROM (
+    SELECT *, lead(is_out) OVER w AS next_out, lead(event_id) OVER w AS next_id, lead(ts) OVER w AS next_ts
+    FROM (SELECT account, event_id, ts, 0 AS is_out FROM replay WHERE code = 0
+          UNION ALL SELECT account, event_id, ts, 1 FROM acc_rows WHERE act = 'logout' AND known)
+    WINDOW w AS (PARTITION BY account ORDER BY ts, event_id))
+WHERE is_out = 0""",
+}
+
 # Queries whose statement reads only the access log need no payroll chain.
 _STANDALONE = {"suspicious_ip_report", "failed_login_window"}
 
@@ -590,3 +658,5 @@ def _compose(sql: str) -> str:
 
 
 ORACLE_SQL = {name: (sql if name in _STANDALONE else _compose(sql)) for name, sql in _Q.items()}
+ORACLE_SQL.update({name: "WITH RECURSIVE" + PAYROLL_CTES.lstrip()[len("WITH"):] + LOGIN_CTES + sql
+                   for name, sql in _LOGIN_Q.items()})
