@@ -87,7 +87,7 @@ shifts AS (SELECT {_key('name')} AS k, name, start_time, end_time FROM catalog W
 dkinds AS (SELECT {_key('name')} AS k, name, coalesce(is_mandatory, false) AS is_mandatory,
                   coalesce(is_pct, false) AS is_pct, rate, movement_name FROM catalog WHERE set_name = 'deduction_type'),
 hols AS (SELECT DISTINCT day FROM catalog WHERE set_name = 'holiday' AND day IS NOT NULL),
-errs AS (SELECT CAST(entry_key AS INTEGER) AS code, message FROM catalog WHERE set_name = 'error_code'),
+errs AS (SELECT TRY_CAST(entry_key AS INTEGER) AS code, message FROM catalog WHERE set_name = 'error_code'),
 d_hire AS (SELECT DISTINCT * FROM hire_op),
 d_term AS (SELECT DISTINCT * FROM terminate_op),
 d_ded AS (SELECT DISTINCT * FROM deduction_op),
@@ -386,7 +386,7 @@ FROM access_log a WHERE lower(trim(a.action)) = 'login'""",
 
 _Q.update({
     "dim_upsert_by_id": """
-SELECT set_name, CAST(entry_key AS INTEGER) AS entry_id, name, start_time, end_time, day, sign, is_mandatory, is_pct,
+SELECT set_name, TRY_CAST(entry_key AS INTEGER) AS entry_id, name, start_time, end_time, day, sign, is_mandatory, is_pct,
        rate, movement_name
 FROM catalog WHERE set_name IN ('shift_type', 'holiday', 'event_type', 'movement_type', 'deduction_type')""",
     "dim_upsert_by_name": """
@@ -550,8 +550,8 @@ UNION ALL SELECT 'one_deduction_per_movement_kind', (SELECT count(*) FROM (SELEC
 UNION ALL SELECT 'one_shift_per_week', (SELECT count(*) FROM (SELECT document, week_start FROM asg GROUP BY 1, 2 HAVING count(*) > 1))""",
 })
 
-_Q["deduction_detach_direct"] = """
-WITH open_iv AS (
+DETACH_CTES = """,
+open_iv AS (
     SELECT document, kind, count(*) AS n FROM (
         SELECT document, deduction_name AS kind FROM grants
         UNION ALL
@@ -571,6 +571,9 @@ coded AS (
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY document, kind, code = 0 ORDER BY op_date, feed_file, seq) AS rn
     FROM coded)
+"""
+
+_Q["deduction_detach_direct"] = "WITH " + DETACH_CTES.lstrip(",\n") + """
 SELECT feed_file, seq, document, deduction_name, CAST(code AS INTEGER) AS code,
        CAST(CASE WHEN code = 0 AND rn = 1 THEN coalesce(o.n, 0) ELSE 0 END AS INTEGER) AS n_closed
 FROM ranked LEFT JOIN open_iv o USING (document, kind)"""
@@ -618,6 +621,33 @@ replay AS (
     SELECT event_id, ts, NULL, 50001, NULL FROM acc_rows WHERE act = 'login' AND NOT known)
 """
 
+# Direct-hire codes as one walk over all requests in order, carrying the
+# documents and names of the successful ones.
+HIRE_CTES = """,
+hire_req AS (
+    SELECT *, row_number() OVER (ORDER BY op_date, feed_file, seq) AS rn FROM (
+        SELECT DISTINCT feed_file, seq, op_date, document, rtrim(document) AS dk, lower(rtrim(name)) AS nk,
+               coalesce(lower(rtrim(job_name)) IN (SELECT k FROM jobs), false) AS job_ok
+        FROM hire_op)),
+hire_walk AS (
+    SELECT rn, feed_file, seq, document, CASE WHEN job_ok THEN 0 ELSE 50008 END AS code,
+           CASE WHEN job_ok AND dk IS NOT NULL THEN [dk] ELSE CAST([] AS VARCHAR[]) END AS docs,
+           CASE WHEN job_ok AND nk IS NOT NULL THEN [nk] ELSE CAST([] AS VARCHAR[]) END AS names
+    FROM hire_req WHERE rn = 1
+    UNION ALL
+    SELECT s.rn, s.feed_file, s.seq, s.document, c.code,
+           CASE WHEN c.code = 0 AND s.dk IS NOT NULL THEN list_append(w.docs, s.dk) ELSE w.docs END,
+           CASE WHEN c.code = 0 AND s.nk IS NOT NULL THEN list_append(w.names, s.nk) ELSE w.names END
+    FROM hire_walk w JOIN hire_req s ON s.rn = w.rn + 1,
+    LATERAL (SELECT CASE WHEN s.dk IS NOT NULL AND list_contains(w.docs, s.dk) THEN 50004
+                         WHEN s.nk IS NOT NULL AND list_contains(w.names, s.nk) THEN 50005
+                         WHEN NOT s.job_ok THEN 50008 ELSE 0 END AS code) c)
+"""
+
+_HIRE_Q = {
+    "hire_result_codes": "SELECT feed_file, seq, document, CAST(code AS INTEGER) AS code FROM hire_walk",
+}
+
 _LOGIN_Q = {
     "login_replay": "SELECT * FROM replay",
     "lockout_summary_by_user_day": """
@@ -658,5 +688,13 @@ def _compose(sql: str) -> str:
 
 
 ORACLE_SQL = {name: (sql if name in _STANDALONE else _compose(sql)) for name, sql in _Q.items()}
-ORACLE_SQL.update({name: "WITH RECURSIVE" + PAYROLL_CTES.lstrip()[len("WITH"):] + LOGIN_CTES + sql
-                   for name, sql in _LOGIN_Q.items()})
+_RECURSIVE_CHAIN = "WITH RECURSIVE" + PAYROLL_CTES.lstrip()[len("WITH"):]
+ORACLE_SQL["error_text_lookup"] = _RECURSIVE_CHAIN + LOGIN_CTES + HIRE_CTES + DETACH_CTES + """
+SELECT c.code, coalesce(e.message, 'Error desconocido (código ' || CAST(c.code AS VARCHAR) || ')') AS text,
+       e.message IS NOT NULL AS known
+FROM (SELECT code FROM rejects UNION SELECT code FROM hire_walk UNION SELECT code FROM coded
+      UNION SELECT code FROM replay UNION SELECT code FROM errs) c
+LEFT JOIN errs e USING (code)
+WHERE c.code <> 0"""
+ORACLE_SQL.update({name: _RECURSIVE_CHAIN + LOGIN_CTES + sql for name, sql in _LOGIN_Q.items()})
+ORACLE_SQL.update({name: _RECURSIVE_CHAIN + HIRE_CTES + sql for name, sql in _HIRE_Q.items()})
