@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -40,28 +41,27 @@ def build_session(master: str = "local[*]", app_name: str = "paygrid",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when it is set.  Only when it
-    is unset (local runs and tests) a fresh folder is created under the
-    system temp directory and registered for the session.
+    This is the cluster's ``spark.checkpoint.dir``; a path without a scheme
+    means the cluster's default file system.  Only a local session may leave it
+    unset: it then gets a fresh folder under the system's temp directory.  On a
+    cluster such a folder would be a different one on every machine, so there
+    the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    path = tempfile.mkdtemp(prefix="paygrid-ckpt-")
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    path = "file://" + tempfile.mkdtemp(prefix="paygrid-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:") or "://" not in root:
-        local = root[5:] if root.startswith("file:") else root
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
-    return f"{root}/{name}-{uuid.uuid4().hex}"
+    """Path of a new folder under the shared checkpoint root; whoever writes
+    there first creates it."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def ship_by_value(module_name: str) -> None:
