@@ -1,0 +1,20 @@
+"""Intermediate tables in the folder that driver and executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from paygrid.session import scratch_dir
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and return the written table.
+
+    The table cuts the lineage: a lost executor costs only its running tasks,
+    and what is read later is what was written, also where rows got numbers
+    that depend on the partition.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
