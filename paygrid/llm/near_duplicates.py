@@ -16,7 +16,10 @@ Pairs are confirmed on the full shingle sets.  Equal sets are collapsed first,
 so copies cost nothing further.  A bucket's documents are first compared with
 its smallest one only; what these links connect needs no more comparisons.
 Then the remaining pairs of a bucket that lie in different components are
-compared, large buckets block by block.
+compared, large buckets block by block.  Shingles that only one document has
+bound how similar it can be to any other, which spares most of these
+comparisons: an edited copy that is too far from its original is as far from
+the original's other copies.
 """
 
 from __future__ import annotations
@@ -143,13 +146,13 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             part, bit = batch["part"].to_numpy() - 1, batch["bit"].to_numpy()
             batch = batch[(flags[part, bit // 8] >> (bit % 8).astype(np.uint8)) & 1 == 1]
-            yield pd.DataFrame({"doc": batch["doc_id"].array,
-                                "shingles": [shingle_set(t, width, hashes).tobytes() for t in batch["text"]]})
+            sets = [shingle_set(t, width, hashes).view(np.int64) for t in batch["text"]]
+            yield pd.DataFrame({"doc": batch["doc_id"].array, "shingles": pd.Series(sets, dtype=object)})
 
     bit = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS)) + 1
     return docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), "text", F.bitmap_bucket_number(bit).alias("part"),
-        F.bitmap_bit_position(bit).alias("bit")).mapInPandas(read, "doc long, shingles binary")
+        F.bitmap_bit_position(bit).alias("bit")).mapInPandas(read, "doc long, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
@@ -158,7 +161,6 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = np.zeros(len(batch), bool)
             for i, (x, y) in enumerate(zip(batch["x"], batch["y"])):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
                     both = np.concatenate([x, y])
                     both.sort()
@@ -171,12 +173,23 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInPandas(compare, "a long, b long")
 
 
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of one bucket that lie in different components and whose
-    signatures are within the distance, each from one bucket only.
+def _common_shingles(full: DataFrame) -> DataFrame:
+    """(doc, n, common): the size of each set, and how many of its shingles
+    other documents of ``full`` have too."""
+    each = full.select("doc", F.explode("shingles").alias("shingle"))
+    only = each.groupBy("shingle").agg(F.min("doc").alias("doc"), F.count("*").alias("docs")).where("docs = 1")
+    only = only.groupBy("doc").agg(F.count("*").alias("only"))
+    return full.join(only, "doc", "left").select(
+        "doc", F.size("shingles").alias("n"), (F.size("shingles") - F.coalesce("only", F.lit(0))).alias("common"))
 
-    ``members`` (key, position, block, doc, component, signature) is grouped
-    and sorted by key and block; a group has at most two blocks.
+
+def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one bucket that lie in different components, whose signatures
+    are within the distance and that have enough shingles in common with
+    others; each pair from one bucket only.
+
+    ``members`` (key, position, doc, component, signature, n, common, block,
+    side) is grouped by key and block; a group has at most two sides.
     """
     def pairs_of(group: pd.DataFrame) -> pd.DataFrame | None:
         component, doc = group["component"].to_numpy(), group["doc"].to_numpy()
@@ -184,9 +197,12 @@ def _open_pairs(members: DataFrame) -> DataFrame:
             return None
         signs = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(-1, POSITIONS)
         own, side = int(group["position"].iloc[0]), group["side"].to_numpy()
+        n, common = group["n"].to_numpy(), group["common"].to_numpy()
         found = []
         for i in range(len(doc) - 1):
-            other = np.flatnonzero((component[i + 1:] != component[i]) & (side[i + 1:] != side[i] if side.any() else True)) + i + 1
+            most = np.minimum(common[i + 1:], common[i])
+            fit = (component[i + 1:] != component[i]) & (100 * most >= percent * (n[i + 1:] + n[i] - most))
+            other = np.flatnonzero(fit & (side[i + 1:] != side[i]) if side.any() else fit) + i + 1
             if not len(other):
                 continue
             wrong = signs[other] != signs[i]
@@ -228,7 +244,7 @@ def _blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
         (F.least(F.col("own"), other) * F.col("n") + F.greatest(F.col("own"), other)).alias("block"),
         F.when(other == F.col("own"), 0).when(other > F.col("own"), 1).otherwise(2).alias("side")))
     return members.join(sizes, "key").withColumn("n", n).withColumn("own", own).withColumn(
-        "at", F.explode(paired)).select("key", "position", "doc", "component", "signature", "at.block", "at.side")
+        "at", F.explode(paired)).select(*members.columns, "at.block", "at.side")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -262,8 +278,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
         "key", "position", "size", F.col("node").alias("doc"), F.coalesce("component", "node").alias("component"))
     mixed = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.max("size").alias("size"))
     mixed = mixed.where("x <> y").select("key", "size")
-    members = members.drop("size").join(first.select("doc", "signature"), "doc")
-    more = _confirmed(_open_pairs(_blocks(members, mixed)).distinct(), full, percent)
+    common = stage(_common_shingles(full), "common-shingles").where(100 * F.col("common") >= percent * F.col("n"))
+    members = members.drop("size").join(first.select("doc", "signature").join(common, "doc"), "doc")
+    more = _confirmed(_open_pairs(_blocks(members, mixed), percent).distinct(), full, percent)
     merged = connected_components(links.union(more))
 
     classes = first.join(merged, first["doc"] == merged["node"], "left").select(
