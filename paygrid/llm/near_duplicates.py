@@ -16,10 +16,9 @@ Pairs are confirmed on the full shingle sets.  Equal sets are collapsed first,
 so copies cost nothing further.  A bucket's documents are first compared with
 its smallest one only; what these links connect needs no more comparisons.
 Then the remaining pairs of a bucket that lie in different components are
-compared, large buckets block by block.  Shingles that only one document has
-bound how similar it can be to any other, which spares most of these
-comparisons: an edited copy that is too far from its original is as far from
-the original's other copies.
+compared, large buckets block by block.  Copies of one original often miss the
+limit narrowly, so these pairs must also be within the distance of a second,
+eight times as long signature before their full sets are read.
 """
 
 from __future__ import annotations
@@ -36,13 +35,16 @@ from paygrid.llm.components import connected_components
 from paygrid.llm.staging import stage
 
 POSITIONS, CHUNKS, MOST_APART = 64, 12, 23
+#: The second signature has bytes.  At a similarity of 0.8, more than 134 of
+#: them differ with a probability of about 0.0002.
+FINE_POSITIONS, FINE_APART = 512, 134
 BLOCK = 1024  # documents of a bucket that are compared with each other in one go
 FILTER_BITS = 1 << 26  # size of the filter for documents that share a bucket
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(20)
-_FACTORS = _random.integers(1, 1 << 63, POSITIONS, np.uint64) * np.uint64(2) + np.uint64(1)
-_SUMMANDS = _random.integers(0, 1 << 63, POSITIONS, np.uint64)
+_FACTORS = _random.integers(1, 1 << 63, POSITIONS + FINE_POSITIONS, np.uint64) * np.uint64(2) + np.uint64(1)
+_SUMMANDS = _random.integers(0, 1 << 63, POSITIONS + FINE_POSITIONS, np.uint64)
 #: First position of each chunk, and the end.
 _BOUNDS = np.linspace(0, POSITIONS, CHUNKS + 1).round().astype(int)
 _CHUNK_OF = np.repeat(np.arange(CHUNKS), np.diff(_BOUNDS))
@@ -77,12 +79,23 @@ def shingle_set(text: str | None, width: int, hashes: dict | None = None) -> np.
     return np.unique(mixed)
 
 
+def _smallest(shingles: np.ndarray, functions: slice) -> np.ndarray:
+    """The smallest shingle under each of the hash functions, scrambled."""
+    factors, summands = _FACTORS[functions], _SUMMANDS[functions]
+    least = np.full(len(factors), np.iinfo(np.uint64).max)
+    for at in range(0, len(shingles), 1024):
+        np.minimum(least, (shingles[at:at + 1024, None] * factors + summands).min(0), out=least)
+    return _scramble(least)
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """16 bits of the smallest shingle under each of the 64 hash functions."""
-    least = np.full(POSITIONS, np.iinfo(np.uint64).max)
-    for at in range(0, len(shingles), 4096):
-        np.minimum(least, (shingles[at:at + 4096, None] * _FACTORS + _SUMMANDS).min(0), out=least)
-    return (_scramble(least) >> np.uint64(48)).astype(np.uint16)
+    """16 bits for each of the 64 positions."""
+    return (_smallest(shingles, slice(POSITIONS)) >> np.uint64(48)).astype(np.uint16)
+
+
+def fine_signature(shingles: np.ndarray) -> np.ndarray:
+    """A byte for each of the 512 positions."""
+    return (_smallest(shingles, slice(POSITIONS, None)) >> np.uint64(56)).astype(np.uint8)
 
 
 def bucket_keys(signatures: np.ndarray) -> np.ndarray:
@@ -127,7 +140,7 @@ def _keys(sets: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """Shingle sets of the documents in ``wanted`` (doc).
+    """Shingle sets and fine signatures of the documents in ``wanted`` (doc).
 
     The wanted ids travel as a bit filter of fixed size, so the texts are read
     where they lie; the few others that pass it do no harm.
@@ -146,13 +159,14 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             part, bit = batch["part"].to_numpy() - 1, batch["bit"].to_numpy()
             batch = batch[(flags[part, bit // 8] >> (bit % 8).astype(np.uint8)) & 1 == 1]
-            sets = [shingle_set(t, width, hashes).view(np.int64) for t in batch["text"]]
-            yield pd.DataFrame({"doc": batch["doc_id"].array, "shingles": pd.Series(sets, dtype=object)})
+            sets = [shingle_set(t, width, hashes) for t in batch["text"]]
+            yield pd.DataFrame({"doc": batch["doc_id"].array, "shingles": [x.tobytes() for x in sets],
+                                "fine": [fine_signature(x).tobytes() for x in sets]})
 
     bit = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS)) + 1
     return docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), "text", F.bitmap_bucket_number(bit).alias("part"),
-        F.bitmap_bit_position(bit).alias("bit")).mapInPandas(read, "doc long, shingles array<long>")
+        F.bitmap_bit_position(bit).alias("bit")).mapInPandas(read, "doc long, shingles binary, fine binary")
 
 
 def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
@@ -161,6 +175,7 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = np.zeros(len(batch), bool)
             for i, (x, y) in enumerate(zip(batch["x"], batch["y"])):
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
                     both = np.concatenate([x, y])
                     both.sort()
@@ -173,23 +188,12 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInPandas(compare, "a long, b long")
 
 
-def _common_shingles(full: DataFrame) -> DataFrame:
-    """(doc, n, common): the size of each set, and how many of its shingles
-    other documents of ``full`` have too."""
-    each = full.select("doc", F.explode("shingles").alias("shingle"))
-    only = each.groupBy("shingle").agg(F.min("doc").alias("doc"), F.count("*").alias("docs")).where("docs = 1")
-    only = only.groupBy("doc").agg(F.count("*").alias("only"))
-    return full.join(only, "doc", "left").select(
-        "doc", F.size("shingles").alias("n"), (F.size("shingles") - F.coalesce("only", F.lit(0))).alias("common"))
-
-
-def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket that lie in different components, whose signatures
-    are within the distance and that have enough shingles in common with
-    others; each pair from one bucket only.
+def _open_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of one bucket that lie in different components and whose
+    signatures are within the distances, each from one bucket only.
 
-    ``members`` (key, position, doc, component, signature, n, common, block,
-    side) is grouped by key and block; a group has at most two sides.
+    ``members`` (key, position, doc, component, signature, fine, block, side)
+    is grouped by key and block; a group has at most two sides.
     """
     def pairs_of(group: pd.DataFrame) -> pd.DataFrame | None:
         component, doc = group["component"].to_numpy(), group["doc"].to_numpy()
@@ -197,12 +201,11 @@ def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
             return None
         signs = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(-1, POSITIONS)
         own, side = int(group["position"].iloc[0]), group["side"].to_numpy()
-        n, common = group["n"].to_numpy(), group["common"].to_numpy()
+        fine = np.frombuffer(b"".join(group["fine"]), np.uint8).reshape(-1, FINE_POSITIONS)
         found = []
         for i in range(len(doc) - 1):
-            most = np.minimum(common[i + 1:], common[i])
-            fit = (component[i + 1:] != component[i]) & (100 * most >= percent * (n[i + 1:] + n[i] - most))
-            other = np.flatnonzero(fit & (side[i + 1:] != side[i]) if side.any() else fit) + i + 1
+            apart = component[i + 1:] != component[i]
+            other = np.flatnonzero(apart & (side[i + 1:] != side[i]) if side.any() else apart) + i + 1
             if not len(other):
                 continue
             wrong = signs[other] != signs[i]
@@ -216,6 +219,7 @@ def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
                 inside = (at >= start[:, None]) & (at < _BOUNDS[chunk + 1][:, None])
                 first = np.where(errors[np.arange(len(other)), chunk] == 0, start, (wrong & inside).argmax(1))
                 other = other[first == own]
+                other = other[(fine[other] != fine[i]).sum(1) <= FINE_APART]
                 found.append(np.stack([np.minimum(doc[i], doc[other]), np.maximum(doc[i], doc[other])], 1))
         return pd.DataFrame(np.concatenate(found), columns=["a", "b"]) if found else None
 
@@ -235,16 +239,16 @@ def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
     return members.repartition("key", "block").sortWithinPartitions("key", "block").mapInPandas(search, "a long, b long")
 
 
-def _blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Deal each bucket into blocks of about ``BLOCK`` documents and bring
-    every two blocks together once: block i*n+j holds blocks i and j."""
+def _blocks(members: DataFrame, sizes: DataFrame, signs: DataFrame) -> DataFrame:
+    """Deal each bucket of ``sizes`` into blocks of about ``BLOCK`` documents
+    and bring every two blocks together once: block i*n+j holds blocks i and j."""
     n = F.ceil(F.col("size") / BLOCK).cast("long")
     own = F.pmod(F.xxhash64("doc"), F.col("n"))
     paired = F.transform(F.sequence(F.lit(0).cast("long"), F.col("n") - 1), lambda other: F.struct(
         (F.least(F.col("own"), other) * F.col("n") + F.greatest(F.col("own"), other)).alias("block"),
         F.when(other == F.col("own"), 0).when(other > F.col("own"), 1).otherwise(2).alias("side")))
-    return members.join(sizes, "key").withColumn("n", n).withColumn("own", own).withColumn(
-        "at", F.explode(paired)).select(*members.columns, "at.block", "at.side")
+    return members.join(sizes, "key").join(signs, "doc").withColumn("n", n).withColumn("own", own).withColumn(
+        "at", F.explode(paired)).select(*members.columns, "signature", "fine", "at.block", "at.side")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -278,9 +282,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
         "key", "position", "size", F.col("node").alias("doc"), F.coalesce("component", "node").alias("component"))
     mixed = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.max("size").alias("size"))
     mixed = mixed.where("x <> y").select("key", "size")
-    common = stage(_common_shingles(full), "common-shingles").where(100 * F.col("common") >= percent * F.col("n"))
-    members = members.drop("size").join(first.select("doc", "signature").join(common, "doc"), "doc")
-    more = _confirmed(_open_pairs(_blocks(members, mixed), percent).distinct(), full, percent)
+    signs = first.select("doc", "signature").join(full.select("doc", "fine"), "doc")
+    more = _confirmed(_open_pairs(_blocks(members.drop("size"), mixed, signs)).distinct(), full, percent)
     merged = connected_components(links.union(more))
 
     classes = first.join(merged, first["doc"] == merged["node"], "left").select(
