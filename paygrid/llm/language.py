@@ -75,7 +75,7 @@ class LanguageModel:
 def fit_language_model(rows: DataFrame, per_language: int = 400) -> LanguageModel | None:
     """Fit on about ``per_language`` texts of each language of ``rows``
     (doc_id, text, lang); None if no row has both a label and a letter."""
-    sample, _ = labelled_sample(rows.where("text IS NOT NULL").select("doc_id", "text", "lang"), "lang", per_language)
+    sample, _ = labelled_sample(rows, rows, "lang", per_language)
     sample = sample[[has_letter(t) for t in sample["text"]]]
     return LanguageModel(list(sample["text"]), list(sample["lang"])) if len(sample) else None
 

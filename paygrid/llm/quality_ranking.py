@@ -73,10 +73,11 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(raw - self.cut + np.log(CUT / (1 - CUT)), -30, 30)))
 
 
-def fit_quality_model(rows: DataFrame, per_label: int = 2000) -> QualityModel | None:
-    """Fit on about ``per_label`` good and poor documents of ``rows`` (doc_id,
-    text, quality); None if there are none of one kind."""
-    sample, counts = labelled_sample(rows.select("doc_id", "text", "quality"), "quality", per_label)
+def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 2000) -> QualityModel | None:
+    """Fit on about ``per_label`` good and as many poor documents of ``docs``
+    (doc_id, text) by ``labels`` (doc_id, quality); None if there are none of
+    one kind."""
+    sample, counts = labelled_sample(docs, labels.where("quality IN (0, 1)"), "quality", per_label)
     values = np.array([properties(t) for t in sample["text"]]).reshape(len(sample), -1)
     good, poor = (values[(sample["quality"] == label).to_numpy()] for label in (1, 0))
     if not len(good) or not len(poor):

@@ -51,16 +51,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"), "fits_chars")
 
 
-def _labelled(spark: SparkSession, data_dir: str, label: str, outside_fold: Column) -> DataFrame:
-    """Texts with a label outside the held-out fold."""
-    labels = _table(spark, data_dir, "labels").where(F.col(label).isNotNull() & outside_fold).select("doc_id", label)
-    return _table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document; a fifth of the labels is held out."""
-    model = toxicity.fit_toxicity_model(_labelled(spark, data_dir, "toxic", not_fold(5, 0)))
-    return toxicity.score_toxicity(_table(spark, data_dir, "documents"), model).select(
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = toxicity.fit_toxicity_model(docs, labels.where(not_fold(5, 0)))
+    return toxicity.score_toxicity(docs, model).select(
         "doc_id", (~not_fold(5, 0)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -107,7 +102,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of each document; a quarter of the labels is held out."""
-    model = quality_ranking.fit_quality_model(_labelled(spark, data_dir, "quality", not_fold(4, 2)))
-    return quality_ranking.rank_quality(_table(spark, data_dir, "documents"), model).select(
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = quality_ranking.fit_quality_model(docs, labels.where(not_fold(4, 2)))
+    return quality_ranking.rank_quality(docs, model).select(
         "doc_id", (~not_fold(4, 2)).alias("held_out"), "score",
         (F.col("score") >= quality_ranking.CUT).cast("int").alias("predicted"))

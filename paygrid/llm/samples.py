@@ -12,19 +12,23 @@ def not_fold(folds: int, fold: int, doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds != fold
 
 
-def labelled_sample(rows: DataFrame, label: str, per_label: int, most_labels: int = 200) -> tuple[pd.DataFrame, dict]:
-    """About ``per_label`` rows of each value of ``label``, and the number of
-    rows with each value.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int,
+                    most_labels: int = 200) -> tuple[pd.DataFrame, dict]:
+    """Texts (doc_id, text, label) of about ``per_label`` documents for each
+    value of ``label`` in ``labels`` (doc_id, label), and how often
+    ``labels`` has each value.
 
-    Rows are chosen by a hash of their doc_id, so the same table gives the same
-    sample.  Rows without a label are left out, as are all but the
-    ``most_labels`` most frequent values, which bounds the result.
+    Documents are chosen by a hash of their doc_id, so the same tables give the
+    same sample.  Only the ``most_labels`` most frequent values are used, which
+    bounds the sample: the chosen ids are sent to where the texts lie.  Null
+    labels and texts are left out.
     """
-    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count()
-    counts = {r[label]: r["count"] for r in counts.orderBy(F.desc("count"), label).limit(most_labels).collect()}
+    labels = labels.where(F.col(label).isNotNull()).select("doc_id", label)
+    counts = {r[label]: r["count"] for r in labels.groupBy(label).count().orderBy(F.desc("count"), label).limit(most_labels).collect()}
     if not counts:
-        return rows.limit(0).toPandas(), counts
+        return pd.DataFrame({"doc_id": [], "text": [], label: []}), counts
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_label / n))])
     chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    chosen = rows.where(F.col(label).isNotNull() & (chance < F.try_element_at(share, F.col(label))))
-    return chosen.orderBy("doc_id").toPandas(), counts
+    chosen = labels.where(chance < F.try_element_at(share, F.col(label)))
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return texts.toPandas().sort_values(["doc_id", label], ignore_index=True), counts

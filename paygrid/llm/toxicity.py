@@ -178,11 +178,11 @@ class ToxicityModel:
         return float(w[0]), float(w[1])
 
 
-def fit_toxicity_model(rows: DataFrame, per_label: int = 1500) -> ToxicityModel | None:
-    """Fit on about ``per_label`` toxic and as many clean documents of ``rows``
-    (doc_id, text, toxic); None if there are none of one kind."""
-    sample, _ = labelled_sample(rows.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "text", "toxic"),
-                                "toxic", per_label)
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> ToxicityModel | None:
+    """Fit on about ``per_label`` toxic and as many clean documents of ``docs``
+    (doc_id, text) by ``labels`` (doc_id, toxic); None if there are none of one
+    kind."""
+    sample, _ = labelled_sample(docs, labels.where("toxic IN (0, 1)"), "toxic", per_label)
     if sample["toxic"].nunique() < 2:
         return None
     return ToxicityModel(list(sample["text"]), sample["toxic"].to_numpy())

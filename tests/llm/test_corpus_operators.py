@@ -127,7 +127,7 @@ def test_language_on_held_out_documents(spark, labelled):
 
 
 def test_toxicity_on_held_out_documents(spark, labelled):
-    model = toxicity.fit_toxicity_model(labelled.where(not_fold(5, 0)))
+    model = toxicity.fit_toxicity_model(labelled, labelled.where(not_fold(5, 0)))
     held = labelled.where(~not_fold(5, 0) & F.col("toxic").isNotNull()).select("doc_id", "text", "toxic")
     rows = toxicity.score_toxicity(held, model).join(held, "doc_id").toPandas()
     hit, toxic = rows["score"] >= 0.5, rows["toxic"] == 1
@@ -135,24 +135,23 @@ def test_toxicity_on_held_out_documents(spark, labelled):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "x" * 50_000), (4, "you id-iot"), (5, "what an idi0ot !")], "doc_id long, text string")
     score = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(odd, model).collect()}
     assert score[1] == score[2] == 0 and score[3] < 0.5 < min(score[4], score[5])
-    assert toxicity.fit_toxicity_model(labelled.where("toxic = 0")) is None
+    assert toxicity.fit_toxicity_model(labelled, labelled.where("toxic = 0")) is None
     assert toxicity.score_toxicity(odd, None).agg(F.max("score")).first()[0] == 0
 
 
 def test_quality_on_held_out_documents(spark, labelled):
-    model = quality_ranking.fit_quality_model(labelled.where(not_fold(4, 2)))
+    model = quality_ranking.fit_quality_model(labelled, labelled.where(not_fold(4, 2)))
     held = labelled.where(~not_fold(4, 2) & F.col("quality").isNotNull()).select("doc_id", "text", "quality")
     rows = quality_ranking.rank_quality(held, model).join(held, "doc_id").toPandas()
     assert ((rows["score"] >= quality_ranking.CUT) == (rows["quality"] == 1)).mean() > 0.98
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "x" * 50_000), (3, "x")], "doc_id long, text string")
     assert quality_ranking.rank_quality(odd, model).where("score BETWEEN 0 AND 1").count() == 4
-    assert quality_ranking.fit_quality_model(labelled.where("quality = 1")) is None
+    assert quality_ranking.fit_quality_model(labelled, labelled.where("quality = 1")) is None
 
 
 def test_sample_is_bounded_and_repeatable(labelled):
-    rows = labelled.select("doc_id", "quality")
-    sample, counts = labelled_sample(rows, "quality", 100)
-    again, _ = labelled_sample(rows.repartition(7), "quality", 100)
+    sample, counts = labelled_sample(labelled, labelled, "quality", 100)
+    again, _ = labelled_sample(labelled, labelled.repartition(7), "quality", 100)
     assert counts[1] > 2000 and 120 < len(sample) < 280 and list(sample["doc_id"]) == list(again["doc_id"])
 
 
