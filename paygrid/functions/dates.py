@@ -6,13 +6,10 @@ inside whole-stage codegen and need no join against a date table.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's dayofweek numbering: Sunday = 1 ... Saturday = 7.
-_EPOCH = _dt.datetime(1970, 1, 1)
 
 SUNDAY = 1
 THURSDAY = 5
@@ -84,7 +81,7 @@ def plus_hours(ts, hours) -> Column:
 def epoch_micros(ts) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp_ntz,
     independent of the session time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
+    return F.timestamp_diff("MICROSECOND", F.expr("timestamp_ntz'1970-01-01 00:00:00'"), _col(ts))
 
 
 def iso_date(d) -> Column:

@@ -142,17 +142,20 @@ def quality_checks(weekly: DataFrame, priced: DataFrame, movement_fact: DataFram
     msum = movement_fact.groupBy("document", "entry_date").agg(F.sum("amount").alias("s"))
     r2 = (priced.join(msum, ["document", "entry_date"], "left")
           .where(F.coalesce("s", F.lit(0)) != F.col("gross")).agg(F.count(F.lit(1)).alias("v")))
-    # Overlap of two non-empty intervals of one (document, kind): sorted by
-    # start, an interval overlaps its successor when it ends after the
-    # successor starts (or never ends).  Adjacent pairs suffice to count
-    # overlapping neighbours without emitting all pairs.
+    # Pairs of non-empty intervals of one (document, kind) that overlap, without
+    # listing them: the starts before an interval's end are those of the
+    # intervals up to it, in order of start, and of the later ones it overlaps.
     from pyspark.sql import Window
     ne = validity.where(F.col("end_date").isNull() | (F.col("end_date") > F.col("start_date")))
-    w = Window.partitionBy("document", "deduction_name").orderBy("start_date", "end_date")
-    r3 = (ne.withColumn("next_start", F.lead("start_date").over(w))
-          .where(F.col("next_start").isNotNull()
-                 & (F.col("end_date").isNull() | (F.col("end_date") > F.col("next_start"))))
-          .agg(F.count(F.lit(1)).alias("v")))
+    never = F.lit("9999-12-31").cast("date")
+    ends = ne.select("document", "deduction_name", F.explode(F.array(
+        F.struct(F.col("start_date").alias("day"), F.lit(1).alias("start")),
+        F.struct(F.coalesce("end_date", never).alias("day"), F.lit(0).alias("start")))).alias("e"))
+    w = Window.partitionBy("document", "deduction_name").orderBy("e.day", "e.start").rowsBetween(Window.unboundedPreceding, 0)
+    n = F.sum("e.start")
+    r3 = (ends.withColumn("started", F.sum("e.start").over(w)).groupBy("document", "deduction_name")
+          .agg((F.sum(F.when(F.col("e.start") == 0, F.col("started"))) - n * (n + 1) / 2).alias("pairs"))
+          .agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("v")))
     r4 = calendar.where(F.col("month_thursdays") < 1).agg(F.count(F.lit(1)).alias("v"))
     r5 = (deduction_types.groupBy(F.lower(F.rtrim("movement_name"))).agg(F.count(F.lit(1)).alias("n"))
           .where(F.col("n") > 1).agg(F.count(F.lit(1)).alias("v")))

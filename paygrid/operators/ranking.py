@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paygrid.session import checkpoint_root
+
 
 def position_in_group(df: DataFrame, group: str, order: str, out: str, partitions: int | None = None) -> DataFrame:
     """1-based position of each row within its ``group`` by ascending
@@ -14,11 +16,13 @@ def position_in_group(df: DataFrame, group: str, order: str, out: str, partition
     can hold every employee.  Instead the rows are range-partitioned on
     (group, order) so each task holds one contiguous slice, numbered
     locally; the slice sizes per (group, task) form a small table whose
-    running sum gives each slice its offset."""
+    running sum gives each slice its offset.  Both read the same checkpoint
+    of the slices: computed twice, their bounds could differ."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sliced = (df.repartitionByRange(n, F.col(group), F.col(order))
-              .withColumn("_slice", F.spark_partition_id()))
+              .withColumn("_slice", F.spark_partition_id())).checkpoint()
     local = sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy(group, "_slice").orderBy(order)))
     sizes = sliced.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_n"))

@@ -102,7 +102,7 @@ def terminate_direct(requests: DataFrame, roster: DataFrame) -> DataFrame:
         "op_date")
 
 
-def hire_result_codes(hire_op: DataFrame, jobs: DataFrame, max_rounds: int = 64) -> DataFrame:
+def hire_result_codes(hire_op: DataFrame, jobs: DataFrame) -> DataFrame:
     """Result code of the direct hire action for every hire request.
 
     Requests are taken in (op_date, feed_file, seq) order; a request succeeds
@@ -111,9 +111,9 @@ def hire_result_codes(hire_op: DataFrame, jobs: DataFrame, max_rounds: int = 64)
     two keys, so they are found in rounds: a pending request that is the
     first pending one of both its document and its name group must succeed,
     and every later pending request sharing a key with a new success fails.
-    Each round is a few shuffles on the keys; the number of rounds is the
-    length of the longest chain of competing requests (a handful in
-    practice), never the number of rows.
+    Each round is a few shuffles on the keys and settles at least the first
+    pending request, so the rounds end; their number is the length of the
+    longest chain of competing requests (a handful in practice).
     """
     base = (hire_op.dropDuplicates(["feed_file", "seq"])
             .select("feed_file", "seq", "op_date", "document",
@@ -129,7 +129,7 @@ def hire_result_codes(hire_op: DataFrame, jobs: DataFrame, max_rounds: int = 64)
     checkpoint_root(spark)
     winners = spark.createDataFrame([], cand.schema)
     pending = cand
-    for _ in range(max_rounds):
+    while True:
         pending = pending.checkpoint()
         if pending.isEmpty():
             break

@@ -96,17 +96,16 @@ def without_rejected(df: DataFrame, rejects: DataFrame) -> DataFrame:
 def name_resolution(hire_op: DataFrame, shift_op: DataFrame, deduction_op: DataFrame,
                     jobs: DataFrame, shift_types: DataFrame, deduction_types: DataFrame) -> DataFrame:
     """Catalog resolution of every name written in ops, refused files included."""
-    def resolve(df, source, col, cat, key, name_col):
+    def resolve(df, source, col, cat, entry_key, name_col):
         return (distinct_ops(df).select("feed_file", "seq", F.col(col).alias("raw_name"))
                 .withColumn("_k", name_key("raw_name"))
-                .join(F.broadcast(cat.select(F.col(key).alias("_k"), F.col(name_col).alias("resolved_name"))),
-                      "_k", "left")
-                .select(F.lit(source).alias("source"), "feed_file", "seq", "raw_name", "resolved_name",
-                        F.when(F.col("resolved_name").isNotNull(), F.col("_k")).alias("resolved_key")))
+                .join(F.broadcast(cat.select(name_key(name_col).alias("_k"), F.col(name_col).alias("resolved_name"),
+                                             F.col(entry_key).alias("resolved_key"))), "_k", "left")
+                .select(F.lit(source).alias("source"), "feed_file", "seq", "raw_name", "resolved_name", "resolved_key"))
     return (resolve(hire_op, "hire_op", "job_name", jobs, "job_key", "job_name")
-            .unionByName(resolve(shift_op, "shift_op", "shift_name", shift_types, "shift_key", "shift_name"))
+            .unionByName(resolve(shift_op, "shift_op", "shift_name", shift_types, "shift_id", "shift_name"))
             .unionByName(resolve(deduction_op, "deduction_op", "deduction_name", deduction_types,
-                                 "deduction_key", "deduction_name")))
+                                 "deduction_id", "deduction_name")))
 
 
 def duplicate_report(ops: dict[str, DataFrame]) -> DataFrame:

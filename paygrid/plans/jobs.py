@@ -3,6 +3,7 @@ partitioned mark archive and the incremental, resumable payroll."""
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from paygrid.operators import reports as rep
 from paygrid.operators import validation as val
 from paygrid.plans.ingest import _exists
 from paygrid.plans.model import PayrollModel
+from paygrid.session import scratch_dir
 from paygrid.sources.tables import COLUMNS, OP_TABLES, InputTables
 
 
@@ -123,8 +125,8 @@ def append_op_files(spark: SparkSession, ops: dict[str, DataFrame], files: DataF
                     batch_id: str) -> None:
     """Add the accepted op rows of ``files`` not yet committed to the state
     table.  Rows are written first into the batch's own partition, then the
-    file manifest commits them; a stopped batch is invisible and is
-    overwritten when it is retried."""
+    file manifest commits them; a stopped batch stays invisible, and its files
+    count as new."""
     manifest_path = f"{state_dir}/manifest"
     todo = files
     if _exists(spark, manifest_path):
@@ -142,31 +144,44 @@ def committed_state_ops(spark: SparkSession, state_dir: str) -> DataFrame:
             .drop("batch_id"))
 
 
+def _facts_lag(spark: SparkSession, state_dir: str) -> bool:
+    """Whether op files were committed after the payroll facts were written."""
+    if not _exists(spark, f"{state_dir}/manifest"):
+        return False
+    committed = read_back(spark, f"{state_dir}/manifest").select("batch_id").distinct()
+    if not _exists(spark, f"{state_dir}/in_facts"):
+        return True
+    return not committed.join(read_back(spark, f"{state_dir}/in_facts"), "batch_id", "left_anti").isEmpty()
+
+
+def _refresh_facts(spark: SparkSession, tables: InputTables, state_dir: str, out_dir: str) -> None:
+    """Write the payroll facts of all committed op files, then note which
+    batches they cover."""
+    run_payroll(PayrollModel(tables, accepted_ops=committed_state_ops(spark, state_dir)), out_dir, with_audit=False)
+    _write(read_back(spark, f"{state_dir}/manifest").select("batch_id").distinct(), f"{state_dir}/in_facts")
+
+
 def incremental_payroll(spark: SparkSession, tables: InputTables, state_dir: str, out_dir: str,
                         weeks_per_batch: int = 8, stop_after: int | None = None) -> DataFrame:
-    """Process the daily op files in batches of ``weeks_per_batch`` weeks of
-    op dates, each batch on top of the committed earlier ones, rewriting the
-    payroll facts after each batch.  ``stop_after`` stops after that many
-    batches (a run that is cut short); calling again resumes with the first
-    uncommitted batch and ends with the same tables as one full run."""
+    """Process the op files that no earlier call has committed, whatever their
+    dates, on top of the committed ones.  They are taken in batches of
+    ``weeks_per_batch`` weeks of op dates, and the payroll facts are rewritten
+    after each.  ``stop_after`` stops after that many batches.  A call after a
+    stop, at any point, ends with the same tables as one full run."""
     ops = {t: tables[t] for t in OP_TABLES}
     files = reduce(DataFrame.unionByName, [df.select("feed_file", "op_date") for df in ops.values()])
     files = files.groupBy("feed_file").agg(F.min("op_date").alias("op_date"))
-    first = files.agg(F.min("op_date")).collect()[0][0]
-    batch = F.floor(F.datediff("op_date", F.lit(first)) / (7 * weeks_per_batch)).cast("int")
-    files = files.withColumn("batch", batch)
-    n_batches = files.agg(F.max("batch")).collect()[0][0] + 1
-    done = 0
-    for b in range(n_batches):
-        manifest = f"{state_dir}/manifest"
-        if _exists(spark, manifest) and _exists(spark, f"{manifest}/batch_id=b{b:05d}"):
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        append_op_files(spark, ops, files.where(F.col("batch") == b).select("feed_file"), state_dir, f"b{b:05d}")
-        model = PayrollModel(tables, accepted_ops=committed_state_ops(spark, state_dir))
-        run_payroll(model, out_dir, with_audit=False)
-        done += 1
+    if _exists(spark, f"{state_dir}/manifest"):
+        files = files.join(read_back(spark, f"{state_dir}/manifest").select("feed_file"), "feed_file", "left_anti")
+    days = 7 * weeks_per_batch
+    files = files.withColumn("span", F.floor(F.unix_date("op_date") / days)).select("feed_file", "span")
+    files = PayrollModel(tables, work_dir=scratch_dir(spark, "new-files")).stage("files", files)
+    spans = sorted(r["span"] for r in files.select("span").distinct().collect())
+    for span in spans[:stop_after]:
+        append_op_files(spark, ops, files.where(F.col("span") == span).select("feed_file"), state_dir, uuid.uuid4().hex)
+        _refresh_facts(spark, tables, state_dir, out_dir)
+    if _facts_lag(spark, state_dir):
+        _refresh_facts(spark, tables, state_dir, out_dir)
     cols = ["document", "week_start", "week_end", "ordinary_hours", "normal_hours", "double_hours", "gross",
             "deductions", "net", "closed"]
     return read_back(spark, f"{out_dir}/weekly_payroll").select(*cols)

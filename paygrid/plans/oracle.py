@@ -404,11 +404,11 @@ seeds(set_name, entry_key, name, role, password_hash) AS (VALUES
 SELECT * FROM cur UNION ALL
 SELECT * FROM seeds s WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.set_name = s.set_name AND c.entry_key = s.entry_key)""",
     "op_name_resolution": """
-SELECT src AS source, feed_file, seq, raw_name, c.name AS resolved_name, CASE WHEN c.name IS NOT NULL THEN c.k END AS resolved_key
+SELECT src AS source, feed_file, seq, raw_name, c.name AS resolved_name, c.entry_key AS resolved_key
 FROM (SELECT DISTINCT 'hire_op' AS src, feed_file, seq, job_name AS raw_name, 'job' AS cat FROM hire_op
       UNION ALL SELECT DISTINCT 'shift_op', feed_file, seq, shift_name, 'shift_type' FROM shift_op
       UNION ALL SELECT DISTINCT 'deduction_op', feed_file, seq, deduction_name, 'deduction_type' FROM deduction_op) o
-LEFT JOIN (SELECT set_name, lower(rtrim(name)) AS k, name FROM catalog) c
+LEFT JOIN (SELECT set_name, lower(rtrim(name)) AS k, name, entry_key FROM catalog) c
   ON c.set_name = o.cat AND c.k = lower(rtrim(o.raw_name))""",
     "account_provision": """
 WITH emp AS (

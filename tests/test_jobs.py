@@ -4,6 +4,7 @@ an exact, idempotent round trip; ingest of uploaded files is exactly once."""
 import os
 import tempfile
 
+import pytest
 from compare import diff
 from paygrid.plans import jobs
 from paygrid.plans import payroll_queries as pq
@@ -21,6 +22,29 @@ def test_incremental_resume_matches_full_run(spark, small_dir):
     assert diff(final, full) is None, diff(final, full)
 
 
+def test_new_files_and_a_stop_while_facts_are_written(spark, small_dir, monkeypatch):
+    """Files that arrive later, with old dates too, are paid; a run that stops
+    after its files are committed but before their facts are is caught up."""
+    from pyspark.sql import functions as F
+    names = ["catalog_load", "hire_op", "terminate_op", "deduction_op", "shift_op", "clock_mark"]
+    frames = {n: read_table(spark, small_dir, n) for n in names}
+    early = {n: df if n == "catalog_load" else df.where(F.crc32(F.col("feed_file").cast("binary")) % 3 > 0)
+             for n, df in frames.items()}
+    state, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    jobs.incremental_payroll(spark, InputTables.from_frames(spark, early), state, out, weeks_per_batch=30)
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "run_payroll", stopped)
+        with pytest.raises(RuntimeError):
+            jobs.incremental_payroll(spark, InputTables.from_frames(spark, frames), state, out, weeks_per_batch=60)
+    final = jobs.incremental_payroll(spark, InputTables.from_frames(spark, frames), state, out, weeks_per_batch=60).toPandas()
+    full = pq.weekly_payroll(spark, small_dir).toPandas()
+    assert diff(final, full) is None, diff(final, full)
+
+
 def test_mark_archive_round_trip(spark, small_dir):
     src = read_table(spark, small_dir, "clock_mark")
     path = os.path.join(tempfile.mkdtemp(), "marks")
@@ -78,3 +102,36 @@ def test_overtime_outliers_against_exact_threshold(spark, data_root):
             assert t in vals                      # the threshold is one of the week's values
             assert set(flagged.document) == set(grp[grp.ot > t].document)
         assert len(flagged) <= max(1, int(np.ceil(0.1 * len(vals))) + 1)
+
+
+def test_resolved_keys_are_catalog_ids(spark):
+    import datetime as dt
+
+    from builders import Feed
+    from paygrid.operators.validation import name_resolution
+    feed, day = Feed(), dt.date(2026, 3, 5)
+    feed.hire(day, "1", "Ana", job="JOB 1 ")
+    feed.shift(day, "1", "evening")
+    feed.deduction(day, "1", "attach", "Dues")
+    feed.deduction(day, "1", "attach", "Unheard of")
+    m = feed.model(spark)
+    found = name_resolution(*[m.tables[t] for t in ("hire_op", "shift_op", "deduction_op")], m.jobs, m.shift_types, m.deduction_types)
+    assert {(r["source"], r["resolved_name"], r["resolved_key"]) for r in found.collect()} == {
+        ("hire_op", "Job 1", "job 1"), ("shift_op", "Evening", "2"), ("deduction_op", "Dues", "4"), ("deduction_op", None, None)}
+
+
+def test_overlapping_intervals_are_counted_as_pairs(spark):
+    import datetime as dt
+
+    from builders import Feed
+    from paygrid.operators.analytics import quality_checks
+    feed = Feed()
+    feed.hire(dt.date(2026, 3, 5), "1", "Ana")
+    m = feed.model(spark)
+    # The first overlaps three others; the fourth is empty; the third and the last only touch.
+    spans = [(1, None), (2, 4), (5, 7), (6, 6), (7, 9)]
+    validity = spark.createDataFrame(
+        [("1", "Dues", dt.date(2026, 1, a), b and dt.date(2026, 1, b)) for a, b in spans],
+        "document string, deduction_name string, start_date date, end_date date")
+    checks = quality_checks(m.weekly, m.mark_pricing, m.movement_fact, validity, m.calendar, m.deduction_types, m.assignment)
+    assert {r["rule"]: r["violations"] for r in checks.collect()}["validity_no_overlap"] == 3
