@@ -56,7 +56,13 @@ def _scramble(x: np.ndarray) -> np.ndarray:
 
 
 class _WordHashes(dict):
+    """Hashes of the words met so far, as many as a task has room for."""
+
+    most_words = 250_000
+
     def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.most_words:
+            self.clear()
         h = self[word] = xxhash.xxh3_64_intdigest(word)
         return h
 
@@ -117,8 +123,6 @@ def _described(docs: DataFrame, width: int) -> DataFrame:
                 s = shingle_set(text, width, hashes)
                 sums = np.array([s.sum(), _scramble(s).sum()], np.uint64).view(np.int64)
                 rows.append((len(s), *sums, signature(s).tobytes() if len(s) else None))
-            if len(hashes) > 1_000_000:
-                hashes.clear()
             out = pd.DataFrame(rows, columns=["n_shingles", "sum1", "sum2", "signature"])
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out

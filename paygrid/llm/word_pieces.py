@@ -36,7 +36,7 @@ class WordPieces(dict):
     lower-cased, as in vocabularies with word ends.
     """
 
-    def __init__(self, tokenizer_json: str, spaced: bool, most_words: int = 400_000):
+    def __init__(self, tokenizer_json: str, spaced: bool, most_words: int = 300_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
