@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paygrid.llm.batches import in_parts
 from paygrid.llm.samples import labelled_sample
 
 UNKNOWN = "und"
@@ -94,7 +95,7 @@ def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = fitted.value
-        for batch in batches:
+        for batch in in_parts(batches):
             known = np.array([model is not None and has_letter(t) for t in batch["text"]], bool)
             lang, score = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
             where = np.flatnonzero(known)

@@ -31,6 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paygrid.llm.batches import in_parts
 from paygrid.llm.components import connected_components
 from paygrid.llm.staging import stage
 
@@ -160,7 +161,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         flags, hashes = passed.value, _WordHashes()
-        for batch in batches:
+        for batch in in_parts(batches):
             part, bit = batch["part"].to_numpy() - 1, batch["bit"].to_numpy()
             batch = batch[(flags[part, bit // 8] >> (bit % 8).astype(np.uint8)) & 1 == 1]
             sets = [shingle_set(t, width, hashes) for t in batch["text"]]

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paygrid.llm.batches import in_parts
 from paygrid.llm.staging import stage
 from paygrid.llm.word_pieces import WordPieces
 
@@ -46,7 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordPieces(vocabulary.value, spaced=False)
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
                 ids = b"".join(words.of(text or "")) + end
