@@ -77,6 +77,14 @@ def weekly_gross(priced: DataFrame) -> DataFrame:
                  F.sum("gross").cast("decimal(16,2)").alias("gross")))
 
 
+def charged_amount() -> F.Column:
+    """What a deduction takes from a week with columns gross, is_pct, rate,
+    fixed_amount and month_thursdays."""
+    pct = F.round(F.coalesce("gross", F.lit(0).cast("decimal(16,2)")) * F.col("rate"), 2)
+    fixed = F.round(F.col("fixed_amount") / F.nullif(F.col("month_thursdays"), F.lit(0)), 2)
+    return F.when(F.coalesce("is_pct", F.lit(False)), pct).otherwise(fixed).cast("decimal(14,2)")
+
+
 def deduction_charges(spine: DataFrame, validity: DataFrame, last_marks: DataFrame,
                       gross: DataFrame, deduction_types: DataFrame, calendar: DataFrame) -> DataFrame:
     """Deductions charged at each closed week, attached to its last mark.
@@ -94,11 +102,8 @@ def deduction_charges(spine: DataFrame, validity: DataFrame, last_marks: DataFra
          .join(kinds, "deduction_name", "left")
          .join(g, ["document", "week_start"], "left")
          .join(cal, "week_start"))
-    pct = F.round(F.coalesce("gross", F.lit(0).cast("decimal(16,2)")) * F.col("rate"), 2)
-    fixed = F.round(F.col("fixed_amount") / F.nullif(F.col("month_thursdays"), F.lit(0)), 2)
-    is_pct = F.coalesce("is_pct", F.lit(False))
-    return c.select("document", "week_start", "deduction_name", is_pct.alias("is_pct"), "rate",
-                    F.when(is_pct, pct).otherwise(fixed).cast("decimal(14,2)").alias("amount"),
+    return c.select("document", "week_start", "deduction_name", F.coalesce("is_pct", F.lit(False)).alias("is_pct"),
+                    "rate", charged_amount().alias("amount"),
                     "mark_entry_date", "month_start")
 
 
