@@ -73,18 +73,25 @@ def week_start_of_shift_op() -> F.Column:
     return F.coalesce(F.col("week_start"), F.date_add("op_date", 1))
 
 
-def rejected_days(hires: DataFrame, shifts: DataFrame, jobs: DataFrame,
-                  shift_types: DataFrame, errors: DataFrame) -> DataFrame:
-    """Employee-days rolled back whole, with the first failing code."""
+def failing_days(hires: DataFrame, shifts: DataFrame, jobs: DataFrame, shift_types: DataFrame,
+                 keys: list[str]) -> DataFrame:
+    """Employee-days that fail, with the first failing code; ``keys`` may tell
+    files apart."""
     bad_hire = (hires.withColumn("job_key", name_key("job_name"))
                 .join(jobs.select("job_key"), "job_key", "left_anti")
-                .select("op_date", "document", F.lit(UNKNOWN_JOB).alias("code")))
+                .select(*keys, F.lit(UNKNOWN_JOB).alias("code")))
     bad_shift = (shifts.where(is_thursday("op_date")
                               & (week_start_of_shift_op() == F.date_add("op_date", 1)))
                  .withColumn("shift_key", name_key("shift_name"))
                  .join(shift_types.select("shift_key"), "shift_key", "left_anti")
-                 .select("op_date", "document", F.lit(UNKNOWN_SHIFT).alias("code")))
-    pairs = bad_hire.unionByName(bad_shift).groupBy("op_date", "document").agg(F.min("code").alias("code"))
+                 .select(*keys, F.lit(UNKNOWN_SHIFT).alias("code")))
+    return bad_hire.unionByName(bad_shift).groupBy(*keys).agg(F.min("code").alias("code"))
+
+
+def rejected_days(hires: DataFrame, shifts: DataFrame, jobs: DataFrame,
+                  shift_types: DataFrame, errors: DataFrame) -> DataFrame:
+    """Employee-days rolled back whole, with code and message."""
+    pairs = failing_days(hires, shifts, jobs, shift_types, ["op_date", "document"])
     return (pairs.join(F.broadcast(errors), "code", "left")
             .select("op_date", "document", F.col("code").cast("int").alias("code"), "message"))
 

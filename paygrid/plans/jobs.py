@@ -15,6 +15,8 @@ from paygrid.operators import access as acc
 from paygrid.operators import deductions as ded
 from paygrid.operators import reports as rep
 from paygrid.operators import validation as val
+from paygrid.operators.payroll import running_balance
+from paygrid.operators.settlement import slip_tables
 from paygrid.plans.ingest import _exists
 from paygrid.plans.model import PayrollModel
 from paygrid.session import scratch_dir
@@ -213,6 +215,18 @@ def write_rejects(model: PayrollModel, out_dir: str) -> DataFrame:
     return read_back(model.spark, f"{out_dir}/rejects")
 
 
+# ---- pay slips ---------------------------------------------------------------------------
+
+def write_payslips(model: PayrollModel, out_dir: str) -> list[DataFrame]:
+    """Write slips, their marks and their ledger lines as three tables by pay
+    week; a re-run replaces the weeks it covers.  Returns them read back."""
+    m = model
+    tables = slip_tables(m.weekly, m.roster, m.priced, running_balance(m.movement_fact, m.charges))
+    for name, df in tables.items():
+        _write(df, f"{out_dir}/{name}", ["week_start"])
+    return [read_back(m.spark, f"{out_dir}/{name}") for name in tables]
+
+
 # ---- audit log ------------------------------------------------------------------------------
 
 def write_audit_log(model: PayrollModel, out_dir: str) -> DataFrame:

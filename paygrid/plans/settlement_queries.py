@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygrid.operators import settlement as st
-from paygrid.operators.payroll import running_balance
+from paygrid.plans.jobs import write_payslips
 from paygrid.plans.model import PayrollModel
+from paygrid.session import scratch_dir
 
 
 def _m(spark: SparkSession, data_dir: str) -> PayrollModel:
@@ -46,5 +47,4 @@ def payslip_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay slips of all closed weeks, written as three linked tables and
     returned whole."""
     m = _m(spark, data_dir)
-    tables = st.slip_tables(m.weekly, m.roster, m.priced, running_balance(m.movement_fact, m.charges))
-    return st.whole_slips(*[m.stage(name, df) for name, df in tables.items()])
+    return st.whole_slips(*write_payslips(m, scratch_dir(spark, "payslips")))
