@@ -199,12 +199,13 @@ ALERT_OUT = T.StructType([
     T.StructField("username_key", T.StringType()), T.StructField("event_id", T.LongType()),
     T.StructField("ts_us", T.LongType()), T.StructField("failures_20m", T.LongType()),
 ])
-ALERT_STATE = "ids array<long>, ts array<long>, failed array<boolean>, alerted array<boolean>"
+ALERT_STATE = "ids array<long>, ts array<long>, failed array<boolean>, told array<long>"
 
 
 def failed_login_alerts(spark: SparkSession, data_dir: str, out_dir: str, lateness: str = "2 days",
                         **opts) -> DataFrame:
-    """One alert per login attempt reaching five wrong passwords in 20 minutes."""
+    """One alert per login attempt reaching five wrong passwords in 20 minutes,
+    with the count after all late rows."""
     src = table_stream(spark, data_dir, "access_log", _schema(spark, data_dir, "access_log"), **opts)
     logins = (src.where(F.lower(F.trim("action")) == "login")
               .select("event_id", "ts", name_key("username").alias("username_key"), "password_ok")
@@ -215,7 +216,7 @@ def failed_login_alerts(spark: SparkSession, data_dir: str, out_dir: str, latene
               .select("event_id", "username_key", _from_us("ts_us").alias("ts"), "failures_20m"))
     w = alerts.writeStream.outputMode("append").foreachBatch(_batch_writer(f"{out_dir}/log", schema=alerts.schema))
     run_available(w, f"{out_dir}/checkpoint")
-    return _read_sink(spark, f"{out_dir}/log").drop("batch_id")
+    return latest_per_key(spark, f"{out_dir}/log", ["event_id"]).select("event_id", "username_key", "ts", "failures_20m")
 
 
 # ---- uploaded operations files -------------------------------------------------

@@ -95,24 +95,24 @@ def first_mark_state(key, batches, state):
 
 
 def failure_alert_state(key, batches, state):
-    """Alert once per login attempt whose trailing-window wrong-password
-    count reaches the threshold.  Counts only grow as late rows arrive, so
-    an alert is final when raised; rows leave the state once they are older
-    than the watermark minus the window."""
+    """Alert for each login attempt whose trailing-window wrong-password count
+    reaches the threshold, and again whenever late rows raise that count: the
+    latest alert of an attempt has its full count.  Rows leave the state once
+    they are older than the watermark minus the window."""
     import numpy as np
     import pandas as pd
 
     if state.exists:
-        ids, ts, failed, alerted = (list(x) for x in state.get)
-        buf = pd.DataFrame({"event_id": ids, "us": ts, "failed": failed, "alerted": alerted})
+        ids, ts, failed, told = (list(x) for x in state.get)
+        buf = pd.DataFrame({"event_id": ids, "us": ts, "failed": failed, "told": told})
     else:
-        buf = pd.DataFrame({"event_id": [], "us": [], "failed": [], "alerted": []})
+        buf = pd.DataFrame({"event_id": [], "us": [], "failed": [], "told": []})
     frames = [buf]
     for pdf in batches:
         frames.append(pd.DataFrame({
             "event_id": pdf["event_id"].to_numpy(), "us": _micros(pdf["ts"]),
             "failed": pdf["password_ok"].astype("boolean").fillna(True).eq(False).to_numpy(),
-            "alerted": False}))
+            "told": 0}))
     b = pd.concat(frames, ignore_index=True).drop_duplicates("event_id").sort_values(["us", "event_id"])
     us = b["us"].to_numpy(dtype=np.int64)
     fail_us = np.sort(us[b["failed"].to_numpy(dtype=bool)])
@@ -120,15 +120,15 @@ def failure_alert_state(key, batches, state):
     hi = np.searchsorted(fail_us, us, side="right")
     lo = np.searchsorted(fail_us, us - WINDOW_MICROS, side="left")
     cnt = hi - lo
-    alerted = b["alerted"].to_numpy(dtype=bool)
-    new = (cnt >= LOCKOUT_FAILURES) & ~alerted
+    told = b["told"].to_numpy(dtype=np.int64)
+    new = (cnt >= LOCKOUT_FAILURES) & (cnt > told)
     out = pd.DataFrame({"username_key": [key[0]] * int(new.sum()),
                         "event_id": b["event_id"].to_numpy(dtype=np.int64)[new],
                         "ts_us": us[new], "failures_20m": cnt[new].astype(np.int64)})
-    alerted = alerted | new
+    told = np.where(new, cnt, told)
     wm = state.getCurrentWatermarkMs() * 1000
     keep = us >= wm - WINDOW_MICROS
     state.update((b["event_id"].to_numpy(dtype=np.int64)[keep].tolist(), us[keep].tolist(),
-                  b["failed"].to_numpy(dtype=bool)[keep].tolist(), alerted[keep].tolist()))
+                  b["failed"].to_numpy(dtype=bool)[keep].tolist(), told[keep].tolist()))
     if len(out):
         yield out

@@ -1,0 +1,29 @@
+"""Login alerts when rows arrive late (attempts made up for the test)."""
+
+import datetime as dt
+
+import pandas as pd
+
+from paygrid.streaming.state_functions import failure_alert_state
+
+
+class State:
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+
+def test_late_failures_raise_the_count_of_an_alert():
+    def attempts(rows):
+        return pd.DataFrame({"event_id": [i for i, _ in rows], "password_ok": False,
+                             "ts": [dt.datetime(2026, 3, 2, 8, minute) for _, minute in rows]})
+
+    state, alerts = State(), []
+    for rows in ([(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)], [(6, 0)], [(7, 59)]):
+        out = list(failure_alert_state(("root",), iter([attempts(rows)]), state))
+        alerts.append([(r.event_id, r.failures_20m) for d in out for r in d.itertuples()])
+    assert alerts == [[(5, 5)], [(4, 5), (5, 6)], []]
