@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paygrid.functions.dates import epoch_micros, iso_date
 from paygrid.functions.text import name_key
@@ -31,14 +30,7 @@ OPS_IP = "127.0.0.1"
 
 ship_by_value(__name__)
 
-REPLAY_SCHEMA = T.StructType([
-    T.StructField("event_id", T.LongType()),
-    T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("account_key", T.StringType()),
-    T.StructField("segment", T.LongType()),
-    T.StructField("code", T.IntegerType()),
-    T.StructField("failures_in_window", T.IntegerType()),
-])
+REPLAY_COLUMNS = ["event_id", "ts", "account", "code", "failures_in_window"]
 
 
 def _is(action: str) -> F.Column:
@@ -60,52 +52,38 @@ def with_account(log: DataFrame, links: DataFrame) -> DataFrame:
             .withColumn("account_key", F.when(F.col("known"), F.col("account_key"))))
 
 
-def lockout_state_machine(rows, threshold: int = LOCKOUT_FAILURES, window_minutes: int = LOCKOUT_WINDOW_MINUTES):
-    """Per-partition replay over rows sorted by (account_key, ts, event_id).
+def failures_that_count(rows, threshold: int = LOCKOUT_FAILURES, window_minutes: int = LOCKOUT_WINDOW_MINUTES):
+    """The wrong passwords that were given while the account was not locked.
 
-    Arrow batches stream through; the only state is the current account's
-    recent wrong-password times (at most ``threshold`` of them), so memory
+    ``rows`` are batches of wrong passwords sorted by (account_key, segment,
+    us, event_id).  They stream through; the only state is the times of the
+    current account's last failures (at most ``threshold`` of them), so memory
     stays bounded however many rows an account has."""
     import collections
 
     import numpy as np
-    import pandas as pd
 
     window = int(window_minutes) * 60 * 1_000_000
     current = None
     fails: collections.deque = collections.deque()
     for pdf in rows:
-        n = len(pdf)
-        keys = list(zip(pdf["account_key"].to_numpy(), pdf["segment"].to_numpy()))
-        ts = pd.to_datetime(pdf["ts"]).to_numpy().astype("datetime64[us]").astype(np.int64)
-        failed = pdf["password_ok"].astype("boolean").fillna(True).eq(False).to_numpy()
-        codes = np.empty(n, dtype=np.int32)
-        counts = np.empty(n, dtype=np.int32)
-        for i in range(n):
-            if keys[i] != current:
-                current = keys[i]
+        keep = np.zeros(len(pdf), dtype=bool)
+        for i, (account, segment, t) in enumerate(zip(pdf["account_key"], pdf["segment"], pdf["us"])):
+            if (account, segment) != current:
+                current = account, segment
                 fails.clear()
-            t = ts[i]
-            lo = t - window
-            while fails and fails[0] < lo:
+            while fails and fails[0] < t - window:
                 fails.popleft()
-            c = len(fails)
-            counts[i] = c
-            if c >= threshold:
-                codes[i] = LOCKED
-            elif failed[i]:
-                codes[i] = WRONG_PASSWORD
+            if len(fails) < threshold:
+                keep[i] = True
                 fails.append(t)
-            else:
-                codes[i] = OK
-        yield pd.DataFrame({"event_id": pdf["event_id"], "ts": pdf["ts"], "account_key": pdf["account_key"],
-                            "segment": pdf["segment"], "code": codes, "failures_in_window": counts})
+        yield pdf.loc[keep, ["account_key", "us", "event_id"]]
 
 
 def quiet_gap_segments(rows: DataFrame, key: str, window_minutes: int = LOCKOUT_WINDOW_MINUTES) -> DataFrame:
-    """Adds ``segment``: rows of one ``key`` whose predecessor (in (ts,
-    event_id) order) is more than the window earlier start a new segment,
-    and the replay state is empty there, so segments replay independently.
+    """Adds ``segment``: rows of one ``key`` whose predecessor in time (``us``,
+    microseconds) is more than the window earlier start a new segment, and
+    the replay state is empty there, so segments replay independently.
 
     Found without ordering a key's rows: time is cut into buckets as long as
     the window, so a row's possible predecessors lie in its own or the
@@ -114,44 +92,61 @@ def quiet_gap_segments(rows: DataFrame, key: str, window_minutes: int = LOCKOUT_
     a running max over the per-key bucket table (one row per active bucket,
     bounded by time, not by rows) labels every bucket with its segment."""
     width = window_minutes * 60 * 1_000_000
-    r = rows.withColumn("_us", epoch_micros("ts")).withColumn("_b", F.floor(F.col("_us") / width))
-    buckets = (r.groupBy(key, "_b")
-               .agg(F.min(F.struct("_us", "event_id")).alias("_first"), F.max("_us").alias("_last")))
+    r = rows.withColumn("_b", F.floor(F.col("us") / width))
+    buckets = r.groupBy(key, "_b").agg(F.min("us").alias("_first"), F.max("us").alias("_last"))
     prev = buckets.select(key, (F.col("_b") + 1).alias("_b"), F.col("_last").alias("_prev_last"))
     starts = (buckets.join(prev, [key, "_b"], "left")
               .withColumn("_starts", F.col("_prev_last").isNull()
-                          | (F.col("_prev_last") < F.col("_first._us") - width)))
+                          | (F.col("_prev_last") < F.col("_first") - width)))
     w = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     labels = starts.select(key, "_b", F.max(F.when(F.col("_starts"), F.col("_b"))).over(w).alias("segment"))
-    return r.join(labels, [key, "_b"]).drop("_us", "_b")
+    return r.join(labels, [key, "_b"]).drop("_b")
 
 
 def login_replay(access_log: DataFrame, links: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Outcome code of every login attempt in event-time order.
-
-    Attempts naming no active account get 50001 by a plain projection.  The
-    rest are cut into independent segments at quiet gaps (see
-    ``quiet_gap_segments``), hash-partitioned by (account, segment), sorted
-    by (ts, event_id) inside each partition and replayed by a streaming
-    pandas function.  Within a segment the lockout is inherently sequential
-    (a locked attempt does not count, so the rule is not a window
-    aggregate), which is why it is the one pandas step of the access jobs;
-    an account attacked without any pause is still one ordered pass."""
-    spark = access_log.sparkSession
-    logins = with_account(access_log.where(_is("login")).select("event_id", "ts", "username", "password_ok"),
-                          links)
-    unknown = logins.where(~F.col("known")).select(
-        "event_id", "ts", F.lit(None).cast("string").alias("account"),
-        F.lit(UNKNOWN_ACCOUNT).alias("code"), F.lit(None).cast("int").alias("failures_in_window"))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    known = (quiet_gap_segments(logins.where("known").select("event_id", "ts", "account_key", "password_ok"),
-                                "account_key")
-             .repartition(n, "account_key", "segment")
-             .sortWithinPartitions("account_key", "segment", "ts", "event_id")
-             .mapInPandas(lockout_state_machine, REPLAY_SCHEMA))
-    names = links.select("account_key", F.col("username").alias("account"))
-    replayed = known.join(names, "account_key").select("event_id", "ts", "account", "code", "failures_in_window")
-    return replayed.unionByName(unknown)
+    """Outcome code of every login attempt in event-time order, with its ip.
+
+    The log is read and matched with the accounts once.  Attempts naming no
+    active account get 50001 by a plain projection.  For the others:
+
+    * Only wrong passwords can lock an account, and one given while it is
+      locked does not count.  That rule is sequential, so the wrong passwords
+      alone, cut into independent segments at quiet gaps (see
+      ``quiet_gap_segments``), are sorted and passed through a streaming
+      function that returns those that count.
+    * Of these, an account has at most five in any 20 minutes.  They are
+      gathered by account and bucket of 20 minutes, and every attempt is
+      joined to the few that it can see, whatever its account's share of all
+      rows."""
+    width = LOCKOUT_WINDOW_MINUTES * 60 * 1_000_000
+    us, bucket = F.col("us"), F.floor(F.col("us") / width)
+    attempts = with_account(
+        access_log.where(_is("login")).select("event_id", "ts", "username", "password_ok", "ip"), links).select(
+        "event_id", "ts", "ip", "account", "account_key", epoch_micros("ts").alias("us"),
+        F.coalesce(~F.col("password_ok"), F.lit(False)).alias("failed")).checkpoint()
+    known = attempts.where(F.col("account_key").isNotNull())
+
+    n = partitions or int(access_log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wrong = known.where("failed").select("account_key", "event_id", "us")
+    counted = (quiet_gap_segments(wrong, "account_key")
+               .repartition(n, "account_key", "segment")
+               .sortWithinPartitions("account_key", "segment", "us", "event_id")
+               .mapInPandas(failures_that_count, "account_key string, us long, event_id long"))
+    in_sight = (counted.select("account_key", F.explode(F.array(bucket, bucket + 1)).alias("bucket"),
+                               F.struct("us", "event_id").alias("failure"))
+                .groupBy("account_key", "bucket").agg(F.collect_list("failure").alias("failures")))
+
+    earlier = F.filter("failures", lambda f: (f["us"] >= us - width) & (
+        (f["us"] < us) | ((f["us"] == us) & (f["event_id"] < F.col("event_id")))))
+    code = (F.when(F.col("failures_in_window") >= LOCKOUT_FAILURES, LOCKED)
+            .when(F.col("failed"), WRONG_PASSWORD).otherwise(OK))
+    replayed = (known.withColumn("bucket", bucket).join(in_sight, ["account_key", "bucket"], "left")
+                .withColumn("failures_in_window", F.when(F.col("failures").isNull(), 0).otherwise(F.size(earlier)))
+                .withColumn("code", code))
+    unknown = (attempts.where(F.col("account_key").isNull())
+               .withColumn("failures_in_window", F.lit(None).cast("int")).withColumn("code", F.lit(UNKNOWN_ACCOUNT)))
+    columns = [*REPLAY_COLUMNS, "ip"]
+    return replayed.select(*columns).unionByName(unknown.select(*columns))
 
 
 def failed_login_window(access_log: DataFrame, window_minutes: int = LOCKOUT_WINDOW_MINUTES,
@@ -184,12 +179,10 @@ def failed_login_window(access_log: DataFrame, window_minutes: int = LOCKOUT_WIN
 
 
 def login_audit_events(replay: DataFrame, access_log: DataFrame, links: DataFrame) -> DataFrame:
-    ip = access_log.select("event_id", "ip")
     ev = F.when(F.col("code") == OK, EVENT_LOGIN_OK).when(F.col("code") == WRONG_PASSWORD, EVENT_LOGIN_FAILED) \
         .when(F.col("code") == LOCKED, EVENT_LOGIN_LOCKED)
     logins = (replay.where(F.col("code") != UNKNOWN_ACCOUNT)
-              .select("event_id", ev.alias("event_type_id"), "account", "ts")
-              .join(ip, "event_id"))
+              .select("event_id", ev.alias("event_type_id"), "account", "ts", "ip"))
     logouts = (with_account(access_log.where(_is("logout")).select("event_id", "ts", "username", "ip"), links)
                .where("known")
                .select("event_id", F.lit(EVENT_LOGOUT).alias("event_type_id"), "account", "ts", "ip"))

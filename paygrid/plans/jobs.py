@@ -85,11 +85,7 @@ def run_payroll(model: PayrollModel, out_dir: str, with_audit: bool = True) -> l
     _write(m.rejects, f"{out_dir}/rejects")
     if not with_audit:
         return [t for t in PAYROLL_TABLES if t != "audit_log"]
-    replay = acc.login_replay(m.tables["access_log"], m.account_links)
-    login_events = acc.login_audit_events(replay, m.tables["access_log"], m.account_links)
-    events = ded.valid_op_events(m.valid["deduction_op"].distinct(), m.roster, m.deduction_types)
-    ops_events = acc.op_audit_events(events, m.attendance, m.assignment, m.roster)
-    _write(acc.audit_log(login_events, ops_events), f"{out_dir}/audit_log", ["event_date"])
+    write_audit_log(m, out_dir)
     return PAYROLL_TABLES
 
 
@@ -234,8 +230,7 @@ def write_audit_log(model: PayrollModel, out_dir: str) -> DataFrame:
     date (each run replaces the dates it covers, so re-runs add nothing);
     returns the table read back."""
     m = model
-    replay = acc.login_replay(m.tables["access_log"], m.account_links)
-    login_events = acc.login_audit_events(replay, m.tables["access_log"], m.account_links)
+    login_events = acc.login_audit_events(m.login_replay, m.tables["access_log"], m.account_links)
     events = ded.valid_op_events(m.valid["deduction_op"].distinct(), m.roster, m.deduction_types)
     ops_events = acc.op_audit_events(events, m.attendance, m.assignment, m.roster)
     _write(acc.audit_log(login_events, ops_events), f"{out_dir}/audit_log", ["event_date"])

@@ -18,6 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paygrid.operators import access as acc
 from paygrid.operators import attendance as att
 from paygrid.operators import calendar as cal
 from paygrid.operators import catalog as cat
@@ -223,6 +224,10 @@ class PayrollModel:
     def account_links(self) -> DataFrame:
         return ros.account_links(self.roster_full, self.catalog_accounts)
 
+    @cached_property
+    def login_replay(self) -> DataFrame:
+        return self.stage("login_replay", acc.login_replay(self.tables["access_log"], self.account_links))
+
     @cached_property
     def assignment(self) -> DataFrame:
         return att.shift_assignment(self.valid["shift_op"], self.roster, self.shift_types)
