@@ -19,10 +19,9 @@ def labor_cost_by_job_week(gross: DataFrame, roster: DataFrame) -> DataFrame:
                  F.sum("gross").cast("decimal(18,2)").alias("gross")))
 
 
-def overtime_by_shift_month(priced: DataFrame, attendance: DataFrame, calendar: DataFrame) -> DataFrame:
+def overtime_by_shift_month(priced: DataFrame, calendar: DataFrame) -> DataFrame:
     months = F.broadcast(calendar.select(F.col("week_start").alias("sched_week"), "month_start"))
-    return (priced.join(attendance.select("document", "entry_date", "shift_name"), ["document", "entry_date"])
-            .join(months, "sched_week")
+    return (priced.join(months, "sched_week")
             .groupBy("shift_name", "month_start")
             .agg(F.count(F.lit(1)).alias("marks"),
                  F.count_if((F.col("normal_hours") + F.col("double_hours")) > 0).alias("marks_with_overtime"),

@@ -176,11 +176,12 @@ def overtime_hours(att: DataFrame, holidays: DataFrame) -> DataFrame:
                     _is_double_day(F.to_date("hour_start"), hol).alias("is_double")))
 
 
-def movements(priced: DataFrame, movement_types: DataFrame) -> DataFrame:
-    """Unpivot priced marks into up to three earning movements (hours > 0)."""
+def movements(priced: DataFrame, movement_types: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Unpivot priced marks into up to three earning movements (hours > 0),
+    each with the mark's columns named in ``carried``."""
     names = F.broadcast(movement_types.select("movement_type_id", "movement_name"))
     long = priced.select(
-        "document", "entry_date", "sched_week", "pay_week",
+        "document", "entry_date", "sched_week", "pay_week", *carried,
         F.explode(F.array(
             F.struct(F.lit(1).alias("movement_type_id"), F.col("ordinary_hours").alias("h"),
                      F.col("ordinary_amount").alias("a")),
@@ -189,11 +190,11 @@ def movements(priced: DataFrame, movement_types: DataFrame) -> DataFrame:
             F.struct(F.lit(3).alias("movement_type_id"), F.col("double_hours").alias("h"),
                      F.col("double_amount").alias("a")))).alias("m"))
     return (long.where(F.col("m.h") > 0)
-            .select("document", "entry_date", "m.movement_type_id", "sched_week", "pay_week",
+            .select("document", "entry_date", "m.movement_type_id", "sched_week", "pay_week", *carried,
                     F.col("m.h").cast("decimal(8,2)").alias("hours"), F.col("m.a").alias("amount"))
             .join(names, "movement_type_id", "left")
             .select("document", "entry_date", "movement_type_id", "movement_name", "hours", "amount",
-                    "sched_week", "pay_week"))
+                    "sched_week", "pay_week", *carried))
 
 
 def last_mark_per_week(att: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def refresh_reports(model: PayrollModel, out_dir: str) -> list[str]:
         "weekly_payrolls": rep.weekly_listing(m.weekly, m.roster),
         "weekly_top10": rep.weekly_top(m.weekly),
         "monthly_top12": rep.monthly_top(m.weekly),
-        "week_movements": rep.week_movements(m.movement_fact, m.attendance, m.deduction_types),
+        "week_movements": rep.week_movements(m.timed_movements, m.deduction_types),
         "week_deductions": week_ded,
         "month_deductions": rep.month_deductions(placed),
         "export_text": rep.export_text(week_ded),

@@ -268,6 +268,10 @@ class PayrollModel:
     def movement_fact(self) -> DataFrame:
         return att.movements(self.mark_pricing, self.movement_types)
 
+    @cached_property
+    def timed_movements(self) -> DataFrame:
+        return att.movements(self.priced, self.movement_types, ("entry_ts", "exit_ts"))
+
     @cached_property
     def last_marks(self) -> DataFrame:
         return att.last_mark_per_week(self.attendance)

@@ -41,7 +41,7 @@ def report_monthly_top12(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_week_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week detail: earning movements of each mark by entry-date week."""
     m = _m(spark, data_dir, 'attendance')
-    return rep.week_movements(m.movement_fact, m.attendance, m.deduction_types)
+    return rep.week_movements(m.timed_movements, m.deduction_types)
 
 
 def report_week_deductions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def labor_cost_by_job_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def overtime_by_shift_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overtime hours and cost by shift type and commercial month."""
     m = _m(spark, data_dir, 'attendance')
-    return an.overtime_by_shift_month(m.mark_pricing, m.attendance, m.calendar)
+    return an.overtime_by_shift_month(m.priced, m.calendar)
 
 
 def holiday_premium_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from paygrid.functions.dates import epoch_micros
 from paygrid.functions.dates import epoch_micros
 from paygrid.functions.text import name_key
 from paygrid.operators.access import with_account
@@ -163,9 +162,7 @@ REPLAY_OUT = T.StructType([
     T.StructField("ts_us", T.LongType()), T.StructField("code", T.IntegerType()),
     T.StructField("failures_in_window", T.IntegerType()),
 ])
-REPLAY_STATE = ("fails array<long>, p_ids array<long>, p_ts array<long>, p_failed array<boolean>")
-
-
+REPLAY_STATE = ("fails array<long>, p_ids array<long>, p_ts array<long>, p_failed array<boolean>, p_told array<int>")
 
 
 def login_replay_stream(spark: SparkSession, data_dir: str, links: DataFrame, out_dir: str,

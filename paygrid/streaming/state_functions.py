@@ -28,27 +28,29 @@ def login_replay_state(key, batches, state):
 
     State: the finalised wrong-password times still inside the window, and
     the rows not yet final (event time at or after the watermark, so an
-    earlier row may still arrive).  Every batch emits codes for all pending
-    rows, computed from the finalised state in (ts, event_id) order; rows
-    below the watermark become final and leave the state.  A sink keeping
+    earlier row may still arrive) with the count last told for them.  Every
+    batch replays the pending rows from the finalised state in (ts, event_id)
+    order and emits those that are new or whose count changed; rows below the
+    watermark become final and leave the state.  A sink keeping
     the latest emitted row per event_id therefore ends with the exact replay
     whatever the arrival order."""
     import numpy as np
     import pandas as pd
 
     if state.exists:
-        fails_s, p_ids, p_ts, p_ok = state.get
+        fails_s, p_ids, p_ts, p_failed, p_told = state.get
         fails = list(fails_s)
-        pend = pd.DataFrame({"event_id": list(p_ids), "us": list(p_ts), "failed": list(p_ok)})
+        pend = pd.DataFrame({"event_id": list(p_ids), "us": list(p_ts), "failed": list(p_failed), "told": list(p_told)})
     else:
         fails = []
-        pend = pd.DataFrame({"event_id": [], "us": [], "failed": []})
+        pend = pd.DataFrame({"event_id": [], "us": [], "failed": [], "told": []})
     frames = [pend]
     for pdf in batches:
         frames.append(pd.DataFrame({
             "event_id": pdf["event_id"].to_numpy(),
             "us": _micros(pdf["ts"]),
-            "failed": pdf["password_ok"].astype("boolean").fillna(True).eq(False).to_numpy()}))
+            "failed": pdf["password_ok"].astype("boolean").fillna(True).eq(False).to_numpy(),
+            "told": -1}))
     allrows = pd.concat(frames, ignore_index=True)
     allrows = allrows.drop_duplicates("event_id").sort_values(["us", "event_id"], kind="stable")
     wm = state.getCurrentWatermarkMs() * 1000
@@ -76,9 +78,10 @@ def login_replay_state(key, batches, state):
     if final_window is None:
         final_window = window
     keep = us >= wm
-    state.update((final_window, ids[keep].tolist(), us[keep].tolist(), failed[keep].tolist()))
-    yield pd.DataFrame({"account_key": [key[0]] * len(ids), "event_id": ids,
-                        "ts_us": us, "code": codes, "failures_in_window": counts})
+    state.update((final_window, ids[keep].tolist(), us[keep].tolist(), failed[keep].tolist(), counts[keep].tolist()))
+    new = counts != allrows["told"].to_numpy(dtype=np.int32)
+    yield pd.DataFrame({"account_key": key[0], "event_id": ids[new], "ts_us": us[new],
+                        "code": codes[new], "failures_in_window": counts[new]})
 
 
 def first_mark_state(key, batches, state):
