@@ -142,6 +142,18 @@ def test_replay_brute_force_with_gaps(spark):
     assert got == replay_reference(rows, {"root", "clerk", "desk"})
 
 
+def test_replay_of_an_account_attacked_without_pause(spark):
+    import random
+    rnd = random.Random(5)
+    t, rows = T(2026, 4, 6), []
+    for _ in range(900):
+        t += dt.timedelta(seconds=rnd.choice([0, 0, 10, 60, 200]))     # many attempts at the same time
+        rows.append((t, "root", "login", rnd.choice([False, False, True, None])))
+    got = {r.event_id: (r.code, r.failures_in_window)
+           for r in acc.login_replay(_log(spark, rows), _links(spark)).collect()}
+    assert got == replay_reference(rows, {"root"})
+
+
 def test_session_pairing_brute_force(spark):
     import random
     rnd = random.Random(8)
