@@ -1,11 +1,12 @@
 """Personal data in texts, and the words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-Removing them is not enough if words around them still tell whose they were.
+Removing them is not enough if other words of a text still tell whose they were.
 So the corpus is asked how much a word reveals: if at least half of the
-documents with a word also hold one particular address or number (less than
-one bit is left to guess), and the two occur together in more than one context,
-the word is marked in the documents that hold it.
+documents with a word also hold one particular address or number (at most
+one bit is left to guess), and the two occur together in more than one wording,
+the word is marked in every document that has it.  It does not matter how far
+from the address or number it stands.
 
 Everything here is built from DataFrame functions.
 """
@@ -28,9 +29,8 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "term"]
-CONTEXT = 60  # characters before and after an entity whose words are looked at
 MOST_BITS = 1.0  # left to guess about the entity once a word is known
-LEAST_CONTEXTS = 2
+LEAST_WORDINGS = 2  # different texts that have both; copies of one text tell nothing new
 
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -72,32 +72,44 @@ def _pattern_spans(text: Column) -> Column:
                                    for kind, pattern in PATTERNS.items()]))
 
 
-def _entities(holders: DataFrame) -> DataFrame:
-    """(doc_id, entity, context, term): the words around each entity.  Words at
-    the edge of a context may be cut, so the outermost ones are left out."""
-    def words(part: Column) -> Column:
-        return F.split(F.lower(part), "[^\\p{L}]+")
+def _words(text: Column) -> Column:
+    """All words in lower case, except those inside e-mail addresses."""
+    rest = F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.filter(F.split(F.lower(rest), "[^\\p{L}]+"), lambda word: word != "")
 
-    span = holders.select("doc_id", "text", F.explode("spans").alias("s"))
-    before = F.substr("text", F.greatest(F.col("s.start") - CONTEXT, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(CONTEXT)))
-    after = F.substr("text", F.col("s.end") + 1, F.lit(CONTEXT))
-    left, right = words(before), words(after)
-    terms = F.concat(F.slice(left, F.lit(2), F.greatest(F.size(left) - 1, F.lit(0))),
-                     F.slice(right, F.lit(1), F.greatest(F.size(right) - 1, F.lit(0))))
-    return span.select(
-        "doc_id", F.xxhash64("s.kind", F.lower(F.regexp_replace("s.value", "[ ().-]", ""))).alias("entity"),
-        F.xxhash64(terms).alias("context"), F.explode(F.array_distinct(F.filter(terms, lambda t: F.length(t) > 2))).alias("term"))
 
+def _described(marked: DataFrame) -> DataFrame:
+    """(row, wording, words, entities) of each text: its different words and
+    the different addresses and numbers in it."""
+    entities = F.transform("spans", lambda s: F.xxhash64(s["kind"], F.lower(F.regexp_replace(s["value"], "[ ().-]", ""))))
+    return marked.where("text IS NOT NULL").select("_row", _words(F.col("text")).alias("words"), entities.alias("entities")).select(
+        F.col("_row").alias("row"), F.xxhash64("words").alias("wording"), F.array_distinct("words").alias("words"),
+        F.array_distinct("entities").alias("entities"))
 
-def _revealing(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """(entity, term) where the term gives the entity away."""
-    together = near.groupBy("entity", "term", "context", "doc_id").count().groupBy("entity", "term", "context").agg(
-        F.count("*").alias("docs")).groupBy("entity", "term").agg(
-        F.sum("docs").alias("together"), F.count("*").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS)
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), "[^\\p{L}]+"))).alias("term"))
-    known = words.join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("all"))
-    bits = -F.log2(F.least(F.lit(1.0), F.col("together") / F.col("all")))
-    return together.join(known, "term").where(bits <= MOST_BITS).select("entity", "term")
+
+def _few_bits(together: str) -> Column:
+    return -F.log2(F.col(together) / F.col("all")) <= MOST_BITS
+
+
+def _revealing(described: DataFrame) -> DataFrame:
+    """The terms that give an entity away.
+
+    Only terms that are telling about entities at large can be telling about
+    one of them, and only entities in several wordings count, so all other
+    terms and entities are left out before the two are brought together.
+    """
+    holders = described.where(F.size("entities") > 0)
+    known = described.select(F.explode("words").alias("term"), (F.size("entities") > 0).cast("long").alias("held"))
+    known = known.groupBy("term").agg(F.count("*").alias("all"), F.sum("held").alias("held"))
+    likely = known.where((F.col("held") >= LEAST_WORDINGS) & _few_bits("held")).select("term", "all")
+    entities = holders.select("row", "wording", F.explode("entities").alias("entity"))
+    several = entities.groupBy("entity").agg(F.min("wording").alias("x"), F.max("wording").alias("y")).where("x <> y")
+    entities = entities.join(several.select("entity"), "entity", "left_semi").distinct()
+    terms = holders.select("row", F.explode("words").alias("term")).join(likely, "term")
+    together = entities.join(terms, "row").groupBy("entity", "term", "all", "wording").agg(
+        F.count("*").alias("docs")).groupBy("entity", "term", "all").agg(
+        F.sum("docs").alias("together"), F.count("*").alias("wordings"))
+    return together.where((F.col("wordings") >= LEAST_WORDINGS) & _few_bits("together")).select("term").distinct()
 
 
 def mark_personal_data(docs: DataFrame) -> DataFrame:
@@ -106,21 +118,21 @@ def mark_personal_data(docs: DataFrame) -> DataFrame:
     ``KINDS[kind]`` is email, ip, card, phone or term.
 
     Null and empty texts have no spans.  All other columns are kept, except
-    one named spans, which is replaced.  Rows that repeat a doc_id share the
-    terms found for it; rows without one get no terms.
+    one named spans, which is replaced.  Every row counts as a document, also
+    one that repeats a doc_id or has none.
     """
     docs = docs.drop("spans")
     none = F.array().cast(_SPANS)
-    marked = docs.withColumn("spans", F.coalesce(_pattern_spans(F.col("text")), none))
-    holders = stage(marked.where(F.size("spans") > 0), "personal-data")
-    near = stage(_entities(holders.where("doc_id IS NOT NULL")), "entity-contexts")
-    terms = near.join(_revealing(docs, near), ["entity", "term"]).groupBy("doc_id").agg(
-        F.array_sort(F.collect_set("term")).alias("_terms"))
+    marked = docs.withColumn("spans", F.coalesce(_pattern_spans(F.col("text")), none)).withColumn(
+        "_row", F.xxhash64("doc_id", "text"))
+    described = stage(_described(marked), "document-words")
+    revealing = stage(_revealing(described), "revealing-terms")
+    terms = described.select(F.col("row").alias("_row"), F.explode("words").alias("term")).join(
+        revealing, "term", "left_semi").groupBy("_row").agg(F.array_sort(F.collect_set("term")).alias("_terms"))
     pattern = F.concat(F.lit("(?iu)(?<!\\p{L})(?:"), F.array_join("_terms", "|"), F.lit(")(?!\\p{L})"))
     more = F.when(F.col("_terms").isNotNull(), _matches(F.col("text"), "term", pattern)).otherwise(none)
-    with_terms = holders.join(terms, "doc_id", "left").withColumn("spans", F.sort_array(F.concat("spans", more)))
-    without = marked.where(F.size("spans") == 0).withColumn("spans", none)
-    return without.select(*docs.columns, "spans").unionByName(with_terms.select(*docs.columns, "spans"))
+    return marked.join(stage(terms, "document-terms"), "_row", "left").withColumn(
+        "spans", F.sort_array(F.concat("spans", more))).select(*docs.columns, "spans")
 
 
 def redacted(text: Column, spans: Column) -> Column:
