@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate, product
 
 import numpy as np
 import pandas as pd
@@ -25,11 +26,29 @@ from pyspark.sql import functions as F
 
 from paygrid.llm.samples import labelled_sample
 
-#: Character positions of the subsequences; each skipped character halves the weight.
-PATTERNS = ((0, 1, 2), (0, 1, 3), (0, 2, 3), (0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+#: Character positions of the subsequences: up to two characters are skipped at
+#: each step of three, one at each step of four.  Each halves the weight.
+PATTERNS = tuple(tuple(accumulate(steps, initial=0)) for steps in
+                 [*product((1, 2, 3), repeat=2), *product((1, 2), repeat=3)])
 BITS = 18  # of a subsequence's number
 LONGEST = 30  # characters of a word that are compared at once; longer words are cut into overlapping parts
 _EDGES = ".,;:!?%&$#*|()[]{}<>\"'«»„“”…-_~=+/\\"
+_BETWEEN = re.compile(r"[\W_]+")
+_SPELLED_OUT = re.compile(r"(?<![^\W_])[^\W_](?:[\W_]+[^\W_](?![^\W_])){2,}")
+
+
+def words_of(text: str) -> set[str]:
+    """The words between blanks and, joined, those spelled out letter by letter."""
+    text = text.lower()
+    return {*text.split(), *(_BETWEEN.sub("", run) for run in _SPELLED_OUT.findall(text))}
+
+
+def parts_of(word: str) -> list[str]:
+    """What is compared of a word: the word and, if other characters stand
+    between its letters, the letters alone; long ones in overlapping parts."""
+    word = word.strip(_EDGES)
+    forms = [word] if word.isalnum() else [word, _BETWEEN.sub("", word)]
+    return [w[at:at + LONGEST] for w in forms for at in range(0, max(1, len(w) - 6), LONGEST - 6)]
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +57,7 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     The ends of a word count as characters."""
     longest = max(map(len, words)) + 2
     chars = np.array([f"^{w}$" for w in words], f"U{longest}").view(np.uint32).reshape(len(words), longest)
-    chars = np.pad(chars, ((0, 0), (0, 4)))
+    chars = np.pad(chars, ((0, 0), (0, max(map(max, PATTERNS)))))
     numbers, weights = [], []
     for pattern in PATTERNS:
         number = np.full((len(words), longest), len(pattern), np.uint32)
@@ -74,9 +93,8 @@ class WordScores(dict):
         new = list(words.difference(self.keys()))
         parts, owner = [], []
         for i, word in enumerate(new):
-            word = word.strip(_EDGES)
-            for at in range(0, max(1, len(word) - 6), LONGEST - 6):
-                parts.append(word[at:at + LONGEST])
+            for part in parts_of(word):
+                parts.append(part)
                 owner.append(i)
         if new:
             best = np.full(len(new), -np.inf)
@@ -203,7 +221,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
         for batch in batches:
             worst = np.full(len(batch), -np.inf)
             for at in range(0, len(batch) if weights is not None else 0, 500):
-                words = [set(t.lower().split()) if t else set() for t in batch["text"].iloc[at:at + 500]]
+                words = [words_of(t) if t else set() for t in batch["text"].iloc[at:at + 500]]
                 known.learn(set().union(*words))
                 worst[at:at + len(words)] = [max(map(known.__getitem__, w), default=-np.inf) for w in words]
             chance = 1 / (1 + np.exp(-np.clip(slope * np.maximum(worst, -1e3) + shift, -30, 30)))

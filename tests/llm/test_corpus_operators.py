@@ -3,6 +3,7 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,6 +141,28 @@ def test_toxicity_on_held_out_documents(spark, labelled):
     assert toxicity.score_toxicity(odd, None).agg(F.max("score")).first()[0] == 0
 
 
+def toxicity_of(model, text):
+    words = toxicity.words_of(text)
+    known = toxicity.WordScores(model.weights)
+    known.learn(words)
+    return 1 / (1 + np.exp(-(model.slope * max(known[w] for w in words) + model.shift)))
+
+
+def made_up_texts():
+    """Made-up texts and their labels: 60 of 360 contain an insult."""
+    draw = random.Random(3)
+    vocabulary = ["".join(draw.choices("abcdefghijklmnoprstuvw", k=draw.randint(3, 9))) for _ in range(300)]
+    plain = [" ".join(draw.choices(vocabulary, k=12)) for _ in range(360)]
+    return [f"{t} idiot" if i < 60 else t for i, t in enumerate(plain)], np.array([1] * 60 + [0] * 300)
+
+
+def test_insults_spelled_out_are_found():
+    model = toxicity.ToxicityModel(*made_up_texts())
+    for insult in ["idiot", "i-d-i-o-t", "i*d*i*o*t", "i--d--i--o--t", "i d i o t", "you i d i o t."]:
+        assert toxicity_of(model, insult) > 0.5, insult
+    assert toxicity_of(model, "idaho") < 0.5 and toxicity_of(model, "a b c d e") < 0.5
+
+
 def test_quality_on_held_out_documents(spark, labelled):
     model = quality_ranking.fit_quality_model(labelled, labelled.where(not_fold(4, 2)))
     held = labelled.where(~not_fold(4, 2) & F.col("quality").isNotNull()).select("doc_id", "text", "quality")
