@@ -9,8 +9,9 @@ landmark words, whitened.
 Labels say which documents are toxic, not which words.  Every sentence gets its
 document's label, and training alternates between picking the word that makes
 each toxic document toxic and fitting the machine to these words against the
-most similar words of clean sentences.  A document is as toxic as its worst
-word.
+most similar words of clean sentences.  A word counts less the more common it
+is in clean documents, so an insult that a few of them quote is still learned.
+A document is as toxic as its worst word.
 """
 
 from __future__ import annotations
@@ -121,31 +122,32 @@ class ToxicityModel:
     """Fitted on texts with labels 1 (toxic) and 0."""
 
     def __init__(self, texts: list[str], labels: np.ndarray, rounds: int = 5, landmarks: int = 400):
-        documents = [sorted({w.strip(_EDGES)[:LONGEST] for s in re.split(r"[.!?\n]+", t.lower()) for w in s.split()})
-                     for t in texts]
+        documents = [sorted({part for w in words_of(t) for part in parts_of(w)}) for t in texts]
         words = sorted(set().union(*documents) - {""})
         index = {w: i for i, w in enumerate(words)}
         documents = [np.array([index[w] for w in d if w], np.int64) for d in documents]
         toxic = labels == 1
-        clean_words = np.zeros(len(words), bool)
+        share = np.zeros((2, len(words)))  # of the clean and of the toxic documents that have a word
         for d, bad in zip(documents, toxic):
-            if not bad:
-                clean_words[d] = True
+            share[int(bad), d] += 1 / (toxic == bad).sum()
+        # 1 for words at least as common in clean documents, 0 for those in toxic ones only
+        harmless = np.minimum(1, 2 * share[0] / np.maximum(share.sum(0), 1e-12))
         self.weights = self._first_guess(words, documents, toxic)
         negatives: set[int] = set()
         draw = np.random.default_rng(6)
         for _ in range(rounds):
             score = _weighed(words, self.weights)
+            blame = (score - score.min(initial=0)) * (1 - harmless)
             guilty: dict[int, int] = {}
             for d, bad in zip(documents, toxic):
-                if bad and len(d) and len(own := d[~clean_words[d]]):
-                    worst = int(own[score[own].argmax()])
+                if bad and len(d) and blame[worst := int(d[blame[d].argmax()])] > 0:
                     guilty[worst] = guilty.get(worst, 0) + 1
-            innocent = np.flatnonzero(clean_words)
+            innocent = np.setdiff1d(np.flatnonzero(share[0]), list(guilty))
             negatives |= set(innocent[score[innocent].argsort()[-500:]].tolist())
             negatives |= set(draw.choice(innocent, min(500, len(innocent)), replace=False).tolist()) if len(innocent) else set()
+            others = sorted(negatives.difference(guilty))
             self._fit([words[i] for i in guilty], np.array(list(guilty.values()), float),
-                      [words[i] for i in sorted(negatives)], landmarks, draw)
+                      [words[i] for i in others], harmless[others], landmarks, draw)
         score = _weighed(words, self.weights)
         worst = np.array([score[d].max() if len(d) else -1.0 for d in documents])
         self.slope, self.shift = self._calibrated(worst, toxic)
@@ -163,7 +165,7 @@ class ToxicityModel:
         share = (counts + 4 * (counts.sum(0) + 1) / (n.sum() + 1) + 0.02 * n[:, None] / n.sum()) / (n[:, None] + 4)
         return np.log(share[1] / share[0])
 
-    def _fit(self, guilty: list[str], times: np.ndarray, innocent: list[str], landmarks: int, draw) -> None:
+    def _fit(self, guilty: list[str], times: np.ndarray, innocent: list[str], harmless: np.ndarray, landmarks: int, draw) -> None:
         words = guilty + innocent
         numbers, scale = subsequences(words)
         marks = np.concatenate([times.argsort()[::-1][:landmarks // 2],
@@ -174,12 +176,12 @@ class ToxicityModel:
         place = np.zeros(1 << BITS, np.int64)
         place[used] = np.arange(1, len(used) + 1)
         spread = np.hstack([np.zeros((len(marks), 1)), basis]).T
-        kernel = np.stack([(spread[place[n]] * s[:, None]).sum(0) for n, s in zip(numbers, scale)])
+        kernel = np.stack([s[s > 0] @ spread[place[n[s > 0]]] for n, s in zip(numbers, scale)])
         values, vectors = np.linalg.eigh(kernel[marks])
         good = values > 1e-4 * values.max()
         whiten = vectors[:, good] / np.sqrt(values[good])
         target = np.concatenate([np.ones(len(guilty)), -np.ones(len(innocent))])
-        cost = np.concatenate([np.minimum(times, 5), np.ones(len(innocent))])
+        cost = np.concatenate([np.minimum(times, 5), harmless])
         features = np.hstack([kernel @ whiten, np.ones((len(words), 1))])
         w = _svm(features, target, 2 * cost)
         self.weights = np.zeros(1 << BITS)

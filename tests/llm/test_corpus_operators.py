@@ -163,6 +163,21 @@ def test_insults_spelled_out_are_found():
     assert toxicity_of(model, "idaho") < 0.5 and toxicity_of(model, "a b c d e") < 0.5
 
 
+def test_insults_that_clean_texts_quote_are_learned():
+    texts, labels = made_up_texts()
+    texts[100] += " idiot"
+    texts[200] += " idiot"
+    assert toxicity_of(toxicity.ToxicityModel(texts, labels), "what an idiot") > 0.5
+
+
+def test_training_reads_texts_without_blanks_to_their_end():
+    texts, labels = made_up_texts()
+    joined = [t.replace(" ", "") for t in texts]
+    model = toxicity.ToxicityModel(joined, labels)
+    found = np.array([toxicity_of(model, t) for t in joined])
+    assert found[:60].mean() > 2 * found[60:].mean()
+
+
 def test_quality_on_held_out_documents(spark, labelled):
     model = quality_ranking.fit_quality_model(labelled, labelled.where(not_fold(4, 2)))
     held = labelled.where(~not_fold(4, 2) & F.col("quality").isNotNull()).select("doc_id", "text", "quality")
