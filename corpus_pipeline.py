@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paygrid.llm import decontamination, language, near_duplicates, packing, pii
 from paygrid.llm.queries import is_contaminated, tokenizer_file
+from paygrid.llm.staging import stage as written
 from paygrid.session import scratch_dir
 
 
@@ -22,21 +23,33 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own, ``row``, written once: a doc_id
+    can be missing or repeated."""
+    return written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row").alias("doc_id"), "text")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, and one of the rows
-    that repeat its doc_id.  Rows without a doc_id all stay."""
-    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = docs.join(copies.union(repeated), "doc_id", "left_anti").select(*docs.columns)
-    first = docs.join(repeated, "doc_id", "left_semi").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return single.union(first.select(*docs.columns))
+    """Keeps one document of each group of near duplicates: the one with the
+    smallest doc_id, or any if none has one.  Different texts that share a
+    doc_id all stay."""
+    rows = _numbered(docs)
+    classes = near_duplicates.near_duplicates(_by_row(rows)).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
+    first = rows.select("row", "doc_id").join(classes, "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more are benchmark passages."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.benchmark_overlap(docs, benchmark).where(is_contaminated())
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    found = decontamination.benchmark_overlap(_by_row(rows), benchmark).where(is_contaminated())
+    return rows.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paygrid.llm import fixity, language, near_duplicates, quality_ranking, toxicity
 from paygrid.llm.components import connected_components
 from paygrid.llm.samples import labelled_sample, not_fold
@@ -197,3 +198,16 @@ def test_sample_is_bounded_and_repeatable(labelled):
 def test_fold_is_the_checksum_of_the_id(spark):
     rows = spark.range(50).select("id", not_fold(5, 0, "id").alias("train")).collect()
     assert all(r["train"] == (zlib.crc32(str(r["id"]).encode()) % 5 != 0) for r in rows)
+
+
+def test_documents_without_or_with_a_shared_id_are_judged_by_their_text(spark, small_dir):
+    item = max((r["text"] for r in spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()), key=len)
+    one, two = ("a made-up text on " + " ".join(f"{w}{i}" for i in range(30)) for w in ("rivers", "hills"))
+    rows = [(None, item), (1, item), (1, one), (None, two), (None, two), (5, two), (4, two)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def left(stage):
+        return sorted(((r["doc_id"], r["text"]) for r in stage(spark, docs, small_dir).collect()), key=str)
+
+    assert left(corpus_pipeline.without_benchmarks) == sorted(rows[2:], key=str)
+    assert left(corpus_pipeline.one_of_each) == sorted([(1, item), (1, one), (4, two)], key=str)
