@@ -13,6 +13,9 @@ Every module holds one operator that takes and returns DataFrames:
 ``decontamination``    documents that contain benchmark passages
 ``packing``            training sequences of a fixed length
 ``quality_ranking``    quality score learned from preference pairs
+``phrases``            word sequences that belong together, by language
+``fill_in_middle``     texts rearranged for training on filling gaps
+``mixing``             a training mix that takes sources by weight
 =====================  ====================================================
 
 ``queries`` applies them to the tables of a folder.

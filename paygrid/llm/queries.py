@@ -12,9 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paygrid.llm import (decontamination, language, near_duplicates, packing, pii, quality_ranking, quality_rules,
-                         token_counts, toxicity)
+from paygrid.llm import (decontamination, fill_in_middle, language, mixing, near_duplicates, packing, phrases, pii,
+                         quality_ranking, quality_rules, token_counts, toxicity)
 from paygrid.llm.samples import not_fold
+from paygrid.llm.staging import stage
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -107,3 +108,31 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_ranking.rank_quality(docs, model).select(
         "doc_id", (~not_fold(4, 2)).alias("held_out"), "score",
         (F.col("score") >= quality_ranking.CUT).cast("int").alias("predicted"))
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for gap filling, with digests of the
+    result and of the text rebuilt from it."""
+    cut = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"), seed=7)
+
+    def digest(text: Column) -> Column:
+        return F.sha2(text.cast("binary"), 256)
+
+    output = F.col("output")
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(output).alias("output_sha256"),
+                      digest(fill_in_middle.restored(output, F.col("form"))).alias("restored_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix with weights 5, 2, 1 takes."""
+    streams = stage(mixing.document_streams(_table(spark, data_dir, "documents")), "document-streams")
+    taken = mixing.mix(streams).groupBy("stream", "start").agg(F.sum("words").alias("taken"))
+    worded = streams.where("size > 0").join(taken, ["stream", "start"], "left")
+    columns = ["doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken")]
+    empty = streams.where("size = 0").withColumn("taken", F.lit(0).cast("long"))
+    return worded.select(*columns).unionByName(empty.select(*columns))
