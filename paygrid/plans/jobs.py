@@ -1,5 +1,5 @@
 """Whole jobs that write tables: the payroll run, the report refresh, the
-partitioned mark archive and the incremental, resumable payroll."""
+partitioned mark archive, pay slips and the audit log."""
 
 from __future__ import annotations
 
@@ -14,13 +14,9 @@ from paygrid.functions.dates import friday_on_or_before
 from paygrid.operators import access as acc
 from paygrid.operators import deductions as ded
 from paygrid.operators import reports as rep
-from paygrid.operators import validation as val
 from paygrid.operators.payroll import running_balance
 from paygrid.operators.settlement import slip_tables
-from paygrid.plans.ingest import _exists
 from paygrid.plans.model import PayrollModel
-from paygrid.session import scratch_dir
-from paygrid.sources.tables import COLUMNS, OP_TABLES, InputTables
 
 
 _SCHEMAS: dict[str, T.StructType] = {}
@@ -69,23 +65,26 @@ PAYROLL_TABLES = ["attendance", "movements", "weekly_payroll", "monthly_payroll"
                   "deduction_charges", "rejects", "audit_log"]
 
 
-def run_payroll(model: PayrollModel, out_dir: str, with_audit: bool = True) -> list[str]:
+FACT_PARTITIONS = {"attendance": "pay_week", "movements": "pay_week", "weekly_payroll": "week_start",
+                   "monthly_payroll": "month_start", "deduction_by_month": "month_start", "deduction_charges": "week_start"}
+
+
+def payroll_facts(m: PayrollModel) -> dict[str, DataFrame]:
+    """The fact tables of a payroll run; each has the employee's document."""
+    return {"attendance": m.attendance, "movements": m.movement_fact, "weekly_payroll": m.weekly.drop("month_start"),
+            "monthly_payroll": m.monthly, "deduction_by_month": m.deduction_by_month, "deduction_charges": m.charges,
+            "rejects": m.rejects}
+
+
+def run_payroll(model: PayrollModel, out_dir: str) -> list[str]:
     """Compute and write every payroll fact of ``model`` under ``out_dir``.
 
     Facts are pure functions of the op tables and the catalog, so a re-run
     overwrites the same partitions with the same rows (nothing is added
     twice)."""
-    m = model
-    _write(m.attendance.select(*[c for c in m.attendance.columns]), f"{out_dir}/attendance", ["pay_week"])
-    _write(m.movement_fact, f"{out_dir}/movements", ["pay_week"])
-    _write(m.weekly.drop("month_start"), f"{out_dir}/weekly_payroll", ["week_start"])
-    _write(m.monthly, f"{out_dir}/monthly_payroll", ["month_start"])
-    _write(m.deduction_by_month, f"{out_dir}/deduction_by_month", ["month_start"])
-    _write(m.charges, f"{out_dir}/deduction_charges", ["week_start"])
-    _write(m.rejects, f"{out_dir}/rejects")
-    if not with_audit:
-        return [t for t in PAYROLL_TABLES if t != "audit_log"]
-    write_audit_log(m, out_dir)
+    for table, df in payroll_facts(model).items():
+        _write(df, f"{out_dir}/{table}", [FACT_PARTITIONS[table]] if table in FACT_PARTITIONS else None)
+    write_audit_log(model, out_dir)
     return PAYROLL_TABLES
 
 
@@ -117,74 +116,6 @@ def refresh_reports(model: PayrollModel, out_dir: str) -> list[str]:
     return list(reports)
 
 
-# ---- incremental, resumable payroll ----------------------------------------------------
-
-def append_op_files(spark: SparkSession, ops: dict[str, DataFrame], files: DataFrame, state_dir: str,
-                    batch_id: str) -> None:
-    """Add the accepted op rows of ``files`` not yet committed to the state
-    table.  Rows are written first into the batch's own partition, then the
-    file manifest commits them; a stopped batch stays invisible, and its files
-    count as new."""
-    manifest_path = f"{state_dir}/manifest"
-    todo = files
-    if _exists(spark, manifest_path):
-        todo = files.join(read_back(spark, manifest_path).select("feed_file"), "feed_file", "left_anti")
-    chunk = {t: df.join(todo, "feed_file", "left_semi") for t, df in ops.items()}
-    refused = val.refused_files(chunk)
-    rows = val.accepted_union(chunk, refused).withColumn("batch_id", F.lit(batch_id))
-    _write(rows, f"{state_dir}/ops", ["batch_id", "kind"])
-    _write(todo.withColumn("batch_id", F.lit(batch_id)), manifest_path, ["batch_id"])
-
-
-def committed_state_ops(spark: SparkSession, state_dir: str) -> DataFrame:
-    committed = read_back(spark, f"{state_dir}/manifest").select("batch_id").distinct()
-    return (read_back(spark, f"{state_dir}/ops").join(F.broadcast(committed), "batch_id", "left_semi")
-            .drop("batch_id"))
-
-
-def _facts_lag(spark: SparkSession, state_dir: str) -> bool:
-    """Whether op files were committed after the payroll facts were written."""
-    if not _exists(spark, f"{state_dir}/manifest"):
-        return False
-    committed = read_back(spark, f"{state_dir}/manifest").select("batch_id").distinct()
-    if not _exists(spark, f"{state_dir}/in_facts"):
-        return True
-    return not committed.join(read_back(spark, f"{state_dir}/in_facts"), "batch_id", "left_anti").isEmpty()
-
-
-def _refresh_facts(spark: SparkSession, tables: InputTables, state_dir: str, out_dir: str) -> None:
-    """Write the payroll facts of all committed op files, then note which
-    batches they cover."""
-    run_payroll(PayrollModel(tables, accepted_ops=committed_state_ops(spark, state_dir)), out_dir, with_audit=False)
-    _write(read_back(spark, f"{state_dir}/manifest").select("batch_id").distinct(), f"{state_dir}/in_facts")
-
-
-def incremental_payroll(spark: SparkSession, tables: InputTables, state_dir: str, out_dir: str,
-                        weeks_per_batch: int = 8, stop_after: int | None = None) -> DataFrame:
-    """Process the op files that no earlier call has committed, whatever their
-    dates, on top of the committed ones.  They are taken in batches of
-    ``weeks_per_batch`` weeks of op dates, and the payroll facts are rewritten
-    after each.  ``stop_after`` stops after that many batches.  A call after a
-    stop, at any point, ends with the same tables as one full run."""
-    ops = {t: tables[t] for t in OP_TABLES}
-    files = reduce(DataFrame.unionByName, [df.select("feed_file", "op_date") for df in ops.values()])
-    files = files.groupBy("feed_file").agg(F.min("op_date").alias("op_date"))
-    if _exists(spark, f"{state_dir}/manifest"):
-        files = files.join(read_back(spark, f"{state_dir}/manifest").select("feed_file"), "feed_file", "left_anti")
-    days = 7 * weeks_per_batch
-    files = files.withColumn("span", F.floor(F.unix_date("op_date") / days)).select("feed_file", "span")
-    files = PayrollModel(tables, work_dir=scratch_dir(spark, "new-files")).stage("files", files)
-    spans = sorted(r["span"] for r in files.select("span").distinct().collect())
-    for span in spans[:stop_after]:
-        append_op_files(spark, ops, files.where(F.col("span") == span).select("feed_file"), state_dir, uuid.uuid4().hex)
-        _refresh_facts(spark, tables, state_dir, out_dir)
-    if _facts_lag(spark, state_dir):
-        _refresh_facts(spark, tables, state_dir, out_dir)
-    cols = ["document", "week_start", "week_end", "ordinary_hours", "normal_hours", "double_hours", "gross",
-            "deductions", "net", "closed"]
-    return read_back(spark, f"{out_dir}/weekly_payroll").select(*cols)
-
-
 # ---- catalog publication -------------------------------------------------------------
 
 def publish_catalog(model: PayrollModel, out_dir: str) -> DataFrame:

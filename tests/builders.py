@@ -101,11 +101,11 @@ class Feed:
         self._add("deduction_op", op_date, document=document, action=action, deduction_name=name,
                   fixed_amount=None if amount is None else Decimal(amount))
 
-    def shift(self, op_date, document, shift, week_start=None):
-        self._add("shift_op", op_date, document=document, shift_name=shift, week_start=week_start)
+    def shift(self, op_date, document, shift, week_start=None, **kw):
+        self._add("shift_op", op_date, document=document, shift_name=shift, week_start=week_start, **kw)
 
-    def mark(self, op_date, document, entry, exit):
-        self._add("clock_mark", op_date, document=document, entry_ts=entry, exit_ts=exit)
+    def mark(self, op_date, document, entry, exit, **kw):
+        self._add("clock_mark", op_date, document=document, entry_ts=entry, exit_ts=exit, **kw)
 
     def frames(self, spark: SparkSession, catalog=None) -> dict[str, DataFrame]:
         out = {t: spark.createDataFrame(rows, OP_SCHEMAS[t]) for t, rows in self.rows.items()}

@@ -6,18 +6,19 @@ import tempfile
 
 import pytest
 from compare import diff
-from paygrid.plans import jobs
+from paygrid.plans import incremental, jobs
 from paygrid.plans import payroll_queries as pq
 from paygrid.plans.ingest import ingest_files
+from paygrid.plans.model import PayrollModel
 from paygrid.sources.tables import InputTables, read_table
 
 
 def test_incremental_resume_matches_full_run(spark, small_dir):
     tables = InputTables(spark, small_dir)
     state, out = tempfile.mkdtemp(), tempfile.mkdtemp()
-    jobs.incremental_payroll(spark, tables, state, out, weeks_per_batch=6, stop_after=1)
-    jobs.incremental_payroll(spark, tables, state, out, weeks_per_batch=6, stop_after=1)
-    final = jobs.incremental_payroll(spark, tables, state, out, weeks_per_batch=6).toPandas()
+    incremental.incremental_payroll(spark, tables, state, out, weeks_per_batch=6, stop_after=1)
+    incremental.incremental_payroll(spark, tables, state, out, weeks_per_batch=6, stop_after=1)
+    final = incremental.incremental_payroll(spark, tables, state, out, weeks_per_batch=6).toPandas()
     full = pq.weekly_payroll(spark, small_dir).toPandas()
     assert diff(final, full) is None, diff(final, full)
 
@@ -31,20 +32,56 @@ def test_new_files_and_a_stop_while_facts_are_written(spark, small_dir, monkeypa
     early = {n: df if n == "catalog_load" else df.where(F.crc32(F.col("feed_file").cast("binary")) % 3 > 0)
              for n, df in frames.items()}
     state, out = tempfile.mkdtemp(), tempfile.mkdtemp()
-    jobs.incremental_payroll(spark, InputTables.from_frames(spark, early), state, out, weeks_per_batch=30)
+    incremental.incremental_payroll(spark, InputTables.from_frames(spark, early), state, out, weeks_per_batch=30)
 
     def stopped(*args, **kwargs):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(jobs, "run_payroll", stopped)
+        m.setattr(incremental, "payroll_facts", stopped)
         with pytest.raises(RuntimeError):
-            jobs.incremental_payroll(spark, InputTables.from_frames(spark, frames), state, out, weeks_per_batch=60)
-    final = jobs.incremental_payroll(spark, InputTables.from_frames(spark, frames), state, out, weeks_per_batch=60).toPandas()
+            incremental.incremental_payroll(spark, InputTables.from_frames(spark, frames), state, out, weeks_per_batch=60)
+    final = incremental.incremental_payroll(spark, InputTables.from_frames(spark, frames), state, out, weeks_per_batch=60).toPandas()
     full = pq.weekly_payroll(spark, small_dir).toPandas()
     assert diff(final, full) is None, diff(final, full)
 
 
+def test_only_touched_employees_are_recomputed(spark):
+    """Made-up employees: a late file for one of them leaves the others' rows
+    as they are; a new Thursday covers those still on the books."""
+    import datetime as dt
+
+    from builders import Feed
+    day, hour = dt.date(2026, 3, 5), dt.timedelta(hours=1)  # a Thursday
+    feed, state, out = Feed(), tempfile.mkdtemp(), tempfile.mkdtemp()
+
+    def mark(op_date, document, file="a"):
+        start = dt.datetime.combine(op_date, dt.time(6))
+        feed.mark(op_date, document, start, start + 10 * hour, feed_file=f"{file}/{op_date}")
+
+    def recomputed():
+        tables = InputTables.from_frames(spark, feed.frames(spark))
+        weekly = incremental.incremental_payroll(spark, tables, state, out, weeks_per_batch=500).toPandas()
+        full = PayrollModel(tables)
+        assert diff(weekly, full.weekly.drop("month_start").toPandas()) is None
+        for table in ("monthly_payroll", "deduction_by_month", "deduction_charges", "movements", "rejects"):
+            found = incremental.read_facts(spark, out, table).toPandas()
+            assert diff(found, jobs.payroll_facts(full)[table].toPandas()) is None, table
+        current = jobs.read_back(spark, f"{out}/current").toPandas()
+        return sorted(current[current.refresh == current.refresh.max()].document)
+
+    for document in "123":
+        feed.hire(day, document, f"Worker {document}")
+        feed.shift(day + dt.timedelta(7), document, "Morning")
+        mark(day + dt.timedelta(9), document)
+    feed.terminate(day + dt.timedelta(9), "3")
+    assert recomputed() == ["1", "2", "3"]
+    mark(day + dt.timedelta(8), "2", file="late")
+    assert recomputed() == ["2"]
+    feed.shift(day + dt.timedelta(14), "2", "Evening", feed_file="next")
+    assert recomputed() == ["1", "2"]
+
+
 def test_mark_archive_round_trip(spark, small_dir):
     src = read_table(spark, small_dir, "clock_mark")
     path = os.path.join(tempfile.mkdtemp(), "marks")
@@ -67,6 +104,13 @@ def test_ingest_is_exactly_once(spark, small_dir):
     assert not again.duplicated(["doc_id", "position"]).any()
 
 
+def test_ingest_of_an_empty_table(spark, small_dir):
+    docs, out = read_table(spark, small_dir, "feed_doc"), tempfile.mkdtemp()
+    assert ingest_files(docs.limit(0), out).count() == 0
+    assert ingest_files(docs.limit(0), out).count() == 0
+    assert ingest_files(docs, out).count() > 0
+
+
 def test_position_in_group_matches_rank(spark):
     import random
 
