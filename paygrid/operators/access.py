@@ -264,3 +264,15 @@ def session_lengths(replay: DataFrame, login_events: DataFrame) -> DataFrame:
                     F.when(closed, F.col("next_event_id")).alias("logout_event_id"),
                     F.when(closed, F.timestamp_diff("MINUTE", F.col("ts"), F.col("next_ts")))
                     .cast("long").alias("minutes")))
+
+
+def leaver_logins(access_log: DataFrame, links: DataFrame) -> DataFrame:
+    """Login attempts on accounts that were inactive because an employee had
+    left, per account."""
+    left = links.where(F.col("inactive_from").isNotNull()).select(
+        "account_key", F.col("username").alias("account"), "inactive_from")
+    late = (access_log.where(_is("login")).select(name_key("username").alias("account_key"), "ts", "password_ok", "ip")
+            .join(left, "account_key").where(F.col("ts") >= F.col("inactive_from").cast("timestamp_ntz")))
+    return late.groupBy("account", "inactive_from").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if("password_ok").alias("right_password"),
+        F.count_distinct("ip").alias("addresses"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
