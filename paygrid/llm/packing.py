@@ -27,7 +27,20 @@ from paygrid.llm.batches import in_parts
 from paygrid.llm.staging import stage
 from paygrid.llm.word_pieces import WordPieces
 
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PIECES = "doc_id long, piece int, start long, length long, ids binary, task int, nth long"
+
+
+class _Numbers:
+    """Numbers the pieces of each length that a task makes."""
+
+    def __init__(self, capacity: int):
+        self.seen = np.zeros(capacity + 1, np.int64)
+
+    def add_to(self, pieces: pd.DataFrame) -> pd.DataFrame:
+        length = pieces["length"].to_numpy(np.int64)
+        nth = pieces.groupby("length").cumcount().to_numpy() + self.seen[length]
+        self.seen += np.bincount(length, minlength=len(self.seen))
+        return pieces.assign(task=TaskContext.get().partitionId(), nth=nth)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -36,7 +49,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     Only documents longer than ``capacity`` are cut, into pieces of
     ``capacity`` tokens and a last one that may be shorter.  ``start`` counts
     the document's tokens before the piece; ``ids`` holds them as
-    little-endian unsigned 32-bit numbers.  A null or empty text is one piece
+    little-endian unsigned 32-bit numbers.  ``task`` and ``nth`` number the pieces
+    of each length where they were made, for ``pack_pieces``.  A null or empty text is one piece
     that holds ``end_id`` alone.  Repeated rows give repeated pieces; other
     columns are ignored.  ``tokenizer_path`` is a BPE file with word ends of the
     tokenizers library, read where the job is started.
@@ -46,7 +60,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     end, step = np.uint32(end_id).tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordPieces(vocabulary.value, spaced=False)
+        words, numbers = WordPieces(vocabulary.value, spaced=False), _Numbers(capacity)
         for batch in in_parts(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
@@ -54,7 +68,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at:at + step]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, part))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+            yield numbers.add_to(pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES)
 
@@ -138,32 +152,22 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give every row of ``pieces`` a place: adds sequence_id and offset.
 
-    ``pieces`` needs a column ``length`` (1 to ``capacity``); its other
-    columns are carried along.  Each sequence is filled from 0 without gaps.
-    An empty table stays empty.
+    ``pieces`` needs the columns ``length`` (1 to ``capacity``), ``task`` and
+    ``nth`` as ``token_pieces`` makes them; the last two are dropped, and all others
+    are carried along.  Each sequence is filled from 0 without gaps.  An empty
+    table stays empty.
     """
-    spark, schema = pieces.sparkSession, pieces.schema
-    numbered_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema) + ", _task int, _nth long"
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(capacity + 1, np.int64)
-        task = TaskContext.get().partitionId()
-        for batch in batches:
-            length = batch["length"].to_numpy()
-            nth = batch.groupby("length").cumcount().to_numpy() + seen[length]
-            seen += np.bincount(length, minlength=capacity + 1)
-            yield batch.assign(_task=task, _nth=nth)
-
-    numbered = stage(pieces.mapInPandas(number, numbered_schema), "packing-pieces")
-    counts = stage(numbered.groupBy("length", "_task").count(), "packing-counts")
+    spark, names = pieces.sparkSession, [c for c in pieces.columns if c not in ("task", "nth")]
+    numbered = stage(pieces, "packing-pieces")
+    counts = stage(numbered.groupBy("length", "task").count(), "packing-counts")
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     runs = np.array(sorted(plan_sequences(histogram, capacity)), np.int64).reshape(-1, 6)
     plan = spark.sparkContext.broadcast(runs)
 
-    before = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("length", "_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    ranked = numbered.join(starts, ["length", "_task"]).select(
-        *schema.names, (F.col("_before") + F.col("_nth")).alias("_rank"))
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    ranked = numbered.join(starts, ["length", "task"]).select(
+        *names, (F.col("_before") + F.col("nth")).alias("_rank"))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         length_of, first, _, sequence, each, offset = plan.value.T
@@ -176,7 +180,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             yield batch.drop(columns="_rank").assign(
                 sequence_id=sequence[run] + nth // each[run], offset=offset[run] + nth % each[run] * length)
 
-    packed_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    packed_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.select(*names).schema)
     return ranked.mapInPandas(look_up, packed_schema + ", sequence_id long, offset long")
 
 

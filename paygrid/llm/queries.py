@@ -98,7 +98,7 @@ def is_contaminated() -> Column:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of each piece of a document in sequences of 2048 tokens."""
     pieces = packing.token_pieces(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
-    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "task", "nth"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

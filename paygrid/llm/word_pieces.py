@@ -8,9 +8,9 @@ than texts, so each task keeps the words it has met.
 from __future__ import annotations
 
 import re
+import struct
 import unicodedata
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # White space as the tokenizers' patterns see it: Python also counts the four
@@ -34,14 +34,18 @@ class WordPieces(dict):
     ``spaced``: words carry the white space before them, as byte-level
     vocabularies want it; otherwise white space is dropped and letters are
     lower-cased, as in vocabularies with word ends.
+
+    Holds at most about ``most_words``.  When half of them are new, the older half
+    goes, except for words that were met again meanwhile.
     """
 
-    def __init__(self, tokenizer_json: str, spaced: bool, most_words: int = 300_000):
+    def __init__(self, tokenizer_json: str, spaced: bool, most_words: int = 600_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.letters = byte_letters()
         self.spaced, self.most_words = spaced, most_words
+        self.older: dict[str, bytes] = {}
 
     def words(self, text: str) -> list[str]:
         if self.spaced or any(c in text for c in "\x1c\x1d\x1e\x1f"):
@@ -50,21 +54,26 @@ class WordPieces(dict):
 
     def of(self, text: str) -> list[bytes]:
         """The ids of each word of ``text``."""
-        if len(self) > self.most_words:
+        if 2 * len(self) > self.most_words:
+            self.older = dict(self)
             self.clear()
         return list(map(self.__getitem__, self.words(text)))
 
     def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(_TAIL)
-        if core and core != word and self._plain(core):
-            ids = self[core] + self[word[len(core):]]
-        elif self._plain(word):
-            ids = self._ids(t.id for t in self.model.tokenize(self._as_bytes(word)))
-        else:
-            ids = self._ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._tokenised(word)
         self[word] = ids
         return ids
 
+    def _tokenised(self, word: str) -> bytes:
+        if self._plain(word):
+            return self._ids([t.id for t in self.model.tokenize(self._as_bytes(word))])
+        core = word.rstrip(_TAIL)
+        if core and core != word and self._plain(core):
+            return self[core] + self[word[len(core):]]
+        return self._ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
     def _plain(self, word: str) -> bool:
         """Letters only (after at most one blank), which no normalisation
         changes except lower-casing: one word for the tokenizer."""
@@ -82,5 +91,5 @@ class WordPieces(dict):
         return word.encode("utf-8").decode("latin-1").translate(self.letters)
 
     @staticmethod
-    def _ids(ids) -> bytes:
-        return np.fromiter(ids, "<u4").tobytes()
+    def _ids(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
