@@ -13,14 +13,12 @@ texts is scored as one matrix product per n.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paygrid.llm.batches import in_parts
 from paygrid.llm.samples import labelled_sample
 
 UNKNOWN = "und"
@@ -88,22 +86,18 @@ def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     everything without a model.  All other columns are kept as they are; a
     column named lang_pred or score is replaced.
     """
-    fitted = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
-    docs = docs.select(*kept)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = fitted.value
-        for batch in in_parts(batches):
-            known = np.array([model is not None and has_letter(t) for t in batch["text"]], bool)
-            lang, score = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
-            where = np.flatnonzero(known)
-            for at in range(0, len(where), 256):
-                part = where[at:at + 256]
-                scores = model.scores(batch["text"].iloc[part].tolist())
-                best = scores.argmax(1)
-                lang[part], score[part] = np.array(model.langs, object)[best], scores.max(1)
-            yield batch.assign(lang_pred=lang, score=score)
-
-    return docs.mapInPandas(predict, fields + ", lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+        where = np.flatnonzero([model is not None and has_letter(t) for t in texts])
+        for at in range(0, len(where), 256):
+            part = where[at:at + 256]
+            scores = model.scores(texts.iloc[part].tolist())
+            best = scores.argmax(1)
+            lang[part], score[part] = np.array(model.langs, object)[best], scores.max(1)
+        return pd.DataFrame({"lang_pred": lang, "score": score})
+
+    # Only the text travels to Python and only the result comes back.  Called
+    # non-deterministic, the function runs once even if the result is filtered.
+    guess = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()("text")
+    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")])
+    return docs.select(kept.alias("row"), guess.alias("guess")).select("row.*", "guess.lang_pred", "guess.score")
