@@ -15,9 +15,17 @@ from paygrid.llm.staging import stage as written
 from paygrid.session import scratch_dir
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Texts go to Python workers a thousand at a time, not ten thousand: both
+    sides keep the memory of the largest batch they have had, and a pipeline's
+    stages share their executors."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no recognisable language (null or without letters)
     and fills in the language where it is missing."""
+    _small_batches(spark)
     model = language.fit_language_model(docs)
     found = language.predict_language(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
@@ -37,6 +45,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates: the one with the
     smallest doc_id, or any if none has one.  Different texts that share a
     doc_id all stay."""
+    _small_batches(spark)
     rows = _numbered(docs)
     classes = near_duplicates.near_duplicates(_by_row(rows)).select(F.col("doc_id").alias("row"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
@@ -46,6 +55,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more are benchmark passages."""
+    _small_batches(spark)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     rows = _numbered(docs)
     found = decontamination.benchmark_overlap(_by_row(rows), benchmark).where(is_contaminated())
@@ -61,6 +71,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids in sequences of 2048, one row for each piece of a document."""
+    _small_batches(spark)
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
