@@ -10,7 +10,8 @@ occurrences of rare phrases drop out, since no frequent phrase contains them.
 Each relation is written once, in blocks of a few MB of text that lie where
 their documents lay: only counts of distinct phrases are shuffled, never
 occurrences, so neither a frequent word nor a large group of copies gathers in
-one task.
+one task.  Most phrases are rare, so counts are first added up by hash, and
+names are only spelled out where the hash occurs often enough.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,15 +29,17 @@ from paygrid.llm.membership import KeyFilter
 from paygrid.llm.staging import stage
 
 NO_LANGUAGE = "und"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 #: Separators of pieces become full stops, tabs blanks, A-Z a-z.
 _SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 _NORMAL = bytes.maketrans(_SEPARATORS + b"\t" + bytes(range(65, 91)), b"." * len(_SEPARATORS) + b" " + bytes(range(97, 123)))
 
-#: A block of occurrences: the distinct phrases (one per line), and for each
-#: occurrence the distance from the one before it and its phrase's number.
-BLOCK = "lang string, phrases string, gaps binary, codes binary"
+#: A block of ``size`` occurrences: the distinct phrases (one per line), and for
+#: each occurrence the distance from the one before it and its phrase's number.
+#: All three are compressed, so that the blocks which Spark hands to a worker
+#: together take little memory; the worker opens one at a time.
+BLOCK = "lang string, size long, phrases binary, gaps binary, codes binary"
 
 
 def _blocks(texts: list[bytes], size: int) -> Iterator[bytes]:
@@ -69,19 +73,31 @@ def word_occurrences(docs: DataFrame) -> DataFrame:
 
 
 def _block(lang: str, phrases: list[str], at: np.ndarray, codes: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"lang": [lang], "phrases": ["\n".join(phrases)], "gaps": [np.diff(at, prepend=0).astype("<i4").tobytes()],
-                         "codes": [codes.astype("<i4").tobytes()]})
+    parts = "\n".join(phrases).encode("utf-8"), np.diff(at, prepend=0).astype("<i4").tobytes(), codes.astype("<i4").tobytes()
+    return pd.DataFrame([(lang, len(at), *map(zstandard.compress, parts))], columns=["lang", "size", "phrases", "gaps", "codes"])
+
+
+def _phrases(packed: bytes) -> list[str]:
+    return zstandard.decompress(packed).decode("utf-8").split("\n")
+
+
+def _numbers(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), "<i4")
+
+
+def _keys(lang: str, phrases: list[str]) -> np.ndarray:
+    start = f"{lang}\n"
+    return np.fromiter((xxhash.xxh3_64_intdigest(start + p) for p in phrases), np.uint64, len(phrases))
 
 
 def longer_occurrences(relation: DataFrame, frequent: KeyFilter) -> DataFrame:
     """The relation of phrases one word longer whose parts pass ``frequent``."""
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, phrases, gaps, codes in batch.itertuples(index=False, name=None):
-                phrases, start = phrases.split("\n"), f"{lang}\n"
-                keep = frequent.has(np.fromiter(
-                    (xxhash.xxh64_intdigest(start + p, 42) for p in phrases), np.uint64, len(phrases)))
-                at, codes = np.cumsum(np.frombuffer(gaps, "<i4"), dtype=np.int64), np.frombuffer(codes, "<i4")
+            for lang, _, phrases, gaps, codes in batch.itertuples(index=False, name=None):
+                phrases = _phrases(phrases)
+                keep = frequent.has(_keys(lang, phrases))
+                at, codes = np.cumsum(_numbers(gaps), dtype=np.int64), _numbers(codes)
                 at, codes = at[keep[codes]], codes[keep[codes]]
                 first = np.flatnonzero(at[1:] == at[:-1] + 1)
                 if len(first):
@@ -93,12 +109,27 @@ def longer_occurrences(relation: DataFrame, frequent: KeyFilter) -> DataFrame:
     return relation.mapInPandas(join, BLOCK)
 
 
-def phrase_counts(relation: DataFrame) -> DataFrame:
-    """lang, phrase and how often it occurs, added up over all blocks."""
+def frequent_keys(relation: DataFrame, least: int) -> KeyFilter:
+    """Filter that passes all phrases which occur ``least`` times or more."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, phrases, codes in batch.itertuples(index=False, name=None):
+                yield pd.DataFrame({"key": _keys(lang, _phrases(phrases)).view(np.int64), "n": np.bincount(_numbers(codes))})
+
+    counts = relation.select("lang", "phrases", "codes").mapInPandas(count, "key long, n long")
+    often = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return KeyFilter.of(stage(often.select("key"), "phrase-keys"))
+
+
+def phrase_counts(relation: DataFrame, frequent: KeyFilter) -> DataFrame:
+    """lang, phrase and n, its occurrences, for the phrases that pass ``frequent``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, phrases, codes in batch.itertuples(index=False, name=None):
-                yield pd.DataFrame({"lang": lang, "phrase": phrases.split("\n"), "n": np.bincount(np.frombuffer(codes, "<i4"))})
+                phrases = _phrases(phrases)
+                keep = np.flatnonzero(frequent.has(_keys(lang, phrases)))
+                if len(keep):
+                    yield pd.DataFrame({"lang": lang, "phrase": [phrases[i] for i in keep], "n": np.bincount(_numbers(codes))[keep]})
 
     counts = relation.select("lang", "phrases", "codes").mapInPandas(count, "lang string, phrase string, n long")
     return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
@@ -108,14 +139,14 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tupl
     """(lang, phrase, n, words) for the phrases of up to ``longest`` words that
     occur ``least`` times or more, and (lang, n): all words of each language."""
     relation = stage(word_occurrences(docs), "phrase-occurrences")
-    totals = relation.groupBy("lang").agg(F.sum(F.octet_length("codes") / 4).cast("long").alias("n"))
+    totals = relation.groupBy("lang").agg(F.sum("size").alias("n"))
     found = None
     for length in range(1, longest + 1):
-        counts = phrase_counts(relation).where(F.col("n") >= least).withColumn("words", F.lit(length))
+        frequent = frequent_keys(relation, least)
+        counts = phrase_counts(relation, frequent).where(F.col("n") >= least).withColumn("words", F.lit(length))
         counts = stage(counts, "frequent-phrases")
         found = counts if found is None else found.union(counts)
         if length < longest:
-            frequent = KeyFilter.of(counts.select(F.xxhash64(F.concat("lang", F.lit("\n"), "phrase")).alias("key")))
             relation = stage(longer_occurrences(relation, frequent), "phrase-occurrences")
     return found, totals
 
