@@ -15,6 +15,7 @@ nothing is sorted or ranked, and slots meet their blocks in one join on
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from paygrid.llm.staging import stage
 
 WORDS = r"[^\x20\x09-\x0D]+"
-DOCUMENTS_PER_BUCKET, SLOTS_PER_ROW = 5000, 10_000
+SLOTS_PER_ROW, ROWS_PER_TASK = 10_000, 50
 
 
 def _div(x: Column, y: Column | int) -> Column:
@@ -88,7 +89,7 @@ def document_streams(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     sized = stage(docs.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("hash"), F.coalesce(
         F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size")), "document-sizes")
     targets = stage(source_targets(sized.groupBy("source").agg(F.sum("size").alias("size")), weights, most_repeats), "targets")
-    buckets = max(1, sized.count() // DOCUMENTS_PER_BUCKET)
+    buckets = 1 + math.isqrt(sized.count())  # about as many buckets as documents in each
     targets = targets.withColumnRenamed("size", "source_size").withColumnRenamed("source", "name")
     dealt = sized.join(targets, sized["source"].eqNullSafe(targets["name"])).drop("name").withColumn(
         "bucket", F.pmod("hash", F.lit(buckets)))
@@ -118,9 +119,11 @@ def mix(streams: DataFrame, block: int = 32, slots_per_shard: int = 65_536, seed
     earlier = Window.orderBy("stream").rowsBetween(Window.unboundedPreceding, -1)
     plan = plan.withColumn("earlier", F.coalesce(F.sum("slots").over(earlier), F.lit(0))).withColumn(
         "all", F.sum("slots").over(Window.partitionBy())).where("slots > 0")
-    # In two steps, so that a large source's slots are spread over all tasks.
+    plan = stage(plan, "mix-plan")
+    # Numbered in two steps, so that a large source's slots are spread over many tasks.
+    tasks = 1 + (plan.agg(F.max("all")).first()[0] or 0) // (SLOTS_PER_ROW * ROWS_PER_TASK)
     rows = plan.withColumn("row", F.explode(F.sequence(F.lit(0).cast("long"), _div(F.col("slots") - 1, SLOTS_PER_ROW))))
-    rows = rows.repartition("stream", "row")
+    rows = rows.repartition(tasks, "stream", "row")
     nth = F.explode(F.sequence(F.col("row") * SLOTS_PER_ROW, F.least((F.col("row") + 1) * SLOTS_PER_ROW, F.col("slots")) - 1))
     slots = rows.withColumn("nth", nth).select(
         "stream", shuffled(F.col("earlier") + F.col("nth"), F.col("all"), F.lit(seed)).alias("place"),
@@ -133,6 +136,7 @@ def mix(streams: DataFrame, block: int = 32, slots_per_shard: int = 65_536, seed
     first = F.greatest(F.col("block") * block - F.col("start"), F.lit(0))
     pieces = pieces.select("stream", "block", "start", "doc_id", first.alias("first"),
                            (F.least((F.col("block") + 1) * block - F.col("start"), F.col("size")) - first).alias("words"))
-    return slots.join(pieces, ["stream", "block"]).select(
+    # Spark takes both sides for as small as the rows they are made from.
+    return slots.hint("merge").join(pieces, ["stream", "block"]).select(
         _div(F.col("place"), slots_per_shard).alias("shard"), (F.col("place") % slots_per_shard).alias("slot"),
         "stream", "start", "doc_id", "first", "words")
