@@ -25,8 +25,11 @@ _SCHEMAS: dict[str, T.StructType] = {}
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite only the partitions ``df`` touches (whole table when
     unpartitioned); the table's schema is remembered for reading it back,
-    so an empty table reads back as empty rather than failing."""
-    w = df.write.mode("overwrite")
+    so an empty table reads back as empty rather than failing.
+
+    Rows are gathered by partition first, small ones together and large ones
+    split, so the number of files follows the data, not the number of tasks."""
+    w = df.hint("rebalance", *(partition_by or [])).write.mode("overwrite")
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     w.parquet(path)

@@ -4,14 +4,18 @@ Every job keeps its progress and state in a checkpoint folder, so a stop
 and restart neither loses nor repeats input.  Sinks are restart-safe:
 either Spark's file sink (exactly-once through its metadata log) or
 ``foreachBatch`` writes that overwrite only their own batch partition, so a
-replayed micro-batch replaces what it wrote before.  Jobs whose result per
-key changes over time write an *upsert log* (rows tagged with the batch id)
-and readers keep the latest row per key.
+replayed micro-batch replaces what it wrote before.
+
+Windows are written once, when the watermark has passed them, and never change
+afterwards.  Those still open stay in the stream's state, where
+``open_windows`` reads them, so both together cover all input so far.  The
+login replay, whose codes can still change, writes an *upsert log* instead (rows
+tagged with the batch id) and readers keep the latest row per key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -92,6 +96,19 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
 
 
+def write_closed(result: DataFrame, out_dir: str) -> DataFrame:
+    """Process what is available and return the windows that have closed so
+    far (``closed``); the stream's progress and open windows are in ``checkpoint``."""
+    path = f"{out_dir}/closed"
+    run_available(result.writeStream.format("parquet").option("path", path).outputMode("append"), f"{out_dir}/checkpoint")
+    return result.sparkSession.read.schema(result.schema).parquet(path)
+
+
+def open_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """State (``key``, ``value``) of the windows that the watermark has not passed."""
+    return spark.read.format("statestore").load(f"{out_dir}/checkpoint")
+
+
 # ---- access log archive ----------------------------------------------------
 
 def access_log_archive(spark: SparkSession, data_dir: str, out_dir: str, **opts) -> DataFrame:
@@ -108,10 +125,9 @@ def access_log_archive(spark: SparkSession, data_dir: str, out_dir: str, **opts)
 def weekly_hours(spark: SparkSession, data_dir: str, out_dir: str, lateness: str = "14 days", **opts) -> DataFrame:
     """Worked time per document in Friday-to-Thursday event-time windows.
 
-    Copies of a mark are dropped within the watermark; the windowed
-    aggregate's state is evicted once the watermark passes a window.  The
-    update stream goes to an upsert log, so the final table holds the last
-    value of every window even for windows still open when input ends."""
+    Copies of a mark are dropped within the watermark.  A window becomes final,
+    and leaves the state, once the watermark passes it; windows still open are
+    returned with what they hold so far."""
     src = table_stream(spark, data_dir, "clock_mark", _schema(spark, data_dir, "clock_mark"), **opts)
     valid = (src.where(F.col("document").isNotNull() & F.col("exit_ts").isNotNull()
                        & (F.col("exit_ts") > F.col("entry_ts")))
@@ -119,15 +135,19 @@ def weekly_hours(spark: SparkSession, data_dir: str, out_dir: str, lateness: str
              .withWatermark("et", lateness)
              .dropDuplicatesWithinWatermark(["feed_file", "seq"]))
     minutes = F.timestamp_diff("MINUTE", F.date_trunc("MINUTE", "entry_ts"), F.date_trunc("MINUTE", "exit_ts"))
+
+    def row(document: str, start: str, marks: str, worked: str) -> list[Column]:
+        return [F.col(document).alias("document"), _from_us(F.unix_micros(start)).alias("window_start"),
+                F.col(marks).alias("marks"), F.col(worked).alias("worked_minutes")]
+
     # Windows are aligned to 1970-01-01 (a Thursday); one day of offset
     # makes every window start on a Friday at 00:00.
-    agg = (valid.groupBy("document", F.window("et", "7 days", "7 days", "1 day").alias("w"))
-           .agg(F.count(F.lit(1)).alias("marks"), F.sum(minutes).cast("long").alias("worked_minutes"))
-           .select("document", _from_us(F.unix_micros("w.start")).alias("window_start"), "marks",
-                   "worked_minutes"))
-    w = agg.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out_dir}/log", schema=agg.schema))
-    run_available(w, f"{out_dir}/checkpoint")
-    return latest_per_key(spark, f"{out_dir}/log", ["document", "window_start"])
+    weeks = (valid.groupBy("document", F.window("et", "7 days", "7 days", "1 day").alias("w"))
+             .agg(F.count(F.lit(1)).alias("marks"), F.sum(minutes).alias("worked_minutes"))
+             .select(*row("document", "w.start", "marks", "worked_minutes")))
+    closed = write_closed(weeks, out_dir)
+    return closed.unionByName(open_windows(spark, out_dir).select(
+        *row("key.document", "key.window.start", "value.count", "value.sum")))
 
 
 # ---- first mark per employee-day ---------------------------------------------
@@ -192,28 +212,38 @@ def login_replay_stream(spark: SparkSession, data_dir: str, links: DataFrame, ou
 
 # ---- failed-login alerts ------------------------------------------------------
 
-ALERT_OUT = T.StructType([
-    T.StructField("username_key", T.StringType()), T.StructField("event_id", T.LongType()),
-    T.StructField("ts_us", T.LongType()), T.StructField("failures_20m", T.LongType()),
-])
-ALERT_STATE = "ids array<long>, ts array<long>, failed array<boolean>, told array<long>"
+ALERTS = "username_key string, event_id long, ts_us long, failures_20m long"
+ALERT_STATE = "event_id array<long>, us array<long>, failed array<boolean>, own array<boolean>"
 
 
 def failed_login_alerts(spark: SparkSession, data_dir: str, out_dir: str, lateness: str = "2 days",
                         **opts) -> DataFrame:
-    """One alert per login attempt reaching five wrong passwords in 20 minutes,
-    with the count after all late rows."""
+    """One alert per login attempt reaching five wrong passwords in 20 minutes.
+
+    Attempts are kept by username and 20 minutes of event time, wrong passwords
+    also with the next 20 minutes, so a group holds all that its attempts
+    can see, however many an account has.  Alerts are written when the watermark
+    passes the group's end; those of groups still open are added as they stand."""
     src = table_stream(spark, data_dir, "access_log", _schema(spark, data_dir, "access_log"), **opts)
-    logins = (src.where(F.lower(F.trim("action")) == "login")
-              .select("event_id", "ts", name_key("username").alias("username_key"), "password_ok")
-              .withColumn("et", event_time("ts")).withWatermark("et", lateness))
-    alerts = (logins.groupBy("username_key")
-              .applyInPandasWithState(sf.failure_alert_state, ALERT_OUT, ALERT_STATE, "append",
-                                      GroupStateTimeout.NoTimeout)
-              .select("event_id", "username_key", _from_us("ts_us").alias("ts"), "failures_20m"))
-    w = alerts.writeStream.outputMode("append").foreachBatch(_batch_writer(f"{out_dir}/log", schema=alerts.schema))
-    run_available(w, f"{out_dir}/checkpoint")
-    return latest_per_key(spark, f"{out_dir}/log", ["event_id"]).select("event_id", "username_key", "ts", "failures_20m")
+    us = epoch_micros("ts")
+    own = F.floor(us / sf.WINDOW_MICROS)
+    failed = F.coalesce(~F.col("password_ok"), F.lit(False))
+    places = F.filter(F.array(F.struct(own.alias("bucket"), F.lit(True).alias("own")),
+                              F.struct((own + 1).alias("bucket"), F.lit(False).alias("own"))), lambda p: p["own"] | failed)
+    attempts = (src.where(F.lower(F.trim("action")) == "login").withColumn("et", event_time("ts"))
+                .withWatermark("et", lateness)
+                .select("event_id", name_key("username").alias("username_key"), us.alias("us"), failed.alias("failed"),
+                        "et", F.explode(places).alias("at"))
+                .select("*", "at.*").drop("at"))
+
+    def shown(alerts: DataFrame) -> DataFrame:
+        return alerts.select("event_id", "username_key", _from_us("ts_us").alias("ts"), "failures_20m")
+
+    final = attempts.groupBy("username_key", "bucket").applyInPandasWithState(
+        sf.alerts_at_close, ALERTS, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    closed = write_closed(shown(final), out_dir)
+    groups = open_windows(spark, out_dir).select("key.username_key", "value.groupState.*")
+    return closed.unionByName(shown(groups.mapInPandas(sf.alerts_so_far, ALERTS)))
 
 
 # ---- uploaded operations files -------------------------------------------------
@@ -222,12 +252,27 @@ def ops_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str, **opts)
     """Ingest uploaded operations files as they arrive, with the batch
     ingest's tables and commit protocol (micro-batch id = ingest batch id)."""
     src = table_stream(spark, data_dir, "feed_doc", _schema(spark, data_dir, "feed_doc"), **opts)
+    return _ingest_stream(src, out_dir)
+
+
+def _ingest_stream(docs: DataFrame, out_dir: str) -> DataFrame:
     target = f"{out_dir}/ingest"
 
     def each(df: DataFrame, batch_id: int) -> None:
         ingest_batch(df, target, f"s{batch_id:010d}")
 
-    run_available(src.writeStream.foreachBatch(each), f"{out_dir}/checkpoint")
-    return committed_ops(spark, target)
+    run_available(docs.writeStream.foreachBatch(each), f"{out_dir}/checkpoint")
+    return committed_ops(docs.sparkSession, target)
+
 
+def folder_stream_ingest(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int = 10_000) -> DataFrame:
+    """Ingest operations files that are dropped into ``folder`` as they are.
 
+    Each file is one document with its path as name; a file is read once,
+    however often the job is stopped and started.  Returns all rows ingested."""
+    files = (spark.readStream.format("binaryFile")
+             .schema("path string, modificationTime timestamp, length long, content binary")
+             .option("pathGlobFilter", "*.xml").option("maxFilesPerTrigger", max_files_per_trigger).load(folder))
+    docs = files.select(F.xxhash64("path").alias("doc_id"), F.col("path").alias("file_name"),
+                        F.col("modificationTime").alias("received_at"), F.col("content").cast("string").alias("body"))
+    return _ingest_stream(docs, out_dir)

@@ -97,41 +97,42 @@ def first_mark_state(key, batches, state):
     yield first
 
 
-def failure_alert_state(key, batches, state):
-    """Alert for each login attempt whose trailing-window wrong-password count
-    reaches the threshold, and again whenever late rows raise that count: the
-    latest alert of an attempt has its full count.  Rows leave the state once
-    they are older than the watermark minus the window."""
+def alerts_in(username, event_id, us, failed, own):
+    """Alerts of one username's attempts: those of the group's ``own`` that see
+    five wrong passwords or more in the 20 minutes up to them, with the number.
+    Repeated rows of an attempt count once."""
     import numpy as np
     import pandas as pd
 
-    if state.exists:
-        ids, ts, failed, told = (list(x) for x in state.get)
-        buf = pd.DataFrame({"event_id": ids, "us": ts, "failed": failed, "told": told})
-    else:
-        buf = pd.DataFrame({"event_id": [], "us": [], "failed": [], "told": []})
-    frames = [buf]
+    b = pd.DataFrame({"event_id": event_id, "us": us, "failed": failed, "own": own}).drop_duplicates("event_id")
+    times = b["us"].to_numpy(np.int64)
+    wrong = np.sort(times[b["failed"].to_numpy(bool)])
+    seen = np.searchsorted(wrong, times, side="right") - np.searchsorted(wrong, times - WINDOW_MICROS, side="left")
+    alert = (seen >= LOCKOUT_FAILURES) & b["own"].to_numpy(bool)
+    return pd.DataFrame({"username_key": username, "event_id": b["event_id"].to_numpy(np.int64)[alert],
+                         "ts_us": times[alert], "failures_20m": seen[alert].astype(np.int64)})
+
+
+def alerts_at_close(key, batches, state):
+    """Gather the attempts of one username and 20 minutes; give their alerts
+    when the watermark has passed the end, and forget them."""
+    username, bucket = key
+    if state.hasTimedOut:
+        attempts = state.get
+        state.remove()
+        yield alerts_in(username, *attempts)
+        return
+    gathered = [list(column) for column in state.get] if state.exists else [[], [], [], []]
     for pdf in batches:
-        frames.append(pd.DataFrame({
-            "event_id": pdf["event_id"].to_numpy(), "us": _micros(pdf["ts"]),
-            "failed": pdf["password_ok"].astype("boolean").fillna(True).eq(False).to_numpy(),
-            "told": 0}))
-    b = pd.concat(frames, ignore_index=True).drop_duplicates("event_id").sort_values(["us", "event_id"])
-    us = b["us"].to_numpy(dtype=np.int64)
-    fail_us = np.sort(us[b["failed"].to_numpy(dtype=bool)])
-    # failures with ts in [t - window, t]
-    hi = np.searchsorted(fail_us, us, side="right")
-    lo = np.searchsorted(fail_us, us - WINDOW_MICROS, side="left")
-    cnt = hi - lo
-    told = b["told"].to_numpy(dtype=np.int64)
-    new = (cnt >= LOCKOUT_FAILURES) & (cnt > told)
-    out = pd.DataFrame({"username_key": [key[0]] * int(new.sum()),
-                        "event_id": b["event_id"].to_numpy(dtype=np.int64)[new],
-                        "ts_us": us[new], "failures_20m": cnt[new].astype(np.int64)})
-    told = np.where(new, cnt, told)
-    wm = state.getCurrentWatermarkMs() * 1000
-    keep = us >= wm - WINDOW_MICROS
-    state.update((b["event_id"].to_numpy(dtype=np.int64)[keep].tolist(), us[keep].tolist(),
-                  b["failed"].to_numpy(dtype=bool)[keep].tolist(), told[keep].tolist()))
-    if len(out):
-        yield out
+        for column, name in zip(gathered, ("event_id", "us", "failed", "own")):
+            column.extend(pdf[name].tolist())
+    state.update(tuple(gathered))
+    state.setTimeoutTimestamp((int(bucket) + 1) * WINDOW_MICROS // 1000)
+
+
+def alerts_so_far(batches):
+    """Alerts of gathered groups (username_key and the four columns as arrays)."""
+    for pdf in batches:
+        for group in pdf.itertuples(index=False):
+            if sum(group.failed) >= LOCKOUT_FAILURES:
+                yield alerts_in(*group)

@@ -87,6 +87,9 @@ def test_mark_archive_round_trip(spark, small_dir):
     path = os.path.join(tempfile.mkdtemp(), "marks")
     jobs.write_marks_by_pay_week(src, path)
     jobs.write_marks_by_pay_week(src, path)          # rewrite replaces, never adds
+    weeks = [name for name in os.listdir(path) if name.startswith("pay_week=")]
+    files = sum(name.endswith(".parquet") for week in weeks for name in os.listdir(os.path.join(path, week)))
+    assert files == len(weeks)                       # not one for each task
     back = jobs.read_marks_by_pay_week(spark, path).toPandas()
     expected = src.toPandas()
     assert diff(back.drop(columns=["pay_week"]), expected) is None

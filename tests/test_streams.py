@@ -96,3 +96,25 @@ def test_ops_stream_matches_batch_ingest(spark, small_dir):
     got = jobs.ops_stream_ingest(spark, src, out).toPandas()
     want = fq.ops_feed_ingest(spark, small_dir).toPandas()
     assert diff(got, want) is None, diff(got, want)
+
+
+def test_files_dropped_into_a_folder_are_ingested_once(spark):
+    """Made-up files; the second one arrives between two runs, a third is refused."""
+    source, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+
+    def drop(name, day, *documents):
+        marks = "".join(f'<EliminarEmpleado ValorDocumentoIdentidad="{d}"/>' for d in documents)
+        with open(os.path.join(source, name), "wb") as f:
+            f.write(f'\ufeff<?xml version="1.0"?><Operaciones><FechaOperacion Fecha="{day}">{marks}'
+                    "</FechaOperacion></Operaciones>".encode())
+
+    def ingested():
+        return sorted((str(r.op_date), r.position, r.document) for r in jobs.folder_stream_ingest(spark, source, out).collect())
+
+    drop("a.xml", "2026-03-02", "1", "2")
+    first = [("2026-03-02", 1, "1"), ("2026-03-02", 2, "2")]
+    assert ingested() == first
+    drop("b.xml", "2026-03-03", "1")
+    with open(os.path.join(source, "c.xml"), "w") as f:
+        f.write("<Operaciones>")
+    assert ingested() == ingested() == [*first, ("2026-03-03", 1, "1")]
