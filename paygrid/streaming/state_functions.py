@@ -120,7 +120,8 @@ def alerts_at_close(key, batches, state):
     if state.hasTimedOut:
         attempts = state.get
         state.remove()
-        yield alerts_in(username, *attempts)
+        if sum(attempts[2]) >= LOCKOUT_FAILURES:
+            yield alerts_in(username, *attempts)
         return
     gathered = [list(column) for column in state.get] if state.exists else [[], [], [], []]
     for pdf in batches:
