@@ -2,12 +2,13 @@
 
 Each rule is a condition under which a document is rejected.  Rules run one
 after the other, and a rejected document skips the rest.  The order comes from
-a sample: the rule that rejects most for the time it takes goes first.  The
-order changes the cost, never the verdict.
+a sample: next is always the rule that rejects most, for the time it takes, of
+what the rules before it let pass.  The order changes the cost, never the verdict.
 """
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable
 from functools import reduce
@@ -88,14 +89,42 @@ def junk_rules() -> dict[str, Column]:
     }
 
 
-def ordered_by_yield(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
-    """Names of the rules, most rejections per second on ``sample`` first."""
-    gain = {}
-    for name, rule in rules.items():
+def rule_costs(sample: DataFrame, rules: dict[str, Column], repeats: int = 8) -> dict[str, float]:
+    """Seconds that each rule takes on ``sample``, as a power of four.
+
+    Each is applied to every row ``repeats`` times in one job, less the time of a
+    job without a rule.  The coarse steps keep the order of the rules the same
+    when times vary from run to run."""
+    rows = sample.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+
+    def seconds(rule: Column) -> float:
         began = time.perf_counter()
-        rejected = sample.where(rule).count()
-        gain[name] = rejected / (time.perf_counter() - began)
-    return sorted(rules, key=lambda name: -gain[name])
+        rows.agg(F.count_if(rule & (F.col("again") > 0))).collect()
+        return time.perf_counter() - began
+
+    idle = min(seconds(F.col("n_words") < 0) for _ in range(3))
+    return {name: 4.0 ** round(math.log(max(seconds(rule) - idle, 0.05), 4)) for name, rule in rules.items()}
+
+
+def ordered_by_yield(sample: DataFrame, rules: dict[str, Column], costs: dict[str, float]) -> list[str]:
+    """Names of the rules: next is always the one with most rejections for its
+    cost among the rows of ``sample`` that those before it let pass."""
+    names = list(rules)
+    broken = F.array(*[F.coalesce(rules[name], F.lit(False)) for name in names])
+    left = [(row["broken"], row["count"]) for row in sample.groupBy(broken.alias("broken")).count().collect()]
+    order: list[str] = []
+    while len(order) < len(names):
+        rejected = {name: sum(n for broken, n in left if broken[i]) for i, name in enumerate(names) if name not in order}
+        best = max(rejected, key=lambda name: (rejected[name] / costs[name], -costs[name]))
+        order.append(best)
+        left = [(broken, n) for broken, n in left if not broken[names.index(best)]]
+    return order
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    measured = docs.select(F.col("doc_id").cast("long"), "text", text_measures(F.col("text")).alias("measures"))
+    return measured.select("doc_id", "text", "measures.*").withColumn(
+        "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
 def apply_rules(docs: DataFrame, rules: dict[str, Column] | None = None, sample_rows: int = 2000) -> DataFrame:
@@ -107,14 +136,12 @@ def apply_rules(docs: DataFrame, rules: dict[str, Column] | None = None, sample_
     default); a rule that is null for a document does not reject it.
 
     Null and empty texts have no words and fail the base rule.  One row is
-    returned for each row; other columns are ignored.  ``sample_rows`` bounds
-    the sample that only the order of the rules is taken from.
+    returned for each row; other columns are ignored.  Only the order of the
+    rules is taken from a sample of about ``sample_rows``.
     """
     rules = junk_rules() if rules is None else rules
-    measured = docs.select(F.col("doc_id").cast("long"), "text", text_measures(F.col("text")).alias("measures"))
-    measured = measured.select("doc_id", "text", "measures.*").withColumn(
-        "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-    sample = stage(measured.limit(sample_rows), "rule-sample").where("NOT base_failed")
-    rejected = reduce(Column.__or__, [F.coalesce(rules[name], F.lit(False)) for name in ordered_by_yield(sample, rules)],
-                      F.col("base_failed"))
-    return measured.withColumn("kept", ~rejected).drop("text")
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    sample = stage(_measured(docs.sample(share, seed=1)), "rule-sample").where("NOT base_failed")
+    order = ordered_by_yield(sample, rules, rule_costs(sample, rules))
+    rejected = reduce(Column.__or__, [F.coalesce(rules[name], F.lit(False)) for name in order], F.col("base_failed"))
+    return _measured(docs).withColumn("kept", ~rejected).drop("text")

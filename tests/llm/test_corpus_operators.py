@@ -211,3 +211,11 @@ def test_documents_without_or_with_a_shared_id_are_judged_by_their_text(spark, s
 
     assert left(corpus_pipeline.without_benchmarks) == sorted(rows[2:], key=str)
     assert left(corpus_pipeline.one_of_each) == sorted([(1, item), (1, one), (4, two)], key=str)
+
+
+def test_a_repeated_id_is_sampled_once(spark):
+    """Made-up rows: one doc_id holds three quarters of them."""
+    docs = spark.range(200).select(F.greatest("id", F.lit(150)).alias("doc_id"), F.lit("some text").alias("text"),
+                                   F.lit(1).alias("quality"))
+    sample, counts = labelled_sample(docs, docs, "quality", 1000)
+    assert list(sample["doc_id"]) == list(range(150, 200)) and counts == {1: 200}
