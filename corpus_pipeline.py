@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paygrid.llm import decontamination, language, near_duplicates, packing, pii
 from paygrid.llm.queries import is_contaminated, tokenizer_file
-from paygrid.llm.staging import stage as written
+from paygrid.sources.staging import stage as written
 from paygrid.session import scratch_dir
 
 

@@ -10,6 +10,7 @@ from paygrid.functions.dates import epoch_micros, iso_date
 from paygrid.functions.text import name_key
 from paygrid.operators.ranking import next_in_key
 from paygrid.session import ship_by_value
+from paygrid.sources.staging import stage
 
 # Login rule: an account locks while it has this many wrong passwords
 # within the trailing window (bounds included).
@@ -120,10 +121,10 @@ def login_replay(access_log: DataFrame, links: DataFrame, partitions: int | None
       rows."""
     width = LOCKOUT_WINDOW_MINUTES * 60 * 1_000_000
     us, bucket = F.col("us"), F.floor(F.col("us") / width)
-    attempts = with_account(
+    attempts = stage(with_account(
         access_log.where(_is("login")).select("event_id", "ts", "username", "password_ok", "ip"), links).select(
         "event_id", "ts", "ip", "account", "account_key", epoch_micros("ts").alias("us"),
-        F.coalesce(~F.col("password_ok"), F.lit(False)).alias("failed")).checkpoint()
+        F.coalesce(~F.col("password_ok"), F.lit(False)).alias("failed")), "login-attempts")
     known = attempts.where(F.col("account_key").isNotNull())
 
     n = partitions or int(access_log.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paygrid.functions.text import blank_to_null, name_key
+from paygrid.operators.components import connected_components
+from paygrid.sources.staging import stage
 
 NOT_FOUND = 50001
 DUPLICATE_DOCUMENT = 50004
@@ -102,18 +109,67 @@ def terminate_direct(requests: DataFrame, roster: DataFrame) -> DataFrame:
         "op_date")
 
 
-def hire_result_codes(hire_op: DataFrame, jobs: DataFrame) -> DataFrame:
+def _first_of_both(pending: DataFrame) -> DataFrame:
+    """Requests that are the first pending one of their document and of their name."""
+    firsts = pending
+    for key in ("doc_key", "name_key"):
+        first = pending.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("ord").alias(f"first_{key}"))
+        firsts = firsts.join(first, key, "left")
+    return firsts.where((F.col("doc_key").isNull() | (F.col("ord") == F.col("first_doc_key")))
+                        & (F.col("name_key").isNull() | (F.col("ord") == F.col("first_name_key")))).select(
+        "ord", "doc_key", "name_key")
+
+
+def _without_beaten(pending: DataFrame, winners: DataFrame) -> DataFrame:
+    """Requests neither among the winners nor later than one with the same document or name."""
+    for key in ("doc_key", "name_key"):
+        won = winners.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("ord").alias(f"won_{key}"))
+        pending = pending.join(won, key, "left").where(
+            F.col(f"won_{key}").isNull() | (F.col("ord") < F.col(f"won_{key}")))
+    return pending.join(winners.select("ord"), "ord", "left_anti").select("ord", "doc_key", "name_key")
+
+
+def _settled_in_order(pending: DataFrame) -> DataFrame:
+    """Successful requests among ``pending``, by one pass in order over each
+    group of requests that documents and names link.  A task reads its requests
+    in batches and remembers only the documents and names taken in one group."""
+    document, name = F.concat(F.lit("document "), "doc_key"), F.concat(F.lit("name "), "name_key")
+    linked = pending.select(document.alias("a"), name.alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    groups = connected_components(linked)
+    key = F.coalesce(document, name)
+    grouped = pending.withColumn("node", key).join(groups, "node", "left").select(
+        F.coalesce("component", "node").alias("group"), "ord.*", "doc_key", "name_key")
+
+    def winners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, taken = None, set()
+        for batch in batches:
+            wins = np.zeros(len(batch), dtype=bool)
+            for i, (group, *keys) in enumerate(zip(batch["group"], batch["doc_key"], batch["name_key"])):
+                if group != current:
+                    current, taken = group, set()
+                keys = {(kind, key) for kind, key in enumerate(keys) if not pd.isna(key)}
+                wins[i] = taken.isdisjoint(keys)
+                if wins[i]:
+                    taken |= keys
+            yield batch[wins].drop(columns="group")
+
+    order = ["op_date", "feed_file", "seq"]
+    won = grouped.repartition("group").sortWithinPartitions("group", *order).mapInPandas(
+        winners, grouped.drop("group").schema)
+    return won.select(F.struct(*order).alias("ord"), "doc_key", "name_key")
+
+
+def hire_result_codes(hire_op: DataFrame, jobs: DataFrame, rounds: int = 2) -> DataFrame:
     """Result code of the direct hire action for every hire request.
 
     Requests are taken in (op_date, feed_file, seq) order; a request succeeds
     when its job is known and no earlier *successful* request used its
     document or its name.  Successes depend on each other only through those
-    two keys, so they are found in rounds: a pending request that is the
-    first pending one of both its document and its name group must succeed,
-    and every later pending request sharing a key with a new success fails.
-    Each round is a few shuffles on the keys and settles at least the first
-    pending request, so the rounds end; their number is the length of the
-    longest chain of competing requests (a handful in practice).
+    two keys.  First come ``rounds`` rounds over all requests at once: the first
+    pending one of both its document and its name succeeds, and later ones that
+    share a key with it fail.  That settles documents and names with very many
+    requests.  What is left are chains of competing requests, which are settled
+    group by group in one pass, however long they are.
     """
     base = (hire_op.dropDuplicates(["feed_file", "seq"])
             .select("feed_file", "seq", "op_date", "document",
@@ -123,33 +179,15 @@ def hire_result_codes(hire_op: DataFrame, jobs: DataFrame) -> DataFrame:
     known = F.broadcast(jobs.select("job_key").distinct().withColumn("job_known", F.lit(True)))
     base = base.join(known, "job_key", "left").withColumn("job_known", F.coalesce("job_known", F.lit(False)))
 
-    cand = base.where("job_known").select("ord", "doc_key", "name_key")
-    spark = hire_op.sparkSession
-    from paygrid.session import checkpoint_root
-    checkpoint_root(spark)
-    winners = spark.createDataFrame([], cand.schema)
-    pending = cand
-    while True:
-        pending = pending.checkpoint()
-        if pending.isEmpty():
-            break
-        first_doc = (pending.where(F.col("doc_key").isNotNull()).groupBy("doc_key")
-                     .agg(F.min("ord").alias("ord")).select("ord", F.lit(True).alias("fd")))
-        first_name = (pending.where(F.col("name_key").isNotNull()).groupBy("name_key")
-                      .agg(F.min("ord").alias("ord")).select("ord", F.lit(True).alias("fn")))
-        new = (pending.join(first_doc, "ord", "left").join(first_name, "ord", "left")
-               .where((F.col("doc_key").isNull() | F.col("fd").isNotNull())
-                      & (F.col("name_key").isNull() | F.col("fn").isNotNull()))
-               .select("ord", "doc_key", "name_key")).checkpoint()
-        winners = winners.unionByName(new)
-        nd = new.where(F.col("doc_key").isNotNull()).groupBy("doc_key").agg(F.min("ord").alias("wd"))
-        nn = new.where(F.col("name_key").isNotNull()).groupBy("name_key").agg(F.min("ord").alias("wn"))
-        pending = (pending.join(new.select("ord"), "ord", "left_anti")
-                   .join(nd, "doc_key", "left").join(nn, "name_key", "left")
-                   .where(~(F.coalesce(F.col("wd") < F.col("ord"), F.lit(False))
-                            | F.coalesce(F.col("wn") < F.col("ord"), F.lit(False))))
-                   .select("ord", "doc_key", "name_key"))
-    wins = winners.checkpoint()
+    pending = stage(base.where("job_known").select("ord", "doc_key", "name_key"), "hire-requests")
+    won = []
+    for _ in range(rounds):
+        won.append(stage(_first_of_both(pending), "hires"))
+        pending = stage(_without_beaten(pending, won[-1]), "hire-requests")
+    if not pending.isEmpty():
+        won.append(stage(_settled_in_order(pending), "hires"))
+    wins = reduce(DataFrame.unionByName, won)
+
     first_doc_win = (wins.where(F.col("doc_key").isNotNull()).groupBy("doc_key")
                      .agg(F.min("ord").alias("wd")))
     first_name_win = (wins.where(F.col("name_key").isNotNull()).groupBy("name_key")

@@ -3,6 +3,9 @@ withheld and paid."""
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,16 +18,63 @@ MARK = ("struct<entry_ts:timestamp_ntz,exit_ts:timestamp_ntz,ordinary_hours:int,
 LINE = "struct<kind:string,amount:decimal(14,2),balance:decimal(16,2)>"
 
 
+def _account() -> F.Column:
+    return F.upper(F.rtrim("bank_account")).alias("bank_account")
+
+
 def bank_transfers(weekly: DataFrame, roster: DataFrame, last_day: F.Column) -> DataFrame:
     """One transfer per ended pay week and bank account: the positive nets of
     everyone paid to that account.  Weeks that never closed are paid too."""
-    account = F.upper(F.rtrim(F.col("bank_account"))).alias("bank_account")
     return (weekly.where((F.col("net") > 0) & (F.col("week_end") <= last_day))
-            .join(roster.select("document", account), "document")
+            .join(roster.select("document", _account()), "document")
             .groupBy("week_start", "bank_account")
             .agg(F.sum("net").cast("decimal(18,2)").alias("amount"), F.count(F.lit(1)).alias("employees")))
 
 
+def transfer_corrections(paid: tuple[DataFrame, DataFrame], due: tuple[DataFrame, DataFrame],
+                         last_day: F.Column) -> DataFrame:
+    """What employees are still owed (or were overpaid, if negative) for the
+    weeks ended by ``last_day``, once a payroll is replaced by a later one.
+
+    ``paid`` and ``due`` are each the weekly payroll and the roster, as they were
+    when transfers were made and as they are now.  A week pays its net, or
+    nothing if that is negative or the week is missing.  The money goes to the
+    account of the later roster, if the employee is still in it.
+    """
+    keys, zero = ["document", "week_start"], F.lit(0).cast("decimal(16,2)")
+
+    def side(weekly: DataFrame, is_due: bool) -> DataFrame:
+        net = F.greatest("net", zero)
+        return weekly.where(F.col("week_end") <= last_day).select(
+            *keys, (zero if is_due else net).alias("paid"), (net if is_due else zero).alias("due"))
+
+    both = side(paid[0], False).unionByName(side(due[0], True)).groupBy(*keys).agg(
+        *[F.sum(c).cast("decimal(16,2)").alias(c) for c in ("paid", "due")]).where("paid <> due")
+    now = due[1].select("document", _account())
+    accounts = now.unionByName(paid[1].select("document", _account()).join(now, "document", "left_anti"))
+    return both.join(accounts, "document", "left").select(
+        *keys, "bank_account", "paid", "due", (F.col("due") - F.col("paid")).cast("decimal(16,2)").alias("difference"))
+
+
+def payroll_changes(versions: list[tuple[int, DataFrame]]) -> DataFrame:
+    """What each version of the weekly payroll changes against the one before
+    it.  ``versions`` are (load_id, payroll) in order; the first only serves for
+    comparison.  Employee-weeks missing from a version count as 0.00 there."""
+    keys, amounts = ["load_id", "document", "week_start"], ["gross", "deductions", "net"]
+    zero = F.lit(0).cast("decimal(16,2)")
+
+    def side(load_id: int, weekly: DataFrame, after: bool) -> DataFrame:
+        return weekly.select(F.lit(load_id).cast("long").alias("load_id"), "document", "week_start", *[
+            (F.col(c) if after == (when == "after") else zero).alias(f"{c}_{when}") for c in amounts for when in ("before", "after")])
+
+    sides = [side(load_id, payroll, after) for (_, old), (load_id, new) in pairwise(versions)
+             for payroll, after in ((old, False), (new, True))]
+    sums = [F.sum(f"{c}_{when}").cast("decimal(16,2)").alias(f"{c}_{when}") for c in amounts for when in ("before", "after")]
+    return (reduce(DataFrame.unionByName, sides).groupBy(*keys).agg(*sums)
+            .where("gross_before <> gross_after OR deductions_before <> deductions_after")
+            .select(*keys, "gross_before", "gross_after", "net_before", "net_after"))
+
+
 def deduction_balances(charges: DataFrame, calendar: DataFrame) -> DataFrame:
     """Fixed-amount deductions per employee, kind and commercial month, with
     their running balance from the first charge to the calendar's last month."""

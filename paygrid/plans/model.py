@@ -34,11 +34,13 @@ _MODELS: dict[tuple[int, str], "PayrollModel"] = {}
 
 class PayrollModel:
     def __init__(self, tables: InputTables, work_dir: str | None = None, materialize: bool = True,
-                 accepted_ops: DataFrame | None = None, calendar_of: "PayrollModel | None" = None):
+                 accepted_ops: DataFrame | None = None, calendar_of: "PayrollModel | None" = None,
+                 catalog: DataFrame | None = None):
         """``accepted_ops`` replaces the op-table stage with an existing table
         of accepted op rows (the layout ``ops`` writes), as kept by the
         incremental job.  If they are the rows of some employees only, dates,
-        calendar and catalog are those of ``calendar_of``."""
+        calendar and catalog are those of ``calendar_of``.  ``catalog`` replaces
+        the current catalog by another state of it."""
         self.tables = tables
         self.spark: SparkSession = tables.spark
         self._work_dir = work_dir
@@ -47,6 +49,8 @@ class PayrollModel:
             self.__dict__["ops"] = accepted_ops
         if calendar_of is not None:
             self.__dict__.update({name: getattr(calendar_of, name) for name in ("op_dates", "calendar", "catalog")})
+        if catalog is not None:
+            self.__dict__["catalog"] = catalog
 
     @property
     def work_dir(self) -> str:

@@ -44,6 +44,18 @@ def test_hire_codes_brute_force(spark):
     assert got == brute_force(f.rows["hire_op"], known)
 
 
+def test_a_long_chain_of_competing_requests(spark):
+    # Each request shares its document with the one before and its name with the one after.
+    f = Feed()
+    for i in range(300):
+        f.hire(D(2026, 4, 2), f"{i // 2}", f"Name {(i + 1) // 2}")
+    f.hire(D(2026, 4, 2), None, "Name 3")
+    f.hire(D(2026, 4, 2), None, None)
+    m = f.model(spark)
+    got = {(r.feed_file, r.seq): r.code for r in ros.hire_result_codes(m.tables["hire_op"], m.jobs).collect()}
+    assert got == brute_force(f.rows["hire_op"], {"job 1"})
+
+
 def test_name_filter(spark):
     from paygrid.operators import reports as rep
     f = Feed()
