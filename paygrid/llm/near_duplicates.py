@@ -36,9 +36,10 @@ from paygrid.operators.components import connected_components
 from paygrid.sources.staging import stage
 
 POSITIONS, CHUNKS, MOST_APART = 64, 12, 23
-#: The second signature has bytes.  At a similarity of 0.8, more than 134 of
-#: them differ with a probability of about 0.0002.
-FINE_POSITIONS, FINE_APART = 512, 134
+#: The second signature has bytes.  At a similarity of 0.8, more than 146 of
+#: them differ with a probability of less than 0.000002.
+FINE_POSITIONS, FINE_APART = 512, 146
+LEAST_SIMILARITY = 0.8  # what both distances are made for
 BLOCK = 1024  # documents of a bucket that are compared with each other in one go
 FILTER_BITS = 1 << 26  # size of the filter for documents that share a bucket
 
@@ -265,8 +266,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     Texts without words (null, empty, white space) have no shingles and are
     linked with nothing.  Rows without a doc_id are returned with a null
     component and kept.  Repeated rows are equal texts of one id: each is
-    returned, in the same class.  Other columns are ignored.
+    returned, in the same class.  Other columns are ignored.  A ``similarity``
+    below 0.8 is refused, as the signatures would miss such pairs.
     """
+    if similarity < LEAST_SIMILARITY:
+        raise ValueError(f"similarity must be at least {LEAST_SIMILARITY}")
     percent = round(100 * similarity)
     described = stage(_described(docs, width), "shingled")
     same = ["n_shingles", "sum1", "sum2"]
