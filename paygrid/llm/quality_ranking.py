@@ -4,8 +4,8 @@ Bradley-Terry model: the better document of a pair is preferred with a
 probability that is logistic in the difference of their scores.  The score is
 linear in a few properties of the text, so the fit is a logistic regression on
 feature differences without an intercept.  Scores rank documents; the cut
-between good and poor ones is the quantile that matches the share of poor
-documents among all labels.
+between good and poor ones is a quantile over the scores of all labelled
+documents: as many of them lie below it as are labelled poor.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paygrid.llm.samples import labelled_sample
+from paygrid.sources.staging import stage
 
 CUT = 0.7  # the score that separates good documents from poor ones
 _SYMBOLS = b"#*$%&|<>{}[]\\^~=_"
@@ -46,10 +47,10 @@ def properties(text: str | None) -> list[float]:
 
 
 class QualityModel:
-    """``good`` and ``poor`` hold the properties of labelled documents;
-    ``poor_share`` is the share of poor documents among all labels."""
+    """``good`` and ``poor`` hold the properties of labelled documents.
+    ``cut`` is the strength that separates good documents from poor ones."""
 
-    def __init__(self, good: np.ndarray, poor: np.ndarray, poor_share: float, pairs: int = 20_000, ridge: float = 1e-3):
+    def __init__(self, good: np.ndarray, poor: np.ndarray, pairs: int = 20_000, ridge: float = 1e-3):
         both = np.vstack([good, poor])
         self.centre, self.scale = both.mean(0), both.std(0) + 1e-9
         good, poor = (good - self.centre) / self.scale, (poor - self.centre) / self.scale
@@ -61,28 +62,46 @@ class QualityModel:
             slope = difference.T @ lost / pairs - ridge * w
             bend = (difference * (lost * (1 - lost))[:, None]).T @ difference / pairs + ridge * np.eye(len(w))
             w += np.linalg.solve(bend, slope)
-        self.weights = w
-        score = np.concatenate([good @ w, poor @ w])
-        weight = np.concatenate([np.full(len(good), (1 - poor_share) / len(good)), np.full(len(poor), poor_share / len(poor))])
-        order = score.argsort()
-        below = int(np.searchsorted(weight[order].cumsum(), poor_share - 1e-12))
-        self.cut = score[order][below:below + 2].mean()
+        self.weights, self.cut = w, 0.0
 
-    def scores(self, rows: list[list[float]]) -> np.ndarray:
-        raw = (np.array(rows).reshape(-1, len(self.weights)) - self.centre) / self.scale @ self.weights
-        return 1 / (1 + np.exp(-np.clip(raw - self.cut + np.log(CUT / (1 - CUT)), -30, 30)))
+    def strengths(self, rows: list[list[float]]) -> np.ndarray:
+        """The better of two texts is preferred with a probability that is
+        logistic in the difference of these."""
+        return (np.array(rows).reshape(-1, len(self.weights)) - self.centre) / self.scale @ self.weights
+
+
+def _strengths(docs: DataFrame, model: QualityModel) -> DataFrame:
+    fitted = docs.sparkSession.sparkContext.broadcast(model)
+
+    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            strength = fitted.value.strengths([properties(t) for t in batch["text"]])
+            yield pd.DataFrame({"doc_id": batch["doc_id"].array, "strength": strength})
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(rank, "doc_id long, strength double")
+
+
+def _cut(docs: DataFrame, labels: DataFrame, model: QualityModel) -> float:
+    """The quantile between poor and good among all labelled documents."""
+    labels = labels.select("doc_id", "quality").distinct()
+    known = stage(_strengths(docs.where("text IS NOT NULL"), model).join(labels, "doc_id").select("quality", "strength"), "quality-strengths")
+    n, poor = known.agg(F.count("*"), F.count_if(F.col("quality") == 0)).first()
+    return float(np.mean(known.agg(F.percentile_approx("strength", [poor / n, min(1.0, (poor + 1) / n)])).first()[0]))
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 2000) -> QualityModel | None:
     """Fit on about ``per_label`` good and as many poor documents of ``docs``
     (doc_id, text) by ``labels`` (doc_id, quality); None if there are none of
-    one kind."""
-    sample, counts = labelled_sample(docs, labels.where("quality IN (0, 1)"), "quality", per_label)
+    one kind.  The cut takes all labelled documents into account."""
+    labels = labels.where("quality IN (0, 1)")
+    sample, _ = labelled_sample(docs, labels, "quality", per_label)
     values = np.array([properties(t) for t in sample["text"]]).reshape(len(sample), -1)
     good, poor = (values[(sample["quality"] == label).to_numpy()] for label in (1, 0))
     if not len(good) or not len(poor):
         return None
-    return QualityModel(good, poor, counts[0] / (counts[0] + counts[1]))
+    model = QualityModel(good, poor)
+    model.cut = _cut(docs, labels, model)
+    return model
 
 
 def rank_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
@@ -93,12 +112,7 @@ def rank_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     Without a model every score is ``CUT``.  Repeated rows are all returned;
     other columns are ignored.
     """
-    fitted = docs.sparkSession.sparkContext.broadcast(model)
-
-    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [properties(t) for t in batch["text"]]
-            score = fitted.value.scores(rows) if fitted.value else np.full(len(rows), CUT)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].array, "score": score})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(rank, "doc_id long, score double")
+    if model is None:
+        return docs.select(F.col("doc_id").cast("long"), F.lit(CUT).alias("score"))
+    strength = F.least(F.greatest(F.col("strength") - model.cut, F.lit(-30.0)), F.lit(30.0))
+    return _strengths(docs, model).select("doc_id", (1 / (1 + F.exp(-strength) * (1 - CUT) / CUT)).alias("score"))

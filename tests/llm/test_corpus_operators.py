@@ -189,6 +189,21 @@ def test_quality_on_held_out_documents(spark, labelled):
     assert quality_ranking.fit_quality_model(labelled, labelled.where("quality = 1")) is None
 
 
+def test_the_quality_cut_covers_all_labelled_documents(labelled):
+    # The model is fitted on a few documents, the cut on all of them.
+    model = quality_ranking.fit_quality_model(labelled, labelled, per_label=30)
+    known = labelled.where("quality IN (0, 1) AND text IS NOT NULL")
+    ranked = quality_ranking.rank_quality(known, model)
+    below = ranked.where(F.col("score") < quality_ranking.CUT).count()
+    assert abs(below - known.where("quality = 0").count()) <= 1
+
+
+def test_near_duplicates_refuse_similarities_they_would_miss(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
+    with pytest.raises(ValueError):
+        near_duplicates.near_duplicates(docs, similarity=0.7)
+
+
 def test_sample_is_bounded_and_repeatable(labelled):
     sample, counts = labelled_sample(labelled, labelled, "quality", 100)
     again, _ = labelled_sample(labelled, labelled.repartition(7), "quality", 100)
