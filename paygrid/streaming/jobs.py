@@ -34,14 +34,13 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.Struct
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` found in ``data_dir``
     (``name.parquet`` itself, or the files inside a ``name.parquet`` folder)."""
-    import os
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     r = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
-        return r.load(path)
-    return r.option("pathGlobFilter", f"{name}.parquet").load(data_dir)
+    if any(file.endswith(f"/{name}.parquet") for file in spark.read.schema(schema).parquet(path).inputFiles()):
+        return r.option("pathGlobFilter", f"{name}.parquet").load(data_dir)
+    return r.load(path)
 
 
 def _schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
@@ -54,6 +53,18 @@ def run_available(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of one micro-batch; a repeated batch replaces its own."""
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What ``_write_batch`` has written, with ``batch_id``.  The schema is
+    given, as an input without rows leaves no files."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(path)
+
+
 _SINK_SCHEMAS: dict[str, T.StructType] = {}
 
 
@@ -153,26 +164,34 @@ def weekly_hours(spark: SparkSession, data_dir: str, out_dir: str, lateness: str
 # ---- first mark per employee-day ---------------------------------------------
 
 MARK_SCHEMA = T.StructType([
+    T.StructField("document", T.StringType()), T.StructField("entry_date", T.DateType()),
     T.StructField("feed_file", T.StringType()), T.StructField("seq", T.IntegerType()),
-    T.StructField("op_date", T.DateType()), T.StructField("document", T.StringType()),
+    T.StructField("op_date", T.DateType()),
     T.StructField("entry_ts", T.TimestampNTZType()), T.StructField("exit_ts", T.TimestampNTZType()),
-    T.StructField("doc_key", T.StringType()), T.StructField("entry_date", T.DateType()),
 ])
 
 
 def mark_dedupe(spark: SparkSession, data_dir: str, out_dir: str, **opts) -> DataFrame:
     """First clock mark per (document, entry date); later copies and late
-    duplicates are dropped, across micro-batches and restarts."""
+    duplicates are dropped, across micro-batches and restarts.
+
+    The marks written by earlier micro-batches are the keys seen so far."""
     src = table_stream(spark, data_dir, "clock_mark", _schema(spark, data_dir, "clock_mark"), **opts)
-    keyed = (src.where(F.col("document").isNotNull() & F.col("entry_ts").isNotNull())
-             .withColumn("doc_key", F.rtrim("document")).withColumn("entry_date", F.to_date("entry_ts")))
-    first = keyed.groupBy("doc_key", "entry_date").applyInPandasWithState(
-        sf.first_mark_state, MARK_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    w = first.writeStream.outputMode("append").foreachBatch(_batch_writer(f"{out_dir}/log", schema=first.schema))
-    run_available(w, f"{out_dir}/checkpoint")
-    return (_read_sink(spark, f"{out_dir}/log")
-            .select(F.col("doc_key").alias("document"), "entry_date", "feed_file", "seq", "op_date",
-                    "entry_ts", "exit_ts"))
+    log, key = f"{out_dir}/log", ["document", "entry_date"]
+    marks = (src.where(F.col("document").isNotNull() & F.col("entry_ts").isNotNull())
+             .withColumn("document", F.rtrim("document")).withColumn("entry_date", F.to_date("entry_ts")))
+    place = [F.struct(F.col(c).isNull(), F.col(c)) for c in ("op_date", "feed_file", "seq")]
+    row = F.struct("feed_file", "seq", "op_date", "entry_ts", "exit_ts")
+
+    def each(df: DataFrame, batch_id: int) -> None:
+        first = df.groupBy(*key).agg(F.min(F.struct(*place, row.alias("row"))).alias("m")).select(*key, "m.row.*")
+        if batch_id > 0:
+            seen = _read_batches(df.sparkSession, log, MARK_SCHEMA).where(F.col("batch_id") < batch_id)
+            first = first.join(seen.select(*key), key, "left_anti")
+        _write_batch(first, log, batch_id)
+
+    run_available(marks.writeStream.foreachBatch(each), f"{out_dir}/checkpoint")
+    return _read_batches(spark, log, MARK_SCHEMA).select(*MARK_SCHEMA.names)
 
 
 # ---- login replay -------------------------------------------------------------

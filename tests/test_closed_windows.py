@@ -56,3 +56,18 @@ def test_a_week_is_written_when_the_watermark_has_passed_it(spark):
     assert after(0, 1) == [[("27 Feb", 2, 120)], []]
     assert after(2, 2) == [[first], []]
     assert after(30) == [[first, last], [first]]
+
+
+def test_the_first_mark_of_a_day_is_kept_without_state_for_each_key(spark):
+    source, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+
+    def after(*marks):
+        _arrive(source, "clock_mark", [
+            {"feed_file": file, "seq": np.int32(seq), "op_date": DAY.date(), "document": document,
+             "entry_ts": DAY + dt.timedelta(hours=hour), "exit_ts": DAY + dt.timedelta(hours=hour + 1)}
+            for file, seq, document, hour in marks])
+        return sorted((r.document, r.feed_file, r.seq, r.entry_ts.hour) for r in jobs.mark_dedupe(spark, source, out).collect())
+
+    assert after(("b", 1, "1", 8), ("a", 2, "1 ", 9), ("a", 2, "1 ", 9)) == [("1", "a", 2, 9)]
+    assert after(("a", 1, "1", 7), ("a", 3, "2", 30), ("a", 4, "2", 6)) == [("1", "a", 2, 9), ("2", "a", 3, 6), ("2", "a", 4, 6)]
+    assert not os.path.exists(f"{out}/checkpoint/state")
