@@ -15,13 +15,15 @@ tagged with the batch id) and readers keep the latest row per key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paygrid.functions.dates import epoch_micros
-from paygrid.functions.text import name_key
+from paygrid.operators import access as acc
 from paygrid.operators.access import with_account
 from paygrid.plans.ingest import committed_ops, ingest_batch
 from paygrid.sources.tables import COLUMNS
@@ -229,40 +231,63 @@ def login_replay_stream(spark: SparkSession, data_dir: str, links: DataFrame, ou
             .select("event_id", "ts", "account", "code", "failures_in_window"))
 
 
-# ---- failed-login alerts ------------------------------------------------------
+# ---- login attempts in event-time order ----------------------------------------
+
+def _settle_logins(spark: SparkSession, data_dir: str, out_dir: str, lateness: str, result: T.StructType,
+                   judge: Callable[[DataFrame], DataFrame], in_sight: Callable[[DataFrame, DataFrame], DataFrame],
+                   **opts) -> DataFrame:
+    """Judge login attempts in event-time order, though they arrive up to
+    ``lateness`` late.
 
-ALERTS = "username_key string, event_id long, ts_us long, failures_20m long"
-ALERT_STATE = "event_id array<long>, us array<long>, failed array<boolean>, own array<boolean>"
+    An attempt is settled once the latest one is ``lateness`` ahead of it.  Each
+    micro-batch judges its attempts together with those not settled before,
+    writes the results of those that now are to ``closed``, and keeps the
+    others in ``open``.  Wrong passwords of the 20 minutes before them, which
+    ``in_sight`` picks from the newly settled attempts and their results, are kept
+    as well.  Repeated rows of an attempt count once.  Returns the settled results
+    and those of open attempts as they stand."""
+    schema = _schema(spark, data_dir, "access_log")
+    src = table_stream(spark, data_dir, "access_log", schema, **opts).where(F.lower(F.trim("action")) == "login")
+    closed, still_open = f"{out_dir}/closed", f"{out_dir}/open"
+
+    def settled_before(attempts: DataFrame) -> Column:
+        latest = attempts.agg(F.max("ts").cast("string")).first()[0]
+        return F.lit(latest).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness}")
+
+    def each(df: DataFrame, batch_id: int) -> None:
+        attempts = df
+        unsettled = F.lit(True)
+        if batch_id > 0:
+            kept = _read_batches(df.sparkSession, still_open, schema).where(F.col("batch_id") == batch_id - 1)
+            start = settled_before(kept)
+            unsettled = F.coalesce(F.col("ts") >= start, F.lit(True))
+            attempts = kept.drop("batch_id").unionByName(df.where(unsettled))
+        end = settled_before(attempts)
+        _write_batch(judge(attempts.dropDuplicates(["event_id"])).where(unsettled & F.coalesce(F.col("ts") < end, F.lit(True))), closed, batch_id)
+        recent = (F.col("ts") < end) & (F.col("ts") >= end - F.expr(f"INTERVAL {acc.LOCKOUT_WINDOW_MINUTES} MINUTES"))
+        written = _read_batches(df.sparkSession, closed, result).where(F.col("batch_id") == batch_id)
+        _write_batch(attempts.where((F.col("ts") >= end) | (recent & ~unsettled)).unionByName(
+            in_sight(attempts.where(recent & unsettled), written.where(recent)).select(*schema.names)), still_open, batch_id)
+
+    run_available(src.writeStream.foreachBatch(each), f"{out_dir}/checkpoint")
+    kept = _read_batches(spark, still_open, schema)
+    kept = kept.where(F.col("batch_id") == kept.agg(F.max("batch_id")).first()[0]).drop("batch_id")
+    return _read_batches(spark, closed, result).select(*result.names).unionByName(
+        judge(kept.dropDuplicates(["event_id"])).where(F.col("ts") >= settled_before(kept)))
+
+
+ALERTS = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("username_key", T.StringType()),
+    T.StructField("ts", T.TimestampNTZType()), T.StructField("failures_20m", T.LongType()),
+])
 
 
 def failed_login_alerts(spark: SparkSession, data_dir: str, out_dir: str, lateness: str = "2 days",
                         **opts) -> DataFrame:
-    """One alert per login attempt reaching five wrong passwords in 20 minutes.
-
-    Attempts are kept by username and 20 minutes of event time, wrong passwords
-    also with the next 20 minutes, so a group holds all that its attempts
-    can see, however many an account has.  Alerts are written when the watermark
-    passes the group's end; those of groups still open are added as they stand."""
-    src = table_stream(spark, data_dir, "access_log", _schema(spark, data_dir, "access_log"), **opts)
-    us = epoch_micros("ts")
-    own = F.floor(us / sf.WINDOW_MICROS)
-    failed = F.coalesce(~F.col("password_ok"), F.lit(False))
-    places = F.filter(F.array(F.struct(own.alias("bucket"), F.lit(True).alias("own")),
-                              F.struct((own + 1).alias("bucket"), F.lit(False).alias("own"))), lambda p: p["own"] | failed)
-    attempts = (src.where(F.lower(F.trim("action")) == "login").withColumn("et", event_time("ts"))
-                .withWatermark("et", lateness)
-                .select("event_id", name_key("username").alias("username_key"), us.alias("us"), failed.alias("failed"),
-                        "et", F.explode(places).alias("at"))
-                .select("*", "at.*").drop("at"))
-
-    def shown(alerts: DataFrame) -> DataFrame:
-        return alerts.select("event_id", "username_key", _from_us("ts_us").alias("ts"), "failures_20m")
-
-    final = attempts.groupBy("username_key", "bucket").applyInPandasWithState(
-        sf.alerts_at_close, ALERTS, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    closed = write_closed(shown(final), out_dir)
-    groups = open_windows(spark, out_dir).select("key.username_key", "value.groupState.*")
-    return closed.unionByName(shown(groups.mapInPandas(sf.alerts_so_far, ALERTS)))
+    """One alert per login attempt reaching five wrong passwords in 20 minutes."""
+    return _settle_logins(spark, data_dir, out_dir, lateness, ALERTS,
+                          lambda attempts: acc.failed_login_window(attempts).where("over_threshold").select(*ALERTS.names),
+                          lambda attempts, alerts: attempts.where(~F.col("password_ok")), **opts)
 
 
 # ---- uploaded operations files -------------------------------------------------

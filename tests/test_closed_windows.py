@@ -39,6 +39,7 @@ def test_an_alert_is_written_once_with_its_late_failures(spark):
     three_days = 3 * 24 * 60
     assert after([(7, three_days)]) == [[(4, 5), (5, 6)]] * 2
     assert after([(8, three_days + 1)]) == [[(4, 5), (5, 6)]] * 2
+    assert not os.path.exists(f"{out}/checkpoint/state")  # no call for each username and 20 minutes
 
 
 def test_a_week_is_written_when_the_watermark_has_passed_it(spark):
