@@ -6,28 +6,26 @@ either Spark's file sink (exactly-once through its metadata log) or
 ``foreachBatch`` writes that overwrite only their own batch partition, so a
 replayed micro-batch replaces what it wrote before.
 
-Windows are written once, when the watermark has passed them, and never change
-afterwards.  Those still open stay in the stream's state, where
-``open_windows`` reads them, so both together cover all input so far.  The
-login replay, whose codes can still change, writes an *upsert log* instead (rows
-tagged with the batch id) and readers keep the latest row per key.
+Results are written once, when no row can arrive any more that would change
+them, and never change afterwards.  Those still open are added as they stand,
+so both together cover all input so far.  Weekly windows stay in the stream's
+state, where ``open_windows`` reads them.  Login attempts and clock marks are
+judged by the batch operators, a whole micro-batch at once; what later batches
+need of them is a table beside the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paygrid.functions.dates import epoch_micros
 from paygrid.operators import access as acc
-from paygrid.operators.access import with_account
 from paygrid.plans.ingest import committed_ops, ingest_batch
 from paygrid.sources.tables import COLUMNS
-from paygrid.streaming import state_functions as sf
 
 _EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"
 
@@ -67,29 +65,6 @@ def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(path)
 
 
-_SINK_SCHEMAS: dict[str, T.StructType] = {}
-
-
-def _read_sink(spark: SparkSession, path: str) -> DataFrame:
-    """Read a batch-partitioned sink with its known schema (an input with no
-    rows leaves no data files to infer a schema from)."""
-    schema = _SINK_SCHEMAS.get(path)
-    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
-
-
-def _batch_writer(path: str, partition_cols: list[str] | None = None, schema: T.StructType | None = None):
-    if schema is not None:
-        rest = [f for f in schema.fields if f.name not in (partition_cols or [])]
-        _SINK_SCHEMAS[path] = T.StructType(rest + [T.StructField("batch_id", T.LongType())]
-                                           + [schema[c] for c in partition_cols or []])
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        out = df.withColumn("batch_id", F.lit(batch_id))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", *(partition_cols or [])).parquet(path))
-    return write
-
-
 def event_time(ts: str) -> F.Column:
     """Event-time column for watermarks: the wall-clock timestamp_ntz read
     as an instant at UTC (watermarks need a TIMESTAMP column)."""
@@ -102,13 +77,6 @@ def _from_us(c) -> F.Column:
     return F.timestamp_add("MICROSECOND", c, F.expr(_EPOCH_NTZ))
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Read an upsert log: the row of the latest batch per key."""
-    log = _read_sink(spark, path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
-
-
 def write_closed(result: DataFrame, out_dir: str) -> DataFrame:
     """Process what is available and return the windows that have closed so
     far (``closed``); the stream's progress and open windows are in ``checkpoint``."""
@@ -196,41 +164,6 @@ def mark_dedupe(spark: SparkSession, data_dir: str, out_dir: str, **opts) -> Dat
     return _read_batches(spark, log, MARK_SCHEMA).select(*MARK_SCHEMA.names)
 
 
-# ---- login replay -------------------------------------------------------------
-
-REPLAY_OUT = T.StructType([
-    T.StructField("account_key", T.StringType()), T.StructField("event_id", T.LongType()),
-    T.StructField("ts_us", T.LongType()), T.StructField("code", T.IntegerType()),
-    T.StructField("failures_in_window", T.IntegerType()),
-])
-REPLAY_STATE = ("fails array<long>, p_ids array<long>, p_ts array<long>, p_failed array<boolean>, p_told array<int>")
-
-
-def login_replay_stream(spark: SparkSession, data_dir: str, links: DataFrame, out_dir: str,
-                        lateness: str = "2 days", **opts) -> DataFrame:
-    """The lockout replay over the access-log stream with per-account state."""
-    src = table_stream(spark, data_dir, "access_log", _schema(spark, data_dir, "access_log"), **opts)
-    logins = with_account(src.where(F.lower(F.trim("action")) == "login")
-                          .select("event_id", "ts", "username", "password_ok"), links)
-    logins = logins.withColumn("et", event_time("ts")).withWatermark("et", lateness)
-    known = (logins.where("known").select("account_key", "event_id", "ts", "password_ok", "et")
-             .groupBy("account_key")
-             .applyInPandasWithState(sf.login_replay_state, REPLAY_OUT, REPLAY_STATE, "append",
-                                     GroupStateTimeout.NoTimeout)
-             .select("event_id", _from_us("ts_us").alias("ts"), "account_key", "code", "failures_in_window"))
-    unknown = logins.where(~F.col("known")).select(
-        "event_id", "ts", F.lit(None).cast("string").alias("account_key"), F.lit(50001).alias("code"),
-        F.lit(None).cast("int").alias("failures_in_window"))
-    replayed = known.unionByName(unknown)
-    w = replayed.writeStream.outputMode("append").foreachBatch(
-        _batch_writer(f"{out_dir}/log", schema=replayed.schema))
-    run_available(w, f"{out_dir}/checkpoint")
-    names = links.select("account_key", F.col("username").alias("account"))
-    return (latest_per_key(spark, f"{out_dir}/log", ["event_id"])
-            .join(names, "account_key", "left")
-            .select("event_id", "ts", "account", "code", "failures_in_window"))
-
-
 # ---- login attempts in event-time order ----------------------------------------
 
 def _settle_logins(spark: SparkSession, data_dir: str, out_dir: str, lateness: str, result: T.StructType,
@@ -276,6 +209,28 @@ def _settle_logins(spark: SparkSession, data_dir: str, out_dir: str, lateness: s
         judge(kept.dropDuplicates(["event_id"])).where(F.col("ts") >= settled_before(kept)))
 
 
+REPLAY_OUT = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("account", T.StringType()), T.StructField("code", T.IntegerType()),
+    T.StructField("failures_in_window", T.IntegerType()),
+])
+
+
+def login_replay_stream(spark: SparkSession, data_dir: str, links: DataFrame, out_dir: str,
+                        lateness: str = "2 days", **opts) -> DataFrame:
+    """The lockout replay over the access-log stream.
+
+    Of earlier attempts, only each account's wrong passwords that counted
+    towards a lockout matter to later ones."""
+    def in_sight(attempts: DataFrame, replayed: DataFrame) -> DataFrame:
+        return replayed.where(F.col("code") == acc.WRONG_PASSWORD).select(
+            "event_id", "ts", F.col("account").alias("username"), F.lit("login").alias("action"),
+            F.lit(False).alias("password_ok"), *[F.lit(None).cast("string").alias(c) for c in ("ip", "user_agent")])
+
+    return _settle_logins(spark, data_dir, out_dir, lateness, REPLAY_OUT,
+                          lambda attempts: acc.login_replay(attempts, links).select(*REPLAY_OUT.names), in_sight, **opts)
+
+
 ALERTS = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("username_key", T.StringType()),
     T.StructField("ts", T.TimestampNTZType()), T.StructField("failures_20m", T.LongType()),

@@ -59,6 +59,30 @@ def test_a_week_is_written_when_the_watermark_has_passed_it(spark):
     assert after(30) == [[first, last], [first]]
 
 
+def test_a_login_code_is_written_once_when_no_late_attempt_can_change_it(spark):
+    links = spark.createDataFrame([("root", "Root", None, None)],
+                                  "account_key string, username string, known_from date, inactive_from date")
+    source, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+
+    def after(*attempts):
+        _arrive(source, "access_log", [
+            {"event_id": i, "ts": DAY + dt.timedelta(minutes=m), "username": "root ", "action": "login",
+             "password_ok": ok, "ip": "10.0.0.1", "user_agent": "test"} for i, m, ok in attempts])
+        codes = jobs.login_replay_stream(spark, source, links, out)
+        written = spark.read.schema(codes.schema).parquet(f"{out}/closed")
+        return [sorted((r.event_id, r.code, r.failures_in_window) for r in df.collect()) for df in (codes, written)]
+
+    wrong = [(1, 50002, 0), (2, 50002, 1), (3, 50002, 2), (4, 50002, 3)]
+    assert after(*[(i, i, False) for i in range(1, 5)], (6, 6, True)) == [[*wrong, (6, 0, 4)], []]
+    settled = [*wrong, (5, 50002, 4), (6, 50003, 5)]
+    assert after((5, 5, False), (5, 5, False)) == [settled, []]
+    # Two days later to the minute of the sixth attempt: the first five are settled.
+    two_days = 2 * 24 * 60
+    assert after((7, two_days + 6, True)) == [[*settled, (7, 0, 0)], settled[:5]]
+    # A late attempt still sees the settled wrong passwords.
+    assert after((8, 7, True)) == [[*settled, (7, 0, 0), (8, 50003, 5)], settled[:5]]
+
+
 def test_the_first_mark_of_a_day_is_kept_without_state_for_each_key(spark):
     source, out = tempfile.mkdtemp(), tempfile.mkdtemp()
 
