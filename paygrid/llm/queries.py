@@ -46,10 +46,13 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of each document, whether they exceed 1024, and where to cut if so."""
-    counts = token_counts.prefix_token_counts(
-        _table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), budget=1024)
-    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"), "fits_chars")
+    """Tokens of each document, whether they exceed 1024, and where to cut if
+    so, all read from the table of its prefixes."""
+    table = token_counts.prefix_token_counts(
+        _table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), budget=1024, with_table=True)
+    n_tokens = F.coalesce(F.try_element_at("counts", F.lit(-1)), F.lit(0)).cast("long")
+    return table.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > 1024).alias("over_limit"),
+                        token_counts.chars_within(1024).cast("long").alias("fits_chars"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,18 +16,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paygrid.llm.word_pieces import WordPieces
+from paygrid.llm.word_pieces import TAIL, WordPieces
 
 
 _BLANKS = re.compile(r"[^\S\x1c-\x1f]*")
+# A table has a number for each character, so only so many are held together.
+TABLES_AT_ONCE = 500
 
 
 class InnerCounts(dict):
     """Token counts after each character of a word, for byte-level vocabularies."""
 
-    def __init__(self, pieces: WordPieces, most_words: int = 50_000):
+    def __init__(self, pieces: WordPieces, most_words: int = 200_000):
         super().__init__()
-        self.tokenizer, self.model, self.most_words = pieces.tokenizer, pieces.tokenizer.model, most_words
+        self.pieces, self.most_words = pieces, most_words
+        self.tokenizer, self.model = pieces.tokenizer, pieces.tokenizer.model
         self.vocabulary = pieces.tokenizer.get_vocab(with_added_tokens=False)
         self.longest = max(map(len, self.vocabulary))
         self.special = {str(t.content) for t in pieces.tokenizer.get_added_tokens_decoder().values()}
@@ -37,7 +40,11 @@ class InnerCounts(dict):
     def __missing__(self, word: str) -> np.ndarray:
         if len(self) > self.most_words:
             self.clear()
-        out = np.zeros(len(word), np.int64)
+        simple = self._simple(word)
+        if simple is not None:
+            self[word] = simple
+            return simple
+        out = np.zeros(len(word), np.int32)
         at = start = before = total = 0
         for part in self.split.split(word):
             if part in self.special:  # until it is complete, its characters are ordinary ones
@@ -52,6 +59,16 @@ class InnerCounts(dict):
         self[word] = out
         return out
 
+    def _simple(self, word: str) -> np.ndarray | None:
+        """Letters, perhaps with punctuation after them: each is one run."""
+        if self.pieces.is_plain(word):
+            return self._merged(self.pieces.as_bytes(word), word)
+        core = word.rstrip(TAIL)
+        if core and core != word and self.pieces.is_plain(core):
+            letters, tail = self[core], self[word[len(core):]]
+            return np.concatenate([letters, tail + letters[-1]])
+        return None
+
     def _library(self, text: str) -> int:
         return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
@@ -75,16 +92,23 @@ class InnerCounts(dict):
 
     def _merged(self, letters: str, run: str) -> np.ndarray:
         """Each prefix has exactly one last token that can follow the last
-        token of what stands before it."""
-        last, counts = [""], [0]
+        token of what stands before it.  Mostly that is the one before, grown by
+        a letter, or the letter alone, so these are tried first."""
+        last, counts, begun = [""], [0], 0
+        vocabulary, adjacent = self.vocabulary, self.adjacent
         for end in range(1, len(letters) + 1):
-            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
+            for start in (begun, *range(end - 1, max(-1, end - 1 - self.longest), -1)):
                 token = letters[start:end]
-                if token in self.vocabulary and self._can_follow(last[start], token):
-                    last.append(token)
-                    counts.append(counts[start] + 1)
-                    break
-        return np.array(counts)[np.cumsum([len(c.encode("utf-8")) for c in run])]
+                if token in vocabulary:
+                    follows = adjacent.get((last[start], token))
+                    if follows or follows is None and self._can_follow(last[start], token):
+                        last.append(token)
+                        counts.append(counts[start] + 1)
+                        begun = start
+                        break
+        if len(letters) == len(run):
+            return np.array(counts[1:], np.int32)
+        return np.array(counts, np.int32)[np.cumsum([len(c.encode("utf-8")) for c in run])]
 
     def _can_follow(self, before: str, token: str) -> bool:
         pair = before, token
@@ -115,35 +139,49 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str, budget: int = 1024
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = WordPieces(vocabulary.value, spaced=True)
         inner = InnerCounts(pieces)
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                text = text or ""
-                counts = np.fromiter(map(len, pieces.of(text)), np.int64).cumsum() // 4
-                total = int(counts[-1]) if len(counts) else 0
-                if total <= budget and not with_table:
-                    rows.append((len(text.encode("utf-8")), total, len(text)))
-                    continue
-                words = pieces.words(text)
-                fit = int(np.searchsorted(counts, budget, side="right"))
-                fits = sum(map(len, words[:fit]))
-                if fit < len(words):
-                    within = np.flatnonzero(inner[words[fit]] + (counts[fit - 1] if fit else 0) <= budget)
-                    fits += int(within[-1]) + 1 if len(within) else 0
-                row = (len(text.encode("utf-8")), total, fits)
-                if with_table:
-                    before = [0, *counts[:-1].tolist()]
-                    table = [inner[word] + n for word, n in zip(words, before)]
-                    row = (*row, np.arange(1, len(text) + 1), np.concatenate(table) if table else np.zeros(0, np.int64))
-                rows.append(row)
-            out = pd.DataFrame(rows, columns=names[1:])
-            out.insert(0, "doc_id", batch["doc_id"].array)
-            yield out
-
-    names = ["doc_id", "n_bytes", "n_tokens", "fits_chars", *(["ends", "counts"] if with_table else [])]
-    kinds = ["long"] * 4 + ["array<long>"] * 2
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+
+        def table(text: str, words: list[str], counts: np.ndarray) -> np.ndarray:
+            if not words:
+                return np.zeros(0, np.int32)
+            before = np.concatenate([[0], counts[:-1]]).astype(np.int32)
+            parts = list(map(inner.__getitem__, words))
+            return np.concatenate(parts) + np.repeat(before, list(map(len, words)))
+
+        for whole in batches:
+            for at in range(0, len(whole), TABLES_AT_ONCE):
+                batch = whole.iloc[at:at + TABLES_AT_ONCE]
+                rows = []
+                for text in batch["text"]:
+                    text = text or ""
+                    counts = np.fromiter(map(len, pieces.of(text)), np.int64).cumsum() // 4
+                    total = int(counts[-1]) if len(counts) else 0
+                    fits, row = len(text), (len(text.encode("utf-8")), total)
+                    if with_table:
+                        every = table(text, pieces.words(text), counts)
+                        if total > budget or len(every) and every.max() > budget:
+                            within = np.flatnonzero(every <= budget)
+                            fits = int(within[-1]) + 1 if len(within) else 0
+                        rows.append((*row, fits, every))
+                        continue
+                    if total > budget:
+                        words = pieces.words(text)
+                        fit = int(np.searchsorted(counts, budget, side="right"))
+                        within = np.flatnonzero(inner[words[fit]] + (counts[fit - 1] if fit else 0) <= budget)
+                        fits = sum(map(len, words[:fit])) + (int(within[-1]) + 1 if len(within) else 0)
+                    rows.append((*row, fits))
+                out = pd.DataFrame(rows, columns=names[1:])
+                out.insert(0, "doc_id", batch["doc_id"].array)
+                yield out
+
+    names = ["doc_id", "n_bytes", "n_tokens", "fits_chars", *(["counts"] if with_table else [])]
+    kinds = ["long"] * 4 + ["array<int>"]
+    counted = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         count, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
+    if not with_table:
+        return counted
+    size = F.size("counts")
+    ends = F.when(size > 0, F.sequence(F.lit(1), size)).otherwise(F.array().cast("array<int>"))
+    return counted.select(*names[:-1], ends.alias("ends"), "counts")
 
 
 def tokens_up_to(n_chars: Column | int, ends: str = "ends", counts: str = "counts") -> Column:

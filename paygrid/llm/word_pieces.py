@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 # White space as the tokenizers' patterns see it: Python also counts the four
 # separators 1C to 1F, which are ordinary characters there.
 _SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-_TAIL = ".,;:!?%&$#*|"
+TAIL = ".,;:!?%&$#*|"
 
 
 def byte_letters() -> dict[int, str]:
@@ -67,14 +67,14 @@ class WordPieces(dict):
         return ids
 
     def _tokenised(self, word: str) -> bytes:
-        if self._plain(word):
-            return self._ids([t.id for t in self.model.tokenize(self._as_bytes(word))])
-        core = word.rstrip(_TAIL)
-        if core and core != word and self._plain(core):
+        if self.is_plain(word):
+            return self._ids([t.id for t in self.model.tokenize(self.as_bytes(word))])
+        core = word.rstrip(TAIL)
+        if core and core != word and self.is_plain(core):
             return self[core] + self[word[len(core):]]
         return self._ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
-    def _plain(self, word: str) -> bool:
+    def is_plain(self, word: str) -> bool:
         """Letters only (after at most one blank), which no normalisation
         changes except lower-casing: one word for the tokenizer."""
         letters = word[1:] if self.spaced and word[0] == " " else word
@@ -83,7 +83,7 @@ class WordPieces(dict):
         return (letters.isalpha() and letters.lower().isalpha() and "Σ" not in letters
                 and unicodedata.is_normalized("NFC", letters))
 
-    def _as_bytes(self, word: str) -> str:
+    def as_bytes(self, word: str) -> str:
         if not self.spaced:
             word = word.lower()
             if word.isascii():

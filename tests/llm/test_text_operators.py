@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paygrid.llm import decontamination, packing, pii, quality_rules, token_counts
+from paygrid.llm import decontamination, packing, pii, quality_rules, queries, token_counts
 
 ODD = [
     None, "", " \t\n\x0b\f\r ", "a", "one two", "one two three", "a a a a a a", "x y z x y z x y z", "a b c d a b c",
@@ -158,6 +158,22 @@ def test_token_counts_of_every_prefix(spark, tokenizers_dir):
         assert cut > 0 and len(library.encode(text[:cut], add_special_tokens=False).ids) <= 300
 
 
+def test_document_counts_are_read_from_the_prefix_table(spark, tokenizers_dir, tmp_path, capsys):
+    texts = ["word " * 1500, "漢字かな" * 900, "short", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    counted = queries.document_token_counts(spark, str(tmp_path))
+    library = Tokenizer.from_file(os.path.join(tokenizers_dir, "byte_bpe_50k.json"))
+    for r in counted.collect():
+        text = texts[r["doc_id"]] or ""
+        n = len(library.encode(text, add_special_tokens=False).ids)
+        assert (r["n_tokens"], r["over_limit"]) == (n, n > 1024)
+        fits = r["fits_chars"]
+        assert len(library.encode(text[:fits], add_special_tokens=False).ids) <= 1024
+        assert fits == len(text) or len(library.encode(text[:fits + 1], add_special_tokens=False).ids) > 1024
+    counted.explain()
+    assert "counts#" in capsys.readouterr().out
+
+
 def test_packed_sequences_hold_every_token_once(odd, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
