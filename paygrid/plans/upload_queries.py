@@ -50,7 +50,7 @@ def upload_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_result_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result code of every received file: 0, refused whole, or that of its
     first failing employee-day."""
-    m = PayrollModel.for_dir(spark, data_dir).prepare("ops")
+    m = PayrollModel.for_dir(spark, data_dir).prepare("refused_files")
     docs = m.tables["feed_doc"]
     parsed = PayrollModel(m.tables).stage("parsed_uploads", xf.parsed_ops(docs))
     verdicts = xf.file_verdicts(parsed.where(~_is_catalog()))
