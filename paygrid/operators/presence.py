@@ -32,7 +32,12 @@ def points_in_intervals(points: DataFrame, intervals: DataFrame, keys: list[str]
 def clocked_in_spells(attendance: DataFrame) -> DataFrame:
     """(document, start, end) in microseconds: each employee's marks, those that
     overlap or touch joined into one."""
-    marks = attendance.select("document", epoch_micros("entry_ts").alias("start"), epoch_micros("exit_ts").alias("end"))
+    return joined_spells(attendance.select(
+        "document", epoch_micros("entry_ts").alias("start"), epoch_micros("exit_ts").alias("end")))
+
+
+def joined_spells(marks: DataFrame) -> DataFrame:
+    """Each document's intervals (start, end), those that overlap or touch joined into one."""
     in_order = Window.partitionBy("document").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(reached.isNull() | (reached < F.col("start")), 1).otherwise(0)
@@ -61,17 +66,22 @@ def headcounts(spells: DataFrame, moments: DataFrame, width: int = MINUTE) -> Da
 
 def staffing_by_hour(attendance: DataFrame) -> DataFrame:
     """For every clock hour from the first entry to the last exit: employees
-    clocked in at any time of it, and the most at one moment."""
+    clocked in at any time of it, and the most at one moment.
+
+    Spells are widened to whole hours for the first number, and joined again, as
+    two may meet in one hour.  Then each still is one arrival and one departure,
+    however many hours it lasts."""
     spells = clocked_in_spells(attendance)
     ends = spells.agg(F.floor(F.min("start") / HOUR).alias("first"), F.floor(F.max("end") / HOUR).alias("last"))
     hours = ends.where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("hour"))
     counts = headcounts(spells, hours.select((F.col("hour") * HOUR).alias("at")), HOUR)
     peaks = counts.groupBy(F.floor(F.col("at") / HOUR).alias("hour")).agg(F.max("present").alias("peak"))
-    touched = spells.select("document", F.explode(F.sequence(F.floor(F.col("start") / HOUR), F.floor((F.col("end") - 1) / HOUR))).alias("hour"))
-    present = touched.distinct().groupBy("hour").agg(F.count(F.lit(1)).alias("present"))
+    whole = joined_spells(spells.select("document", F.floor(F.col("start") / HOUR).alias("start"),
+                                        (F.floor((F.col("end") - 1) / HOUR) + 1).alias("end")))
+    present = headcounts(whole, hours.select(F.col("hour").alias("at")), DAY // HOUR)
     start = F.timestamp_add("HOUR", F.col("hour"), F.expr("timestamp_ntz'1970-01-01 00:00:00'"))
-    return hours.join(peaks, "hour").join(present, "hour", "left").select(
-        start.alias("hour_start"), F.coalesce("present", F.lit(0)).cast("long").alias("present"), "peak")
+    return hours.join(peaks, "hour").join(present.withColumnRenamed("at", "hour"), "hour").select(
+        start.alias("hour_start"), "present", "peak")
 
 
 def lockout_presence(replay: DataFrame, attendance: DataFrame, roster: DataFrame) -> DataFrame:

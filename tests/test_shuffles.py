@@ -6,6 +6,7 @@ import pytest
 from builders import Feed
 
 from paygrid.operators import attendance as att
+from paygrid.operators import presence
 
 D, T = dt.date, dt.datetime
 
@@ -47,3 +48,12 @@ def test_marks_are_shuffled_once(spark, sorted_joins):
     paths = _above(counted, "exit_ts")
     assert [sum(node.startswith("Exchange") for node in path) for path in paths] == [1]
     assert counted.count() == 1
+
+
+def test_staffing_does_not_list_the_hours_of_each_mark(spark):
+    marks = spark.createDataFrame([("1", T(2026, 3, 6, 6, 30), T(2026, 3, 8, 6, 30))],
+                                  "document string, entry_ts timestamp_ntz, exit_ts timestamp_ntz")
+    staffing = presence.staffing_by_hour(marks)
+    assert not any("Generate explode(sequence" in node for path in _above(staffing, "exit_ts") for node in path
+                   if "document" in node)
+    assert staffing.where("present = 1 AND peak = 1").count() == staffing.count() == 49
