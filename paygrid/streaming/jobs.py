@@ -93,9 +93,14 @@ def open_windows(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---- access log archive ----------------------------------------------------
 
 def access_log_archive(spark: SparkSession, data_dir: str, out_dir: str, **opts) -> DataFrame:
-    """Archive the access log into a day-partitioned table exactly once."""
+    """Archive the access log into a day-partitioned table exactly once.
+
+    A task sorts its rows by day to write them.  They are dealt out by quarters
+    of days first, so that this takes memory for a share of the log, not for
+    whatever one input file holds."""
     src = table_stream(spark, data_dir, "access_log", _schema(spark, data_dir, "access_log"), **opts)
-    w = (src.withColumn("day", F.to_date("ts")).writeStream.format("parquet")
+    dealt = src.withColumn("day", F.to_date("ts")).repartition("day", F.floor(F.hour("ts") / 6))
+    w = (dealt.writeStream.format("parquet")
          .option("path", f"{out_dir}/table").partitionBy("day").outputMode("append"))
     run_available(w, f"{out_dir}/checkpoint")
     return spark.read.parquet(f"{out_dir}/table").select(*COLUMNS["access_log"], "day")
