@@ -17,8 +17,9 @@ so copies cost nothing further.  A bucket's documents are first compared with
 its smallest one only; what these links connect needs no more comparisons.
 Then the remaining pairs of a bucket that lie in different components are
 compared, large buckets block by block.  Copies of one original often miss the
-limit narrowly, so these pairs must also be within the distance of a second,
-eight times as long signature before their full sets are read.
+limit narrowly, so that a large group has far more such pairs than links.  They
+are told apart where the bucket lies, by sketches of the sets, and of the links
+found there only those go on that connect something new.
 """
 
 from __future__ import annotations
@@ -36,17 +37,17 @@ from paygrid.operators.components import connected_components
 from paygrid.sources.staging import stage
 
 POSITIONS, CHUNKS, MOST_APART = 64, 12, 23
-#: The second signature has bytes.  At a similarity of 0.8, more than 146 of
-#: them differ with a probability of less than 0.000002.
-FINE_POSITIONS, FINE_APART = 512, 146
+#: Shingles in a sketch.  Sets with no more are compared exactly; of larger ones
+#: it is a sample, whose similarity is 9 % too low with a probability below 0.000001.
+SKETCH, SAMPLE_ERROR = 512, 9
 LEAST_SIMILARITY = 0.8  # what both distances are made for
 BLOCK = 1024  # documents of a bucket that are compared with each other in one go
 FILTER_BITS = 1 << 26  # size of the filter for documents that share a bucket
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(20)
-_FACTORS = _random.integers(1, 1 << 63, POSITIONS + FINE_POSITIONS, np.uint64) * np.uint64(2) + np.uint64(1)
-_SUMMANDS = _random.integers(0, 1 << 63, POSITIONS + FINE_POSITIONS, np.uint64)
+_FACTORS = _random.integers(1, 1 << 63, POSITIONS, np.uint64) * np.uint64(2) + np.uint64(1)
+_SUMMANDS = _random.integers(0, 1 << 63, POSITIONS, np.uint64)
 #: First position of each chunk, and the end.
 _BOUNDS = np.linspace(0, POSITIONS, CHUNKS + 1).round().astype(int)
 _CHUNK_OF = np.repeat(np.arange(CHUNKS), np.diff(_BOUNDS))
@@ -87,23 +88,47 @@ def shingle_set(text: str | None, width: int, hashes: dict | None = None) -> np.
     return np.unique(mixed)
 
 
-def _smallest(shingles: np.ndarray, functions: slice) -> np.ndarray:
-    """The smallest shingle under each of the hash functions, scrambled."""
-    factors, summands = _FACTORS[functions], _SUMMANDS[functions]
-    least = np.full(len(factors), np.iinfo(np.uint64).max)
-    for at in range(0, len(shingles), 1024):
-        np.minimum(least, (shingles[at:at + 1024, None] * factors + summands).min(0), out=least)
-    return _scramble(least)
-
-
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """16 bits for each of the 64 positions."""
-    return (_smallest(shingles, slice(POSITIONS)) >> np.uint64(48)).astype(np.uint16)
-
-
-def fine_signature(shingles: np.ndarray) -> np.ndarray:
-    """A byte for each of the 512 positions."""
-    return (_smallest(shingles, slice(POSITIONS, None)) >> np.uint64(56)).astype(np.uint8)
+    """16 bits for each of the 64 positions: the smallest shingle under each of
+    as many hash functions, scrambled."""
+    least = np.full(POSITIONS, np.iinfo(np.uint64).max)
+    for at in range(0, len(shingles), 1024):
+        np.minimum(least, (shingles[at:at + 1024, None] * _FACTORS + _SUMMANDS).min(0), out=least)
+    return (_scramble(least) >> np.uint64(48)).astype(np.uint16)
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The first 32 bits of the smallest shingles, in order."""
+    return (shingles[:SKETCH] >> np.uint64(32)).astype(np.uint32)
+
+
+class _Sketches:
+    """Compares one sketch of a group with many others at once."""
+
+    def __init__(self, packed: list[bytes]):
+        sizes = np.array([len(p) // 4 for p in packed])
+        values, codes = np.unique(np.frombuffer(b"".join(packed), np.uint32), return_inverse=True)
+        self.everything = len(values)
+        self.table = np.full((len(packed), sizes.max()), self.everything + 1, np.int32)
+        self.table[np.arange(sizes.max()) < sizes[:, None]] = codes
+        #: Up to where a sketch has all shingles of its set.
+        self.complete_to = np.where(sizes < SKETCH, self.everything, self.table[np.arange(len(packed)), sizes - 1])
+        self.marked = np.zeros(self.everything + 2, bool)
+
+    def links(self, one: int, others: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which ``others`` may be similar enough to ``one``, and which surely are."""
+        mine = self.table[one][self.table[one] <= self.everything]
+        end = np.minimum(self.complete_to[one], self.complete_to[others])
+        theirs = self.table[others]
+        within = theirs <= end[:, None]
+        self.marked[mine] = True
+        common = (self.marked[theirs] & within).sum(1)
+        self.marked[mine] = False
+        union = within.sum(1) + np.searchsorted(mine, end, side="right") - common
+        whole = end == self.everything
+        # Two shingles of a set can have the same first bits and count as one.
+        may = 100 * (common + 1) >= np.where(whole, percent, percent - SAMPLE_ERROR) * union
+        return may, whole & (100 * common >= percent * union)
 
 
 def bucket_keys(signatures: np.ndarray) -> np.ndarray:
@@ -146,7 +171,7 @@ def _keys(sets: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """Shingle sets and fine signatures of the documents in ``wanted`` (doc).
+    """Shingle sets and sketches of the documents in ``wanted`` (doc).
 
     The wanted ids travel as a bit filter of fixed size, so the texts are read
     where they lie; the few others that pass it do no harm.
@@ -167,12 +192,12 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             batch = batch[(flags[part, bit // 8] >> (bit % 8).astype(np.uint8)) & 1 == 1]
             sets = [shingle_set(t, width, hashes) for t in batch["text"]]
             yield pd.DataFrame({"doc": batch["doc_id"].array, "shingles": [x.tobytes() for x in sets],
-                                "fine": [fine_signature(x).tobytes() for x in sets]})
+                                "sketch": [sketch(x).tobytes() for x in sets]})
 
     bit = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS)) + 1
     return docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), "text", F.bitmap_bucket_number(bit).alias("part"),
-        F.bitmap_bit_position(bit).alias("bit")).mapInPandas(read, "doc long, shingles binary, fine binary")
+        F.bitmap_bit_position(bit).alias("bit")).mapInPandas(read, "doc long, shingles binary, sketch binary")
 
 
 def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
@@ -194,21 +219,21 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInPandas(compare, "a long, b long")
 
 
-def _open_pairs(members: DataFrame) -> DataFrame:
+def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of one bucket that lie in different components and whose
-    signatures are within the distances, each from one bucket only.
+    signatures and sketches are near enough, each from one bucket only.  Pairs
+    that sure links of the same bucket connect already are left out.
 
-    ``members`` (key, position, doc, component, signature, fine, block, side)
+    ``members`` (key, position, doc, component, signature, sketch, block, side)
     is grouped by key and block; a group has at most two sides.
     """
     def pairs_of(group: pd.DataFrame) -> pd.DataFrame | None:
-        component, doc = group["component"].to_numpy(), group["doc"].to_numpy()
+        component, doc = group["component"].to_numpy(copy=True), group["doc"].to_numpy()
         if component.min() == component.max():
             return None
         signs = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(-1, POSITIONS)
         own, side = int(group["position"].iloc[0]), group["side"].to_numpy()
-        fine = np.frombuffer(b"".join(group["fine"]), np.uint8).reshape(-1, FINE_POSITIONS)
-        found = []
+        sketches, found = None, []
         for i in range(len(doc) - 1):
             apart = component[i + 1:] != component[i]
             other = np.flatnonzero(apart & (side[i + 1:] != side[i]) if side.any() else apart) + i + 1
@@ -225,7 +250,13 @@ def _open_pairs(members: DataFrame) -> DataFrame:
                 inside = (at >= start[:, None]) & (at < _BOUNDS[chunk + 1][:, None])
                 first = np.where(errors[np.arange(len(other)), chunk] == 0, start, (wrong & inside).argmax(1))
                 other = other[first == own]
-                other = other[(fine[other] != fine[i]).sum(1) <= FINE_APART]
+            if len(other):
+                sketches = sketches or _Sketches(list(group["sketch"]))
+                may, sure = sketches.links(i, other, percent)
+                joined, at = np.unique(component[other[sure]], return_index=True)
+                unsure = other[may & ~np.isin(component[other], joined)]
+                other = np.concatenate([other[sure][at], unsure])
+                component[np.isin(component, joined)] = component[i]
                 found.append(np.stack([np.minimum(doc[i], doc[other]), np.maximum(doc[i], doc[other])], 1))
         return pd.DataFrame(np.concatenate(found), columns=["a", "b"]) if found else None
 
@@ -254,7 +285,7 @@ def _blocks(members: DataFrame, sizes: DataFrame, signs: DataFrame) -> DataFrame
         (F.least(F.col("own"), other) * F.col("n") + F.greatest(F.col("own"), other)).alias("block"),
         F.when(other == F.col("own"), 0).when(other > F.col("own"), 1).otherwise(2).alias("side")))
     return members.join(sizes, "key").join(signs, "doc").withColumn("n", n).withColumn("own", own).withColumn(
-        "at", F.explode(paired)).select(*members.columns, "signature", "fine", "at.block", "at.side")
+        "at", F.explode(paired)).select(*members.columns, "signature", "sketch", "at.block", "at.side")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -291,8 +322,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
         "key", "position", "size", F.col("node").alias("doc"), F.coalesce("component", "node").alias("component"))
     mixed = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.max("size").alias("size"))
     mixed = mixed.where("x <> y").select("key", "size")
-    signs = first.select("doc", "signature").join(full.select("doc", "fine"), "doc")
-    more = _confirmed(_open_pairs(_blocks(members.drop("size"), mixed, signs)).distinct(), full, percent)
+    signs = first.select("doc", "signature").join(full.select("doc", "sketch"), "doc")
+    more = _confirmed(_open_pairs(_blocks(members.drop("size"), mixed, signs), percent).distinct(), full, percent)
     merged = connected_components(links.union(more))
 
     classes = first.join(merged, first["doc"] == merged["node"], "left").select(

@@ -82,6 +82,27 @@ def test_blocks_of_a_large_bucket_meet(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in found} == brute_force(sets_of(rows, 4))
 
 
+def test_near_misses_of_a_large_group_are_not_paired(spark, monkeypatch):
+    """Copies that narrowly miss the limit among themselves stay few pairs."""
+    draw = random.Random(3)
+    base, rows = [f"w{i}" for i in range(160)], []
+    for i in range(150):
+        words = list(base)
+        for at in draw.sample(range(4, 156, 5), 3):
+            words[at] = f"new{draw.randrange(10 ** 6)}"
+        rows.append((i, " ".join(words)))
+    compared, confirmed = [], near_duplicates._confirmed
+
+    def counted(pairs, full, percent):
+        compared.append(pairs.count())
+        return confirmed(pairs, full, percent)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == brute_force(sets_of(rows, 4))
+    assert compared[1] < len(rows)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(3, 3), (5, 4), (4, 5)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
