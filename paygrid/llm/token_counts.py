@@ -2,14 +2,19 @@
 
 The table of a text is built by dynamic programming: the count at a place
 inside a word is the count at the word before plus that of the word's own
-prefix, which follows from its shorter prefixes in turn.  From it, "how many tokens are the first n characters" and "where must the text
-be cut to fit a budget" are look-ups; nothing is encoded again.
+prefix, which follows from its shorter prefixes in turn.  Words are taken in
+alphabetical order, so that each starts from what it shares with the one before.
+From the table, "how many tokens are the first n characters" and "where must the
+text be cut to fit a budget" are look-ups; nothing is encoded again.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import accumulate
+from operator import sub
 
 import numpy as np
 import pandas as pd
@@ -25,9 +30,10 @@ TABLES_AT_ONCE = 500
 
 
 class InnerCounts(dict):
-    """Token counts after each character of a word, for byte-level vocabularies."""
+    """By how much each character of a word changes the token count (16-bit
+    numbers), for byte-level vocabularies."""
 
-    def __init__(self, pieces: WordPieces, most_words: int = 200_000):
+    def __init__(self, pieces: WordPieces, most_words: int = 600_000):
         super().__init__()
         self.pieces, self.most_words = pieces, most_words
         self.tokenizer, self.model = pieces.tokenizer, pieces.tokenizer.model
@@ -36,8 +42,26 @@ class InnerCounts(dict):
         self.special = {str(t.content) for t in pieces.tokenizer.get_added_tokens_decoder().values()}
         self.split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")" if self.special else "(?!)")
         self.adjacent: dict[tuple[str, str], bool] = {}
+        #: The run of letters met last, and for each of its prefixes the last
+        #: token, where that begins, and the number of tokens.
+        self.letters, self.last, self.begins, self.counts = "", [""], [0], [0]
+
+    def of(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
+        """The table of each text, given as its words."""
+        new = set().union(*texts).difference(self)
+        if len(self) + len(new) > self.most_words:
+            self.clear()
+            new = set().union(*texts)
+        for word in sorted(new):
+            self[word]
+        for words in texts:
+            yield self.table(words)
+
+    def table(self, words: list[str]) -> np.ndarray:
+        """Token counts after each character of the words, one after the other."""
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int16).cumsum(dtype=np.int32)
 
-    def __missing__(self, word: str) -> np.ndarray:
+    def __missing__(self, word: str) -> bytes:
         if len(self) > self.most_words:
             self.clear()
         simple = self._simple(word)
@@ -56,17 +80,20 @@ class InnerCounts(dict):
                 start, before = at, total
                 total = int(out[at + len(part) - 1]) if part else total
             at += len(part)
-        self[word] = out
-        return out
+        steps = self[word] = np.diff(out, prepend=0).astype(np.int16).tobytes()
+        return steps
 
-    def _simple(self, word: str) -> np.ndarray | None:
-        """Letters, perhaps with punctuation after them: each is one run."""
+    def _simple(self, word: str) -> bytes | None:
+        """Letters, perhaps with punctuation after them or a line end before
+        them: each is one run."""
         if self.pieces.is_plain(word):
-            return self._merged(self.pieces.as_bytes(word), word)
+            counts = self._merged(self.pieces.as_bytes(word), word)
+            return array("h", map(sub, counts, [0, *counts])).tobytes()
         core = word.rstrip(TAIL)
         if core and core != word and self.pieces.is_plain(core):
-            letters, tail = self[core], self[word[len(core):]]
-            return np.concatenate([letters, tail + letters[-1]])
+            return self[core] + self[word[len(core):]]
+        if word[0] == "\n" and word[1:2].isalpha() and (rest := self._simple(word[1:])):
+            return self["\n"] + rest
         return None
 
     def _library(self, text: str) -> int:
@@ -84,31 +111,43 @@ class InnerCounts(dict):
             if run[0] == "'" and len(run) <= 3:  # 're and the like stay together only when complete
                 counts = np.array([self._library(run[:i]) for i in range(1, len(run) + 1)])
             else:
-                counts = self._merged(letters, run)
+                counts = np.array(self._merged(letters, run))
             first = max(start, blank)
             out[first:end] = total + counts[first - start:]
             total += int(counts[-1])
         return out
 
-    def _merged(self, letters: str, run: str) -> np.ndarray:
+    def _merged(self, letters: str, run: str) -> list[int]:
         """Each prefix has exactly one last token that can follow the last
         token of what stands before it.  Mostly that is the one before, grown by
         a letter, or the letter alone, so these are tried first."""
-        last, counts, begun = [""], [0], 0
+        last, begins, counts = self.last, self.begins, self.counts
+        same = 0
+        for mine, its in zip(letters, self.letters):
+            if mine != its:
+                break
+            same += 1
+        del last[same + 1:], begins[same + 1:], counts[same + 1:]
+        self.letters, begun = letters, begins[same]
         vocabulary, adjacent = self.vocabulary, self.adjacent
-        for end in range(1, len(letters) + 1):
-            for start in (begun, *range(end - 1, max(-1, end - 1 - self.longest), -1)):
-                token = letters[start:end]
-                if token in vocabulary:
-                    follows = adjacent.get((last[start], token))
-                    if follows or follows is None and self._can_follow(last[start], token):
-                        last.append(token)
-                        counts.append(counts[start] + 1)
-                        begun = start
+
+        def fits(before: str, token: str) -> bool:
+            follows = adjacent.get((before, token))
+            return self._can_follow(before, token) if follows is None else follows
+
+        for end in range(same + 1, len(letters) + 1):
+            token = letters[begun:end]
+            if token not in vocabulary or not fits(last[begun], token):
+                for begun in range(end - 1, max(-1, end - 1 - self.longest), -1):
+                    token = letters[begun:end]
+                    if token in vocabulary and fits(last[begun], token):
                         break
+            last.append(token)
+            begins.append(begun)
+            counts.append(counts[begun] + 1)
         if len(letters) == len(run):
-            return np.array(counts[1:], np.int32)
-        return np.array(counts, np.int32)[np.cumsum([len(c.encode("utf-8")) for c in run])]
+            return counts[1:]
+        return [counts[end] for end in accumulate(len(c.encode("utf-8")) for c in run)]
 
     def _can_follow(self, before: str, token: str) -> bool:
         pair = before, token
@@ -140,33 +179,27 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str, budget: int = 1024
         pieces = WordPieces(vocabulary.value, spaced=True)
         inner = InnerCounts(pieces)
 
-        def table(text: str, words: list[str], counts: np.ndarray) -> np.ndarray:
-            if not words:
-                return np.zeros(0, np.int32)
-            before = np.concatenate([[0], counts[:-1]]).astype(np.int32)
-            parts = list(map(inner.__getitem__, words))
-            return np.concatenate(parts) + np.repeat(before, list(map(len, words)))
-
         for whole in batches:
             for at in range(0, len(whole), TABLES_AT_ONCE):
                 batch = whole.iloc[at:at + TABLES_AT_ONCE]
+                texts = [text or "" for text in batch["text"]]
                 rows = []
-                for text in batch["text"]:
-                    text = text or ""
+                if with_table:
+                    for text, every in zip(texts, inner.of(list(map(pieces.words, texts)))):
+                        fits = len(text)
+                        if fits and every.max() > budget:
+                            within = np.flatnonzero(every <= budget)
+                            fits = int(within[-1]) + 1 if len(within) else 0
+                        rows.append((len(text.encode("utf-8")), int(every[-1]) if len(every) else 0, fits, every))
+                    texts = []
+                for text in texts:
                     counts = np.fromiter(map(len, pieces.of(text)), np.int64).cumsum() // 4
                     total = int(counts[-1]) if len(counts) else 0
                     fits, row = len(text), (len(text.encode("utf-8")), total)
-                    if with_table:
-                        every = table(text, pieces.words(text), counts)
-                        if total > budget or len(every) and every.max() > budget:
-                            within = np.flatnonzero(every <= budget)
-                            fits = int(within[-1]) + 1 if len(within) else 0
-                        rows.append((*row, fits, every))
-                        continue
                     if total > budget:
                         words = pieces.words(text)
                         fit = int(np.searchsorted(counts, budget, side="right"))
-                        within = np.flatnonzero(inner[words[fit]] + (counts[fit - 1] if fit else 0) <= budget)
+                        within = np.flatnonzero(inner.table([words[fit]]) + (counts[fit - 1] if fit else 0) <= budget)
                         fits = sum(map(len, words[:fit])) + (int(within[-1]) + 1 if len(within) else 0)
                     rows.append((*row, fits))
                 out = pd.DataFrame(rows, columns=names[1:])

@@ -88,6 +88,8 @@ class WordPieces(dict):
             word = word.lower()
             if word.isascii():
                 return word
+        if word.isascii():  # letters stand for themselves
+            return word.replace(" ", self.letters[0x20])
         return word.encode("utf-8").decode("latin-1").translate(self.letters)
 
     @staticmethod

@@ -158,6 +158,25 @@ def test_token_counts_of_every_prefix(spark, tokenizers_dir):
         assert cut > 0 and len(library.encode(text[:cut], add_special_tokens=False).ids) <= 300
 
 
+def test_words_start_from_what_they_share(tokenizers_dir):
+    """The tables of words that begin alike cost little more than one of them."""
+    with open(os.path.join(tokenizers_dir, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        inner = token_counts.InnerCounts(token_counts.WordPieces(f.read(), spaced=True))
+    library, looked_up = inner.tokenizer, []
+
+    class Vocabulary(dict):
+        def __contains__(self, token):
+            looked_up.append(token)
+            return super().__contains__(token)
+
+    inner.vocabulary = Vocabulary(inner.vocabulary)
+    stem = " " + "internationalisation" * 5
+    words = [stem + end for end in ("", "a", "b", "ab", "é", "ab,", "a.")] + ["\n" + stem[1:], "\nÉtat.", "\n12"]
+    for word, counts in zip(words, inner.of([[w] for w in words])):
+        assert counts.tolist() == [len(library.encode(word[:n], add_special_tokens=False).ids) for n in range(1, len(word) + 1)]
+    assert len(looked_up) < 5 * len(stem) * len(words) / 2, len(looked_up)
+
+
 def test_document_counts_are_read_from_the_prefix_table(spark, tokenizers_dir, tmp_path, capsys):
     texts = ["word " * 1500, "漢字かな" * 900, "short", "", None]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
