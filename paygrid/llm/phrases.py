@@ -30,6 +30,9 @@ from paygrid.sources.staging import stage
 
 NO_LANGUAGE = "und"
 BLOCK_BYTES = 2 << 20
+#: Counts are added up by this part of the hash: all that the filter looks at
+#: lies in it, and it takes half the room in a shuffle.
+KEY_BITS = np.uint64(0xFFFFFFFF)
 
 #: Separators of pieces become full stops, tabs blanks, A-Z a-z.
 _SEPARATORS = b".,;:!?\n\x0b\x0c\r"
@@ -114,7 +117,8 @@ def frequent_keys(relation: DataFrame, least: int) -> KeyFilter:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, phrases, codes in batch.itertuples(index=False, name=None):
-                yield pd.DataFrame({"key": _keys(lang, _phrases(phrases)).view(np.int64), "n": np.bincount(_numbers(codes))})
+                keys = _keys(lang, _phrases(phrases)) & KEY_BITS
+                yield pd.DataFrame({"key": keys.astype(np.int64), "n": np.bincount(_numbers(codes))})
 
     counts = relation.select("lang", "phrases", "codes").mapInPandas(count, "key long, n long")
     often = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)

@@ -56,6 +56,17 @@ def test_collocations_match_plain_python(docs, monkeypatch, block_bytes, least,
     assert len(found) > 20
 
 
+def test_phrases_are_counted_by_short_keys(spark, monkeypatch):
+    """The first counts, of which there are most, travel by 32 bits of their hash."""
+    keys, make = [], phrases.KeyFilter.of
+    monkeypatch.setattr(phrases.KeyFilter, "of", lambda found: keys.extend(r["key"] for r in found.collect()) or make(found))
+    docs = spark.createDataFrame([(" ".join(f"w{i}" for i in range(200)), "en")] * 2, "text string, lang string")
+    relation = phrases.word_occurrences(docs)
+    passed = phrases.frequent_keys(relation, 2)
+    assert len(keys) == 200 and 0 <= min(keys) and max(keys) < 1 << 32
+    assert passed.has(phrases._keys("en", [f"w{i}" for i in range(200)])).all()
+
+
 def test_collocation_scores_are_exact_for_huge_counts(spark):
     a = 9 * 10**17  # times 2,000,000 passes 64 bits
     rows = [("en", "x", a + 7, 1), ("en", "y", a + 1, 1), ("en", "x y", a, 2)]
