@@ -41,6 +41,19 @@ def _by_row(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("row").alias("doc_id"), "text")
 
 
+def _chosen(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The ``rows`` whose number (row) is in ``numbers``.
+
+    Numbers travel as bitmaps, 4 kB for 32,768 rows, so texts stay where they lie."""
+    number = F.col("row") + 1
+    maps = numbers.groupBy(F.bitmap_bucket_number(number).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("map"))
+    bit = F.bitmap_bit_position(number)
+    byte = F.conv(F.hex(F.substring("map", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return rows.join(F.broadcast(maps), (F.bitmap_bucket_number(number) == F.col("part")) & is_set, "left_semi")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates: the one with the
     smallest doc_id, or any if none has one.  Different texts that share a
@@ -50,16 +63,16 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     classes = near_duplicates.near_duplicates(_by_row(rows)).select(F.col("doc_id").alias("row"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
     first = rows.select("row", "doc_id").join(classes, "row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first.row"), "row", "left_semi").select(*docs.columns)
+    return _chosen(rows, first.select("first.row")).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more are benchmark passages."""
     _small_batches(spark)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    rows = _numbered(docs)
-    found = decontamination.benchmark_overlap(_by_row(rows), benchmark).where(is_contaminated())
-    return rows.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti").select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    found = decontamination.benchmark_overlap(docs.select("doc_id", "text", others), benchmark, ("text", "others"))
+    return found.where(~is_contaminated()).select("text", "others.*").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

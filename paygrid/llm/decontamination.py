@@ -116,7 +116,7 @@ def _document_counts(texts: DataFrame, windows: Windows) -> np.ndarray:
     return counts
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Words of every row of ``docs`` (doc_id, text) that lie in windows of
     ``benchmark`` (item_id, text).
 
@@ -125,11 +125,12 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Texts without words have no spans.  Items without an id or without words
     match nothing; equal items are all reported.  With an empty benchmark no
-    document has spans.  One row is returned for each row of ``docs``; other
-    columns are ignored.
+    document has spans.  One row is returned for each row of ``docs``, with its
+    columns named in ``carried`` (such as text); others are ignored.
     """
     fields = "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", *[c for c in carried if c != "text"])
+    types = {f.name: f.dataType.simpleString() for f in texts.schema}
     blocks, found = _item_blocks(benchmark), None
     items = next(blocks)
     while items is not None:
@@ -137,7 +138,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         windows.file_by_rarest(_document_counts(texts, windows))
         block = docs.sparkSession.sparkContext.broadcast(windows)
 
-        def match(batches: Iterator[pd.DataFrame], block=block, more=items is not None) -> Iterator[pd.DataFrame]:
+        kept = [c for c in texts.columns[1:] if c in carried or items is not None]
+
+        def match(batches: Iterator[pd.DataFrame], block=block, kept=kept) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 rows = []
                 earlier = zip(batch["spans"], batch["items"]) if "spans" in batch else repeat(((), ()))
@@ -148,9 +151,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     rows.append((len(words), [{"start": s, "end": e} for s, e in spans], sorted(hit.union(old_items))))
                 out = pd.DataFrame(rows, columns=["n_words", "spans", "items"])
                 out.insert(0, "doc_id", batch["doc_id"].array)
-                yield out.assign(text=batch["text"].array) if more else out
+                yield out.assign(**{c: batch[c].array for c in kept})
 
-        found = (texts if found is None else found).mapInPandas(match, fields + (", text string" if items is not None else ""))
+        found = (texts if found is None else found).mapInPandas(match, fields + "".join(f", `{c}` {types[c]}" for c in kept))
         if items is not None:
             found = stage(found, "overlap")
     return found

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from paygrid.llm.batches import in_parts
 from paygrid.operators.components import connected_components
-from paygrid.sources.staging import stage
+from paygrid.sources.staging import discard, stage
 
 POSITIONS, CHUNKS, MOST_APART = 64, 12, 23
 #: Shingles in a sketch.  Sets with no more are compared exactly; of larger ones
@@ -312,7 +312,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     keys = stage(_keys(first), "bucket-keys")
     shared = keys.groupBy("key").agg(F.min("doc").alias("least"), F.max("doc").alias("most"), F.count("*").alias("size"))
     shared = stage(keys.join(shared.where("least <> most"), "key"), "shared-buckets")
-    full = stage(_full_sets(docs, shared.select("doc").distinct(), width), "shingle-sets").dropDuplicates(["doc", "shingles"])
+    discard(keys)
+    sets = stage(_full_sets(docs, shared.select("doc").distinct(), width), "shingle-sets")
+    full = sets.dropDuplicates(["doc", "shingles"])
 
     stars = shared.where("doc <> least").select(F.col("doc").alias("a"), F.col("least").alias("b")).distinct()
     links = stage(_confirmed(stars, full, percent), "confirmed")
@@ -325,6 +327,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     signs = first.select("doc", "signature").join(full.select("doc", "sketch"), "doc")
     more = _confirmed(_open_pairs(_blocks(members.drop("size"), mixed, signs), percent).distinct(), full, percent)
     merged = connected_components(links.union(more))
+    discard(shared, sets, links, known)
 
     classes = first.join(merged, first["doc"] == merged["node"], "left").select(
         *same, F.coalesce("component", "doc").alias("component_id"))

@@ -249,6 +249,25 @@ def test_documents_without_or_with_a_shared_id_are_judged_by_their_text(spark, s
     assert left(corpus_pipeline.one_of_each) == sorted([(1, item), (1, one), (4, two)], key=str)
 
 
+def test_texts_stay_where_they_lie_when_documents_are_dropped(spark, small_dir):
+    """Made-up texts, in several partitions; every third one is a copy."""
+    docs = spark.range(0, 90, 1, 3).select(F.col("id").alias("doc_id"), F.concat(
+        F.lit("a made-up text on number "), F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))).alias("text"))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        for stage, left in ((corpus_pipeline.one_of_each, 61), (corpus_pipeline.without_benchmarks, 90)):
+            found = stage(spark, docs, small_dir)
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            # Only ids meet their classes that way.
+            assert plan.count("Exchange hashpartitioning(row") == (2 if stage is corpus_pipeline.one_of_each else 0)
+            assert "numbered-documents" not in plan or stage is corpus_pipeline.one_of_each
+            assert found.count() == left
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_a_repeated_id_is_sampled_once(spark):
     """Made-up rows: one doc_id holds three quarters of them."""
     docs = spark.range(200).select(F.greatest("id", F.lit(150)).alias("doc_id"), F.lit("some text").alias("text"),
